@@ -1,0 +1,62 @@
+"""Versioned tables that micro-batches replace idempotently.
+
+Each micro-batch ``n`` derives version ``n`` of a table from the latest
+committed version before ``n`` and writes it to its own folder; a small
+commit log (a Parquet dataset of version numbers) records it afterwards.
+Replaying batch ``n`` after a failure rebuilds exactly the same version from
+the same base, so restarts neither lose nor double count anything.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.errors import AnalysisException
+
+_COMMIT_SCHEMA = StructType([StructField("version", LongType(), False)])
+
+
+class VersionedTable:
+    """A table kept as numbered Parquet versions under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    @property
+    def _commits(self) -> str:
+        return f"{self.root}/_commits"
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/version-{version:012d}"
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The newest committed version, optionally strictly before ``before``."""
+        try:
+            commits = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits)
+        except AnalysisException:
+            return None
+        if before is not None:
+            commits = commits.where(F.col("version") < F.lit(before))
+        return commits.agg(F.max("version")).first()[0]
+
+    def read(self, version: int | None) -> DataFrame:
+        """A committed version, or an empty table when there is none."""
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path(version))
+
+    def current(self) -> DataFrame:
+        return self.read(self.latest_version())
+
+    def base_for(self, version: int) -> DataFrame:
+        """The version a micro-batch builds on: the newest one committed before it."""
+        return self.read(self.latest_version(before=version))
+
+    def commit(self, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` as ``version`` (replacing a partial earlier attempt) and record it."""
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(version))
+        self.spark.createDataFrame([(version,)], _COMMIT_SCHEMA).write.mode("append").parquet(self._commits)
+        return self.read(version)
