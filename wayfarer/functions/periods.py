@@ -5,22 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space removed around a label once every "YR" is taken out.
-_EDGE_SPACE = r"^[ \t\n\r\f]+|[ \t\n\r\f]+$"
-_SIGNED_INTEGER = r"^[+-]?[0-9]+$"
-
 
 def parse_period(label: Column | str) -> Column:
     """Integer year of a period label, or NULL when the label does not read.
 
-    Every ``YR`` is removed (case matters), surrounding white space trimmed and
-    the rest read as an optionally signed decimal integer: ``YR2005``,
+    Every ``YR`` is removed (case matters) and the rest read as an optionally
+    signed decimal integer, ignoring surrounding white space: ``YR2005``,
     ``YR2005 `` and ``2005`` give 2005, ``YR-2005`` gives -2005, while
-    ``yr2005`` or ``Y2005`` give NULL.
+    ``yr2005``, ``Y2005`` or ``YR20.5`` give NULL. This is a plain string
+    replacement and a checked cast, with no regular expression per row.
     """
     c = F.col(label) if isinstance(label, str) else label
-    body = F.regexp_replace(F.regexp_replace(c, "YR", ""), _EDGE_SPACE, "")
-    return F.when(body.rlike(_SIGNED_INTEGER), body.try_cast("int"))
+    return F.replace(c, F.lit("YR"), F.lit("")).try_cast("int")
 
 
 def year_in_range(year: Column | str, first: int, last: int) -> Column:
