@@ -21,16 +21,22 @@ def unpivot_periods(
 
     Every input row yields one row per period column, NULL cells included,
     so repeated input rows stay repeated. The integer year is read from the
-    column name; NaN becomes NULL.
+    column name; NaN becomes NULL. The rows come from a generator (``inline``
+    of an array of structs), which keeps the input's partitioning, so a
+    following aggregation or window on the same keys needs no new shuffle.
     """
     keys = keys or ["economy", "series"]
     period_columns = period_columns or [c for c in wide.columns if c not in keys]
-    long = wide.unpivot(keys, period_columns, "period_label", value)
-    return long.select(
-        *keys,
-        parse_period("period_label").alias(period),
-        normalize_missing(value).alias(value),
+    cells = F.array(
+        *[
+            F.struct(
+                parse_period(F.lit(c)).alias(period),
+                normalize_missing(c).alias(value),
+            )
+            for c in period_columns
+        ]
     )
+    return wide.select(*keys, F.inline(cells))
 
 
 def pivot_indicators(

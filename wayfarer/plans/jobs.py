@@ -34,7 +34,6 @@ from wayfarer.operators.enrich import reporting_rows
 from wayfarer.operators.impute import mutual_impute as fill_mutually
 from wayfarer.operators.impute import ratio_impute as fill_from_companion
 from wayfarer.operators.metrics import derive_metrics as add_ratios
-from wayfarer.operators.reshape import pivot_indicators as pivot_long
 from wayfarer.operators.reshape import standardize_columns as rename_panel_columns
 from wayfarer.operators.reshape import unpivot_periods as unpivot_wide
 from wayfarer.plans import panel as panels
@@ -208,14 +207,14 @@ def ratio_impute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mutual_impute(spark: SparkSession, folder: str) -> DataFrame:
-    """Arrivals and receipts of the extract filled from each other, per economy and year."""
+    """Arrivals and receipts of the extract filled from each other, per economy and year.
+
+    Every economy with an arrivals or receipts row gets all years of the
+    range, including years missing in both series.
+    """
     series = {"ST.INT.ARVL": "arrivals", "ST.INT.RCPT.CD": "receipts"}
-    wide = load_indicators(spark, folder, list(series), FIRST_YEAR, LAST_YEAR)
-    cols = year_columns(FIRST_YEAR, LAST_YEAR)
-    long = unpivot_wide(wide.repartition("economy"), ["economy", "series"], cols)
-    cells = long.groupBy("economy", "year").agg(
-        *[F.avg(F.when(F.col("series") == code, F.col("value"))).alias(n) for code, n in series.items()]
-    )
+    wide = read_table(spark, folder, "indicator_extract")
+    cells = panels.pivot_extract(wide, FIRST_YEAR, LAST_YEAR, series, keep_empty=True)
     return fill_mutually(cells, "arrivals", "receipts", "economy").select(
         "economy", "year", "arrivals", "receipts"
     )

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.config import FIRST_YEAR, LAST_YEAR, MEASURES, PANEL_COLUMNS, PANEL_SERIES, year_columns
+from wayfarer.config import FIRST_YEAR, LAST_YEAR, MEASURES, PANEL_COLUMNS, PANEL_SERIES
 from wayfarer.operators.enrich import drop_unclassified, enrich_entities
 from wayfarer.operators.impute import mutual_impute
 from wayfarer.operators.metrics import derive_metrics
-from wayfarer.operators.reshape import pivot_indicators, standardize_columns, unpivot_periods
+from wayfarer.operators.reshape import standardize_columns
+from wayfarer.functions.arithmetic import normalize_missing
 from wayfarer.operators.vintages import latest_cells_wide
 
 
@@ -47,19 +48,35 @@ def pivot_extract(
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
     series: dict[str, str] | None = None,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """The wide extract as one row per (economy, year) with a column per series.
 
-    The wide rows are first hash-partitioned by economy. An economy has at
-    most one row per series (plus rare repeats), so this shuffle is small and
-    never skewed, and the pivot and the imputation windows downstream reuse it
-    instead of shuffling again.
+    One aggregation per economy averages every (series, year) cell over
+    repeated rows; its map-side partial aggregation collapses copies before
+    the shuffle, however many copies a key has. A generator then turns the
+    economy's row into one row per year, keeping the hash-partitioning by
+    economy, so the imputation windows downstream need no further shuffle.
+    Economy-years without any value are dropped unless ``keep_empty``.
     """
     series = series or PANEL_SERIES
-    cols = year_columns(first_year, last_year)
-    wide = extract.where(F.col("series").isin(list(series))).select("economy", "series", *cols)
-    long = unpivot_periods(wide.repartition("economy"), ["economy", "series"], cols)
-    return pivot_indicators(long, series)
+    years = list(range(first_year, last_year + 1))
+    rows = extract.where(F.col("series").isin(list(series)))
+    per_economy = rows.groupBy("economy").agg(
+        *[
+            F.avg(F.when(F.col("series") == code, normalize_missing(f"YR{y}"))).alias(f"{name}_{y}")
+            for code, name in series.items()
+            for y in years
+        ]
+    )
+    by_year = F.array(
+        *[
+            F.struct(F.lit(y).alias("year"), *[F.col(f"{name}_{y}").alias(name) for name in series.values()])
+            for y in years
+        ]
+    )
+    cells = per_economy.select("economy", F.inline(by_year))
+    return cells if keep_empty else cells.where(any_measure_present(list(series.values())))
 
 
 def build_panel(
