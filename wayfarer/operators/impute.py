@@ -50,12 +50,14 @@ def mutual_impute(
     arrivals: str = "arrivals",
     receipts: str = "receipts",
     entity: str | list[str] = "economy",
+    flags: bool = False,
 ) -> DataFrame:
     """Fill arrivals from receipts, then receipts from the filled arrivals.
 
     The second pass sees the arrivals of the first, so its factor is
     ``mean(receipts) / mean(filled arrivals)``. Both passes are windows over
-    the same entity partitioning and share one shuffle.
+    the same entity partitioning and share one shuffle. With ``flags``,
+    ``<arrivals>_imputed`` and ``<receipts>_imputed`` tell which values were filled.
     """
-    first = ratio_impute(df, arrivals, receipts, entity)
-    return ratio_impute(first, receipts, arrivals, entity)
+    first = ratio_impute(df, arrivals, receipts, entity, flag=f"{arrivals}_imputed" if flags else None)
+    return ratio_impute(first, receipts, arrivals, entity, flag=f"{receipts}_imputed" if flags else None)

@@ -284,6 +284,11 @@ def build_panel(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PANEL_SCHEMA).parquet(path)
 
 
+def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per panel row, whether arrivals and receipts were observed or filled."""
+    return panels.imputation_audit(read_table(spark, folder, "indicator_extract"), load_economies(spark, folder))
+
+
 def build_panel_from_log(spark: SparkSession, folder: str) -> DataFrame:
     """Build the panel from the observation log's latest vintages; quarantine bad periods."""
     log = read_observations(spark, folder)

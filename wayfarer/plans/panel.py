@@ -28,19 +28,21 @@ def any_measure_present(measures: list[str] | None = None) -> F.Column:
     return cond
 
 
-def panel_from_cells(cells: DataFrame, economies: DataFrame) -> DataFrame:
+def panel_from_cells(cells: DataFrame, economies: DataFrame, flags: bool = False) -> DataFrame:
     """Finish a panel from one row per (economy, year) holding the five measures.
 
     Fills arrivals and receipts from each other per economy, drops
     economy-years with no measure, derives the ratios, attaches name and
-    income class, and keeps classified economies only.
+    income class, and keeps classified economies only. With ``flags`` the
+    panel also tells which arrivals and receipts were filled.
     """
-    filled = mutual_impute(cells, "arrivals", "receipts", "economy")
+    filled = mutual_impute(cells, "arrivals", "receipts", "economy", flags=flags)
     kept = filled.where(any_measure_present())
     derived = derive_metrics(kept)
     joined = enrich_entities(derived, economies, "economy")
     panel = drop_unclassified(standardize_columns(joined, drop=[]), "income_level")
-    return panel.select(*PANEL_COLUMNS)
+    extra = ["arrivals_imputed", "receipts_imputed"] if flags else []
+    return panel.select(*PANEL_COLUMNS, *extra)
 
 
 def pivot_extract(
@@ -89,6 +91,25 @@ def build_panel(
     return panel_from_cells(pivot_extract(extract, first_year, last_year), economies)
 
 
+def imputation_audit(
+    extract: DataFrame,
+    economies: DataFrame,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
+    """Which arrivals and receipts of the rebuilt panel were observed and which filled.
+
+    Same rows as :func:`build_panel`; consumers use it to tell reported
+    figures from estimates, and data teams to watch how much of a release is
+    imputed.
+    """
+    cells = pivot_extract(extract, first_year, last_year)
+    panel = panel_from_cells(cells, economies, flags=True)
+    return panel.select(
+        "country_code", "year", "arrivals", "receipts", "arrivals_imputed", "receipts_imputed"
+    )
+
+
 def build_panel_from_log(
     log: DataFrame,
     economies: DataFrame,
