@@ -15,8 +15,7 @@ from wayfarer.config import FIRST_YEAR, LAST_YEAR, MEASURES, PANEL_COLUMNS, PANE
 from wayfarer.operators.enrich import drop_unclassified, enrich_entities
 from wayfarer.operators.impute import mutual_impute
 from wayfarer.operators.metrics import derive_metrics
-from wayfarer.operators.reshape import standardize_columns
-from wayfarer.functions.arithmetic import normalize_missing
+from wayfarer.operators.reshape import pivot_indicators, standardize_columns, unpivot_periods
 from wayfarer.operators.vintages import latest_cells_wide
 
 
@@ -54,31 +53,22 @@ def pivot_extract(
 ) -> DataFrame:
     """The wide extract as one row per (economy, year) with a column per series.
 
-    One aggregation per economy averages every (series, year) cell over
-    repeated rows; its map-side partial aggregation collapses copies before
-    the shuffle, however many copies a key has. A generator then turns the
-    economy's row into one row per year, keeping the hash-partitioning by
-    economy, so the imputation windows downstream need no further shuffle.
-    Economy-years without any value are dropped unless ``keep_empty``.
+    The wide rows are turned into cells by a generator, then one aggregation
+    per (economy, year) averages repeated rows; its map-side partial
+    aggregation collapses copies before the shuffle, however many copies a
+    key has. Economy-years without any value are dropped unless
+    ``keep_empty``. The imputation windows downstream then shuffle only these
+    cells, bounded by economies x years, by economy.
     """
     series = series or PANEL_SERIES
-    years = list(range(first_year, last_year + 1))
-    rows = extract.where(F.col("series").isin(list(series)))
-    per_economy = rows.groupBy("economy").agg(
-        *[
-            F.avg(F.when(F.col("series") == code, normalize_missing(f"YR{y}"))).alias(f"{name}_{y}")
-            for code, name in series.items()
-            for y in years
-        ]
+    cols = [f"YR{y}" for y in range(first_year, last_year + 1)]
+    wide = extract.where(F.col("series").isin(list(series))).select("economy", "series", *cols)
+    long = unpivot_periods(wide, ["economy", "series"], cols)
+    if not keep_empty:
+        return pivot_indicators(long, series)
+    return long.groupBy("economy", "year").agg(
+        *[F.avg(F.when(F.col("series") == code, F.col("value"))).alias(name) for code, name in series.items()]
     )
-    by_year = F.array(
-        *[
-            F.struct(F.lit(y).alias("year"), *[F.col(f"{name}_{y}").alias(name) for name in series.values()])
-            for y in years
-        ]
-    )
-    cells = per_economy.select("economy", F.inline(by_year))
-    return cells if keep_empty else cells.where(any_measure_present(list(series.values())))
 
 
 def build_panel(
