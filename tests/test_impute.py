@@ -8,7 +8,7 @@ from wayfarer.operators.impute import mutual_impute, ratio_impute
 from wayfarer.plans.panel import build_panel
 
 
-def test_ratio_impute_reference_case(spark):
+def test_ratio_impute_proportional_case(spark):
     rows = [("X", 2000 + i, t, c) for i, (t, c) in enumerate(zip([None, 200.0, None, 400.0, None], [10.0, 20.0, 30.0, 40.0, 50.0]))]
     df = spark.createDataFrame(rows, "entity string, period int, target double, companion double")
     out = ratio_impute(df, "target", "companion", "entity", flag="filled").orderBy("period").collect()
@@ -50,6 +50,7 @@ def _wide(spark, rows):
 
 
 def test_build_panel_fixture(spark):
+    # Made-up economies and figures, small enough to check by hand.
     rows = [
         ("AAA", "ST.INT.RCPT.CD", [100.0, None, 300.0, 800.0]),
         ("AAA", "ST.INT.ARVL", [10.0, 20.0, None, 40.0]),
