@@ -60,3 +60,25 @@ def test_jdbc_round_trip_in_slices(spark):
     back = read_panel_jdbc(spark, url, "PANEL", partitions=4, properties=props)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(r.COUNTRY_CODE if hasattr(r, "COUNTRY_CODE") else r.country_code for r in back.collect()) == ["AAA", "CCC"]
+
+
+def test_merge_into_table_touches_only_source_years(spark, scratch):
+    from wayfarer.plans.jobs import merge_into_table
+
+    path = os.path.join(scratch, "merge_tbl")
+    write_panel_table(_panel(spark), "test_merge_tbl", path)
+    source = _panel(
+        spark,
+        [
+            ("AAA", 2000, 9.0, 9.0, 9.0, 9.0, 9.0, 9.0, 9.0, 9.0, "Aland", "HIC"),
+            ("NEW", 2000, 1.0, None, None, None, None, None, None, None, "New", "LIC"),
+        ],
+    )
+    before_2020 = sorted(os.listdir(os.path.join(path, "year=2020")))
+    once = sorted(merge_into_table(spark, "test_merge_tbl", source).collect())
+    twice = sorted(merge_into_table(spark, "test_merge_tbl", source).collect())
+    assert once == twice
+    assert [(r.country_code, r.year, r.gdp) for r in once] == [
+        ("AAA", 2000, 9.0), ("BBB", 2001, None), ("CCC", 2020, 123456789.123), ("NEW", 2000, 1.0)
+    ]
+    assert sorted(os.listdir(os.path.join(path, "year=2020"))) == before_2020

@@ -327,17 +327,26 @@ def upsert_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_into_table(spark: SparkSession, table: str, source: DataFrame) -> DataFrame:
-    """Upsert ``source`` into the catalog table ``table`` by (country_code, year).
+    """Upsert ``source`` into the catalog table ``table`` by (country_code, year), in place.
 
-    The merged rows are checkpointed to the shared folder before the table
-    is replaced, so the overwrite never reads the files it is replacing.
+    The table is partitioned by year, and only the year partitions the source
+    touches are rewritten (dynamic partition overwrite); other years are not
+    read or written. The merged rows of those years are checkpointed to the
+    shared folder first, so the overwrite never reads the files it replaces.
     Merging the same source again leaves the table unchanged.
     """
     ensure_checkpoint_dir(spark)
-    merged = panels.merge_panels(spark.table(table), source).checkpoint(eager=True)
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
-    path = location["data_type"] if location else None
-    sql_io.write_panel_table(merged, table, path)
+    years = source.select("year").distinct()
+    target = spark.table(table).join(years, "year", "left_semi")
+    merged = panels.merge_panels(target, source).checkpoint(eager=True)
+    stored_order = spark.table(table).columns
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        merged.select(*stored_order).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
     return sql_io.read_panel_table(spark, table)
 
 
