@@ -37,7 +37,7 @@ from wayfarer.operators.metrics import derive_metrics as add_ratios
 from wayfarer.operators.reshape import standardize_columns as rename_panel_columns
 from wayfarer.operators.reshape import unpivot_periods as unpivot_wide
 from wayfarer.plans import panel as panels
-from wayfarer.plans import reports
+from wayfarer.plans import quality, reports
 from wayfarer.session import ensure_checkpoint_dir, output_path
 from wayfarer.sources import csv as csv_io
 from wayfarer.sources import sql as sql_io
@@ -289,6 +289,22 @@ def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
     return panels.imputation_audit(read_table(spark, folder, "indicator_extract"), load_economies(spark, folder))
 
 
+def series_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Years observed, first and last, per economy and panel series of the extract."""
+    return quality.series_coverage(read_table(spark, folder, "indicator_extract"))
+
+
+def revision_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per release of the observation log: cells published, new, changed and unchanged."""
+    return quality.revision_report(read_observations(spark, folder))
+
+
+def panel_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """How a fresh build from the extract differs from the published panel, key by key."""
+    fresh = panels.build_panel(read_table(spark, folder, "indicator_extract"), load_economies(spark, folder))
+    return quality.panel_diff(read_published_panel(spark, folder), fresh)
+
+
 def build_panel_from_log(spark: SparkSession, folder: str) -> DataFrame:
     """Build the panel from the observation log's latest vintages; quarantine bad periods."""
     log = read_observations(spark, folder)
