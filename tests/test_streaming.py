@@ -72,3 +72,33 @@ def test_panel_stream_matches_batch_build(spark, scratch):
         handler(part, i)
     expected = build_panel_from_log(read_observations(spark, src), scan_economies(spark, src))
     _same(handler.current().select(*PANEL_COLUMNS), expected)
+
+
+def _log(spark, rows):
+    import datetime as dt
+
+    day = lambda d: dt.datetime(2021, 1, d)
+    return spark.createDataFrame(
+        [(e, s, p, v, day(r), day(l), m) for e, s, p, v, r, l, m in rows],
+        "economy string, series string, period string, value double, released_at timestamp, landed_at timestamp, msg_id bigint",
+    )
+
+
+def test_late_older_vintage_never_replaces_newer(spark, scratch):
+    # Made-up log rows: the newer release lands first, an older one lands late.
+    handler = CellStream(spark, os.path.join(scratch, "state"))
+    handler(_log(spark, [("X", "S", "YR2001", 5.0, 5, 6, 2), ("X", "S", "bad", 1.0, 5, 6, 9)]), 0)
+    handler(_log(spark, [("X", "S", "YR2001", 1.0, 1, 20, 1)]), 1)
+    row = handler.current().first()
+    assert (row.value, row.msg_id, row.vintages) == (5.0, 2, 2)
+    assert [(r.msg_id, r.reason, r.batch) for r in handler.quarantined().collect()] == [(9, "unparsed", 0)]
+
+
+def test_panel_stream_deletes_keys_that_stop_qualifying(spark, scratch):
+    economies = spark.createDataFrame([("AAA", "Aland", "HIC")], "id string, name string, incomeLevel string")
+    handler = PanelStream(spark, os.path.join(scratch, "panel"), economies)
+    handler(_log(spark, [("AAA", "ST.INT.RCPT.CD", "YR2001", 10.0, 1, 1, 1), ("AAA", "ST.INT.RCPT.CD", "YR2002", 20.0, 1, 1, 2)]), 0)
+    assert sorted(r.year for r in handler.current().collect()) == [2001, 2002]
+    # A later release withdraws the 2002 value: the key no longer has any measure.
+    handler(_log(spark, [("AAA", "ST.INT.RCPT.CD", "YR2002", None, 2, 2, 3)]), 1)
+    assert [(r.year, r.receipts) for r in handler.current().collect()] == [(2001, 10.0)]

@@ -19,9 +19,13 @@ from wayfarer.sources.tables import scan_economies, table_path
 from wayfarer.streaming.vintages import CellStream, PanelStream, read_log_stream, run_stream
 
 
+# Version of the state layout; a new layout starts from fresh state instead of misreading old files.
+STATE_LAYOUT = "v2"
+
+
 def _root(spark: SparkSession, kind: str, folder: str) -> str:
     tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return output_path(spark, "streams", kind, tag)
+    return output_path(spark, "streams", STATE_LAYOUT, kind, tag)
 
 
 def stream_latest_vintages(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from pyspark.errors import AnalysisException
+
 from wayfarer.config import FIRST_YEAR, LAST_YEAR, OBSERVATION_SCHEMA, PANEL_SCHEMA, PANEL_SERIES
 from wayfarer.operators.vintages import vintage_struct, with_year
 from wayfarer.plans.panel import panel_from_cells
@@ -118,6 +120,28 @@ def _quarantine(rows: DataFrame, first_year: int | None, last_year: int | None)
     ).where(F.col("reason").isNotNull())
 
 
+QUARANTINE_SCHEMA = StructType(
+    [
+        StructField("msg_id", LongType(), True),
+        StructField("economy", StringType(), True),
+        StructField("series", StringType(), True),
+        StructField("period", StringType(), True),
+        StructField("value", DoubleType(), True),
+        StructField("landed_at", TimestampType(), True),
+        StructField("reason", StringType(), True),
+        StructField("batch", LongType(), True),
+    ]
+)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine folder of a stream, one ``batch=<id>`` partition per micro-batch."""
+    try:
+        return spark.read.schema(QUARANTINE_SCHEMA).parquet(root)
+    except AnalysisException:
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+
+
 class CellStream:
     """foreachBatch handler keeping the current cell table (every series, any year)."""
 
@@ -129,7 +153,7 @@ class CellStream:
         rows = with_year(batch).persist()
         try:
             _quarantine(rows, None, None).write.mode("overwrite").parquet(
-                f"{self.quarantine_root}/batch-{batch_id:012d}"
+                f"{self.quarantine_root}/batch={batch_id}"
             )
             fresh = batch_cells(rows.where(F.col("year").isNotNull()))
             self.cells.commit(merge_cells(self.cells.base_for(batch_id), fresh), batch_id)
@@ -139,6 +163,10 @@ class CellStream:
     def current(self) -> DataFrame:
         return cells_view(self.cells.current())
 
+    def quarantined(self) -> DataFrame:
+        """Rows whose period gave no year, with the micro-batch that met them."""
+        return read_quarantine(self.cells.spark, self.quarantine_root)
+
 
 class PanelStream:
     """foreachBatch handler keeping panel cells and the panel itself current."""
@@ -171,7 +199,7 @@ class PanelStream:
         rows = with_year(batch).persist()
         try:
             _quarantine(rows, self.first_year, self.last_year).write.mode("overwrite").parquet(
-                f"{self.quarantine_root}/batch-{batch_id:012d}"
+                f"{self.quarantine_root}/batch={batch_id}"
             )
             valid = rows.where(
                 F.col("series").isin(list(self.series))
@@ -195,6 +223,10 @@ class PanelStream:
     def current(self) -> DataFrame:
         return self.panel.current()
 
+    def quarantined(self) -> DataFrame:
+        """Rows whose period gave no usable year, with the micro-batch that met them."""
+        return read_quarantine(self.panel.spark, self.quarantine_root)
+
 
 def run_stream(
     stream: DataFrame,
