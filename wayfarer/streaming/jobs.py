@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfarer.config import PANEL_COLUMNS
 from wayfarer.session import output_path
 from wayfarer.sources.tables import scan_economies, table_path
-from wayfarer.streaming.vintages import CellStream, PanelStream, read_log_stream, run_stream
+from wayfarer.streaming.vintages import CellStream, PanelStream, await_all, read_log_stream, run_stream
 
 
 # Version of the state layout; a new layout starts from fresh state instead of misreading old files.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def _root(spark: SparkSession, kind: str, folder: str) -> str:
@@ -32,10 +32,9 @@ def stream_latest_vintages(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the current value of every cell as the observation log streams in."""
     root = _root(spark, "cells", folder)
     handler = CellStream(spark, root)
-    query = run_stream(
-        read_log_stream(spark, table_path(folder, "observation_log")), handler, f"{root}/_checkpoint"
+    await_all(
+        run_stream(read_log_stream(spark, table_path(folder, "observation_log")), handler, f"{root}/_checkpoint")
     )
-    query.awaitTermination()
     return handler.current()
 
 
@@ -43,8 +42,7 @@ def refresh_panel_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the panel current by upserting the economies each log batch touches."""
     root = _root(spark, "panel", folder)
     handler = PanelStream(spark, root, scan_economies(spark, folder))
-    query = run_stream(
-        read_log_stream(spark, table_path(folder, "observation_log")), handler, f"{root}/_checkpoint"
+    await_all(
+        run_stream(read_log_stream(spark, table_path(folder, "observation_log")), handler, f"{root}/_checkpoint")
     )
-    query.awaitTermination()
     return handler.current().select(*PANEL_COLUMNS)

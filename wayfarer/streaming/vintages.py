@@ -3,21 +3,29 @@
 The observation log is read as a file stream in arrival order. Redelivered
 messages (whole-row copies, so with the same ``landed_at``) are dropped by
 Spark's stateful ``dropDuplicatesWithinWatermark`` on ``msg_id``; the
-watermark on ``landed_at`` bounds that state. Each micro-batch is then
-merged into versioned state tables (:mod:`wayfarer.streaming.state`):
-
-* the cell table keeps, per (economy, series, year), the winning vintage by
-  (released_at, landed_at, msg_id) and the count of distinct messages. The
-  merge is a ``greatest`` of two structs, so an older vintage arriving late
-  never replaces a newer one;
-* the panel table is rebuilt for every economy the batch touched (a new
-  vintage moves the economy's means, so any of its years may change) and
-  upserted by (country_code, year); keys that stop qualifying disappear;
-* unreadable or out-of-range period labels go to a quarantine folder.
+watermark on ``landed_at`` bounds that state.
+
+Current cell values are a streaming aggregation per (economy, series, year):
+the greatest vintage struct by (released_at, landed_at, msg_id) and the
+number of messages. Spark keeps these aggregates in its checkpointed state
+store and, in update mode, hands each micro-batch only the cells it changed,
+with their new totals. Both totals only grow, so an older vintage arriving
+late never replaces a newer one, and the current table is the maximum over
+all changes written so far.
+
+Each micro-batch writes its changed cells to ``changes/batch=<id>``
+(replacing a partial earlier attempt), so a replayed batch writes the same
+rows and restarts neither lose nor double count anything. The panel stream
+then rebuilds every economy the batch touched (a new vintage moves the
+economy's means, so any of its years may change) and commits a new panel
+version (:mod:`wayfarer.streaming.state`); keys that stop qualifying
+disappear. Rows whose period gives no usable year go to a quarantine folder
+through a second query with Spark's exactly-once file sink.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -30,8 +38,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from pyspark.errors import AnalysisException
-
 from wayfarer.config import FIRST_YEAR, LAST_YEAR, OBSERVATION_SCHEMA, PANEL_SCHEMA, PANEL_SERIES
 from wayfarer.operators.vintages import vintage_struct, with_year
 from wayfarer.plans.panel import panel_from_cells
@@ -46,13 +52,26 @@ _WINNER = StructType(
     ]
 )
 
-CELL_STATE_SCHEMA = StructType(
+CELL_CHANGE_SCHEMA = StructType(
     [
         StructField("economy", StringType(), True),
         StructField("series", StringType(), True),
         StructField("year", IntegerType(), True),
         StructField("w", _WINNER, True),
         StructField("vintages", LongType(), True),
+        StructField("batch", LongType(), True),
+    ]
+)
+
+QUARANTINE_SCHEMA = StructType(
+    [
+        StructField("msg_id", LongType(), True),
+        StructField("economy", StringType(), True),
+        StructField("series", StringType(), True),
+        StructField("period", StringType(), True),
+        StructField("value", DoubleType(), True),
+        StructField("landed_at", TimestampType(), True),
+        StructField("reason", StringType(), True),
     ]
 )
 
@@ -79,28 +98,43 @@ def read_log_stream(
     return stream.withWatermark("landed_at", watermark).dropDuplicatesWithinWatermark(["msg_id"])
 
 
-def batch_cells(rows: DataFrame) -> DataFrame:
-    """Per cell of a deduplicated batch: the newest vintage and the number of messages."""
+def cell_updates(
+    log: DataFrame,
+    series: list[str] | None = None,
+    first_year: int | None = None,
+    last_year: int | None = None,
+) -> DataFrame:
+    """Per cell: the greatest vintage and the message count, optionally for some series and years.
+
+    On a stream this is a stateful aggregation (run it in update mode); on a
+    static table it is the latest-vintage table itself. Partial aggregation
+    before the shuffle keeps hot economies spread out.
+    """
+    rows = with_year(log).where(F.col("year").isNotNull())
+    if series is not None:
+        rows = rows.where(F.col("series").isin(series))
+    if first_year is not None:
+        rows = rows.where(F.col("year").between(first_year, last_year))
     return rows.groupBy(*_CELL_KEYS).agg(
         F.max(vintage_struct()).alias("w"), F.count(F.lit(1)).alias("vintages")
     )
 
 
-def merge_cells(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Cell state after a batch: the greater vintage wins, message counts add up."""
-    old = state.select(*_CELL_KEYS, F.col("w").alias("w_old"), F.col("vintages").alias("n_old"))
-    new = batch.select(*_CELL_KEYS, F.col("w").alias("w_new"), F.col("vintages").alias("n_new"))
-    joined = old.join(new, _CELL_KEYS, "full_outer")
-    return joined.select(
-        *_CELL_KEYS,
-        F.greatest("w_old", "w_new").alias("w"),
-        (F.coalesce("n_old", F.lit(0)) + F.coalesce("n_new", F.lit(0))).alias("vintages"),
-    )
+def quarantine_rows(log: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    """Rows whose period does not read (``unparsed``) or lies outside the range (``out_of_range``)."""
+    y = F.col("year")
+    reason = F.when(y.isNull(), F.lit("unparsed"))
+    if first_year is not None:
+        reason = reason.when(~y.between(first_year, last_year), F.lit("out_of_range"))
+    return with_year(log).select(
+        "msg_id", "economy", "series", "period", "value", "landed_at", reason.alias("reason")
+    ).where(F.col("reason").isNotNull())
 
 
-def cells_view(state: DataFrame) -> DataFrame:
-    """The cell state in the shape of a latest-vintage table."""
-    return state.select(
+def cells_view(changes: DataFrame) -> DataFrame:
+    """Current cells from their changes: totals only grow, so the maximum is the latest."""
+    latest = changes.groupBy(*_CELL_KEYS).agg(F.max("w").alias("w"), F.max("vintages").alias("vintages"))
+    return latest.select(
         *_CELL_KEYS,
         F.col("w.value").alias("value"),
         F.col("w.released_at").alias("released_at"),
@@ -110,32 +144,26 @@ def cells_view(state: DataFrame) -> DataFrame:
     )
 
 
-def _quarantine(rows: DataFrame, first_year: int | None, last_year: int | None) -> DataFrame:
-    y = F.col("year")
-    reason = F.when(y.isNull(), F.lit("unparsed"))
-    if first_year is not None:
-        reason = reason.when(~y.between(first_year, last_year), F.lit("out_of_range"))
-    return rows.select(
-        "msg_id", "economy", "series", "period", "value", "landed_at", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+class CellChanges:
+    """The changed cells of every micro-batch, one ``batch=<id>`` partition each."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
 
-QUARANTINE_SCHEMA = StructType(
-    [
-        StructField("msg_id", LongType(), True),
-        StructField("economy", StringType(), True),
-        StructField("series", StringType(), True),
-        StructField("period", StringType(), True),
-        StructField("value", DoubleType(), True),
-        StructField("landed_at", TimestampType(), True),
-        StructField("reason", StringType(), True),
-        StructField("batch", LongType(), True),
-    ]
-)
+    def write(self, updates: DataFrame, batch_id: int) -> None:
+        cols = [f.name for f in CELL_CHANGE_SCHEMA.fields if f.name != "batch"]
+        updates.select(*cols).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+
+    def read(self, up_to: int | None = None) -> DataFrame:
+        try:
+            changes = self.spark.read.schema(CELL_CHANGE_SCHEMA).parquet(self.root)
+        except AnalysisException:
+            return self.spark.createDataFrame([], CELL_CHANGE_SCHEMA)
+        return changes if up_to is None else changes.where(F.col("batch") <= F.lit(up_to))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantine folder of a stream, one ``batch=<id>`` partition per micro-batch."""
     try:
         return spark.read.schema(QUARANTINE_SCHEMA).parquet(root)
     except AnalysisException:
@@ -145,30 +173,33 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 class CellStream:
     """foreachBatch handler keeping the current cell table (every series, any year)."""
 
+    first_year: int | None = None
+    last_year: int | None = None
+    series: list[str] | None = None
+
     def __init__(self, spark: SparkSession, root: str):
-        self.cells = VersionedTable(spark, f"{root}/cells", CELL_STATE_SCHEMA)
-        self.quarantine_root = f"{root}/quarantine"
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.changes = CellChanges(spark, f"{self.root}/changes")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = with_year(batch).persist()
-        try:
-            _quarantine(rows, None, None).write.mode("overwrite").parquet(
-                f"{self.quarantine_root}/batch={batch_id}"
-            )
-            fresh = batch_cells(rows.where(F.col("year").isNotNull()))
-            self.cells.commit(merge_cells(self.cells.base_for(batch_id), fresh), batch_id)
-        finally:
-            rows.unpersist()
+    @property
+    def quarantine_root(self) -> str:
+        return f"{self.root}/quarantine"
+
+    def updates(self, log: DataFrame) -> DataFrame:
+        return cell_updates(log, self.series, self.first_year, self.last_year)
+
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        self.changes.write(updates, batch_id)
 
     def current(self) -> DataFrame:
-        return cells_view(self.cells.current())
+        return cells_view(self.changes.read())
 
     def quarantined(self) -> DataFrame:
-        """Rows whose period gave no year, with the micro-batch that met them."""
-        return read_quarantine(self.cells.spark, self.quarantine_root)
+        return read_quarantine(self.spark, self.quarantine_root)
 
 
-class PanelStream:
+class PanelStream(CellStream):
     """foreachBatch handler keeping panel cells and the panel itself current."""
 
     def __init__(
@@ -180,69 +211,68 @@ class PanelStream:
         last_year: int = LAST_YEAR,
         series: dict[str, str] | None = None,
     ):
-        self.series = series or PANEL_SERIES
+        super().__init__(spark, root)
+        self.series_names = series or PANEL_SERIES
+        self.series = list(self.series_names)
         self.first_year, self.last_year = first_year, last_year
         self.economies = economies
-        self.cells = VersionedTable(spark, f"{root}/cells", CELL_STATE_SCHEMA)
-        self.panel = VersionedTable(spark, f"{root}/panel", PANEL_SCHEMA)
-        self.quarantine_root = f"{root}/quarantine"
+        self.panel = VersionedTable(spark, f"{self.root}/panel", PANEL_SCHEMA)
 
     def _wide(self, cells: DataFrame) -> DataFrame:
         return cells.groupBy("economy", "year").agg(
             *[
-                F.max(F.when(F.col("series") == code, F.col("w.value"))).alias(name)
-                for code, name in self.series.items()
+                F.max(F.when(F.col("series") == code, F.col("value"))).alias(name)
+                for code, name in self.series_names.items()
             ]
         )
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = with_year(batch).persist()
-        try:
-            _quarantine(rows, self.first_year, self.last_year).write.mode("overwrite").parquet(
-                f"{self.quarantine_root}/batch={batch_id}"
-            )
-            valid = rows.where(
-                F.col("series").isin(list(self.series))
-                & F.col("year").between(self.first_year, self.last_year)
-            )
-            cells = self.cells.commit(
-                merge_cells(self.cells.base_for(batch_id), batch_cells(valid)), batch_id
-            )
-            touched = valid.select("economy").distinct()
-            rebuilt = panel_from_cells(
-                self._wide(cells.join(touched, "economy", "left_semi")).repartition("economy"),
-                self.economies,
-            )
-            kept = self.panel.base_for(batch_id).join(
-                touched.withColumnRenamed("economy", "country_code"), "country_code", "left_anti"
-            )
-            self.panel.commit(kept.unionByName(rebuilt), batch_id)
-        finally:
-            rows.unpersist()
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        self.changes.write(updates, batch_id)
+        touched = self.changes.read(batch_id).where(F.col("batch") == batch_id).select("economy").distinct()
+        cells = cells_view(self.changes.read(batch_id).join(touched, "economy", "left_semi"))
+        rebuilt = panel_from_cells(self._wide(cells).repartition("economy"), self.economies)
+        kept = self.panel.base_for(batch_id).join(
+            touched.withColumnRenamed("economy", "country_code"), "country_code", "left_anti"
+        )
+        self.panel.commit(kept.unionByName(rebuilt), batch_id)
 
     def current(self) -> DataFrame:
         return self.panel.current()
 
-    def quarantined(self) -> DataFrame:
-        """Rows whose period gave no usable year, with the micro-batch that met them."""
-        return read_quarantine(self.panel.spark, self.quarantine_root)
-
 
 def run_stream(
-    stream: DataFrame,
-    handler,
+    log_stream: DataFrame,
+    handler: CellStream,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
-):
-    """Start ``stream`` into ``handler`` with a checkpoint; returns the StreamingQuery.
+) -> list:
+    """Start the cell query and the quarantine query; returns both StreamingQuery objects.
 
     ``available_now`` processes what is there and stops (scheduled refresh);
-    otherwise the query keeps running with ``processing_time`` triggers.
+    otherwise the queries keep running with ``processing_time`` triggers.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+
+    def trigger(writer):
+        if available_now:
+            return writer.trigger(availableNow=True)
+        return writer.trigger(processingTime=processing_time) if processing_time else writer
+
+    cells = trigger(
+        handler.updates(log_stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(handler)
+        .option("checkpointLocation", f"{checkpoint}/cells")
+    ).start()
+    bad = trigger(
+        quarantine_rows(log_stream, handler.first_year, handler.last_year)
+        .writeStream.format("parquet")
+        .option("path", handler.quarantine_root)
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
+    ).start()
+    return [cells, bad]
+
+
+def await_all(queries: list) -> None:
+    for q in queries:
+        q.awaitTermination()
