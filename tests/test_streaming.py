@@ -56,6 +56,17 @@ def test_cell_stream_resumes_and_matches_batch(spark, scratch):
     assert bad.count() == bad.select("msg_id").distinct().count() > 0
 
 
+def test_compacted_changes_read_the_same(spark, scratch):
+    src = data_dir("sf0.001")
+    staging, landing, root = (os.path.join(scratch, n) for n in ("staging", "landing", "state"))
+    for i, part in enumerate(_parts(spark, src, 5)):
+        _land(part, staging, landing, f"arrival-{i}")
+    handler = CellStream(spark, root, compact_every=2)
+    _run(spark, handler, landing, root, per_trigger=1)
+    assert handler.changes.snapshots.latest_version() is not None
+    _same(handler.current(), latest_vintages(read_observations(spark, src)))
+
+
 def test_replaying_a_batch_changes_nothing(spark, scratch):
     src = data_dir("sf0.001")
     log = read_observations(spark, src).dropDuplicates(["msg_id"])  # the stream deduplicates upstream

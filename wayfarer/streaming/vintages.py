@@ -145,22 +145,56 @@ def cells_view(changes: DataFrame) -> DataFrame:
 
 
 class CellChanges:
-    """The changed cells of every micro-batch, one ``batch=<id>`` partition each."""
+    """The changed cells of every micro-batch, one ``batch=<id>`` partition each.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Every ``compact_every`` batches the cells so far are folded into a
+    snapshot version, so reads scan the latest snapshot plus the changes
+    after it instead of every change ever written. Snapshots are versions of
+    a :class:`~wayfarer.streaming.state.VersionedTable`, numbered by the last
+    batch they cover, so a replayed batch rebuilds the same snapshot.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
+        self.snapshots = VersionedTable(spark, f"{self.root}/_snapshots", CELL_CHANGE_SCHEMA)
+
+    @property
+    def _changes(self) -> str:
+        return f"{self.root}/changes"
 
     def write(self, updates: DataFrame, batch_id: int) -> None:
         cols = [f.name for f in CELL_CHANGE_SCHEMA.fields if f.name != "batch"]
-        updates.select(*cols).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        updates.select(*cols).write.mode("overwrite").parquet(f"{self._changes}/batch={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
 
     def read(self, up_to: int | None = None) -> DataFrame:
+        """Snapshot and change rows covering batches up to ``up_to`` (all when None)."""
+        snap = self.snapshots.latest_version(before=None if up_to is None else up_to + 1)
+        base = self.snapshots.read(snap)
         try:
-            changes = self.spark.read.schema(CELL_CHANGE_SCHEMA).parquet(self.root)
+            changes = self.spark.read.schema(CELL_CHANGE_SCHEMA).parquet(self._changes)
         except AnalysisException:
-            return self.spark.createDataFrame([], CELL_CHANGE_SCHEMA)
-        return changes if up_to is None else changes.where(F.col("batch") <= F.lit(up_to))
+            return base
+        if snap is not None:
+            changes = changes.where(F.col("batch") > F.lit(snap))
+        if up_to is not None:
+            changes = changes.where(F.col("batch") <= F.lit(up_to))
+        return base.unionByName(changes)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The cells one micro-batch changed."""
+        changes = self.spark.read.schema(CELL_CHANGE_SCHEMA).parquet(self._changes)
+        return changes.where(F.col("batch") == F.lit(batch_id))
+
+    def compact(self, batch_id: int) -> None:
+        """Fold everything up to ``batch_id`` into one row per cell."""
+        rows = self.read(batch_id).groupBy(*_CELL_KEYS).agg(
+            F.max("w").alias("w"), F.max("vintages").alias("vintages")
+        )
+        self.snapshots.commit(rows.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -177,10 +211,10 @@ class CellStream:
     last_year: int | None = None
     series: list[str] | None = None
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.changes = CellChanges(spark, f"{self.root}/changes")
+        self.changes = CellChanges(spark, f"{self.root}/cells", compact_every)
 
     @property
     def quarantine_root(self) -> str:
@@ -210,8 +244,9 @@ class PanelStream(CellStream):
         first_year: int = FIRST_YEAR,
         last_year: int = LAST_YEAR,
         series: dict[str, str] | None = None,
+        compact_every: int = 16,
     ):
-        super().__init__(spark, root)
+        super().__init__(spark, root, compact_every)
         self.series_names = series or PANEL_SERIES
         self.series = list(self.series_names)
         self.first_year, self.last_year = first_year, last_year
@@ -228,7 +263,7 @@ class PanelStream(CellStream):
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         self.changes.write(updates, batch_id)
-        touched = self.changes.read(batch_id).where(F.col("batch") == batch_id).select("economy").distinct()
+        touched = self.changes.batch(batch_id).select("economy").distinct()
         cells = cells_view(self.changes.read(batch_id).join(touched, "economy", "left_semi"))
         rebuilt = panel_from_cells(self._wide(cells).repartition("economy"), self.economies)
         kept = self.panel.base_for(batch_id).join(
