@@ -88,8 +88,9 @@ def test_panel_stream_matches_batch_build(spark, scratch):
     staging, landing, root = (os.path.join(scratch, n) for n in ("staging", "landing", "panel"))
     for i, part in enumerate(_parts(spark, src, 3)):
         _land(part, staging, landing, f"arrival-{i}")
-    handler = PanelStream(spark, root, scan_economies(spark, src))
+    handler = PanelStream(spark, root, scan_economies(spark, src), compact_every=2)
     _run(spark, handler, landing, root, per_trigger=1)
+    assert handler.panel.snapshots.latest_version() is not None
     expected = build_panel_from_log(read_observations(spark, src), scan_economies(spark, src))
     _same(handler.current().select(*PANEL_COLUMNS), expected)
 

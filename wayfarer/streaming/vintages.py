@@ -233,6 +233,59 @@ class CellStream:
         return read_quarantine(self.spark, self.quarantine_root)
 
 
+PANEL_ROW_SCHEMA = StructType(list(PANEL_SCHEMA.fields) + [StructField("batch", LongType(), True)])
+TOUCHED_SCHEMA = StructType(
+    [StructField("country_code", StringType(), True), StructField("batch", LongType(), True)]
+)
+
+
+class PanelChanges:
+    """Panel rows rebuilt per micro-batch, keyed by the economies each batch touched.
+
+    Batch ``n`` writes the rebuilt rows of the economies it touched to
+    ``rows/batch=<n>`` and those economies to ``touched/batch=<n>`` (an
+    economy can lose all its rows, so the touched list is what deletes
+    them). The current panel takes, for every economy, the rows of the last
+    batch that touched it. Every ``compact_every`` batches the current panel
+    becomes a snapshot version and reads start from it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.compact_every = compact_every
+        self.snapshots = VersionedTable(spark, f"{self.root}/_snapshots", PANEL_ROW_SCHEMA)
+
+    def _read(self, name: str, schema: StructType, after: int | None, up_to: int | None) -> DataFrame:
+        try:
+            df = self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        if after is not None:
+            df = df.where(F.col("batch") > F.lit(after))
+        if up_to is not None:
+            df = df.where(F.col("batch") <= F.lit(up_to))
+        return df
+
+    def write(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        rows.select(*PANEL_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.root}/rows/batch={batch_id}"
+        )
+        touched.select("country_code").write.mode("overwrite").parquet(f"{self.root}/touched/batch={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.snapshots.commit(self.read(batch_id).withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+
+    def read(self, up_to: int | None = None) -> DataFrame:
+        """The panel as of batch ``up_to`` (the latest when None)."""
+        snap = self.snapshots.latest_version(before=None if up_to is None else up_to + 1)
+        base = self.snapshots.read(snap).select(*PANEL_SCHEMA.fieldNames())
+        touched = self._read("touched", TOUCHED_SCHEMA, snap, up_to)
+        last = touched.groupBy("country_code").agg(F.max("batch").alias("batch"))
+        recent = self._read("rows", PANEL_ROW_SCHEMA, snap, up_to).join(last, ["country_code", "batch"], "left_semi")
+        kept = base.join(last, "country_code", "left_anti")
+        return kept.unionByName(recent.select(*PANEL_SCHEMA.fieldNames()))
+
+
 class PanelStream(CellStream):
     """foreachBatch handler keeping panel cells and the panel itself current."""
 
@@ -251,7 +304,7 @@ class PanelStream(CellStream):
         self.series = list(self.series_names)
         self.first_year, self.last_year = first_year, last_year
         self.economies = economies
-        self.panel = VersionedTable(spark, f"{self.root}/panel", PANEL_SCHEMA)
+        self.panel = PanelChanges(spark, f"{self.root}/panel", compact_every)
 
     def _wide(self, cells: DataFrame) -> DataFrame:
         return cells.groupBy("economy", "year").agg(
@@ -266,13 +319,10 @@ class PanelStream(CellStream):
         touched = self.changes.batch(batch_id).select("economy").distinct()
         cells = cells_view(self.changes.read(batch_id).join(touched, "economy", "left_semi"))
         rebuilt = panel_from_cells(self._wide(cells).repartition("economy"), self.economies)
-        kept = self.panel.base_for(batch_id).join(
-            touched.withColumnRenamed("economy", "country_code"), "country_code", "left_anti"
-        )
-        self.panel.commit(kept.unionByName(rebuilt), batch_id)
+        self.panel.write(rebuilt, touched.withColumnRenamed("economy", "country_code"), batch_id)
 
     def current(self) -> DataFrame:
-        return self.panel.current()
+        return self.panel.read()
 
 
 def run_stream(
