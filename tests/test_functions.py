@@ -1,9 +1,5 @@
 """Scalar functions: null-safe division, missing markers, period labels and labels."""
 
-import math
-
-from pyspark.sql import functions as F
-
 from wayfarer.functions import labels
 from wayfarer.functions.arithmetic import normalize_missing, safe_divide, safe_percent
 from wayfarer.functions.periods import parse_period
@@ -75,4 +71,3 @@ def test_metric_label(spark):
     )
     got = [r[0] for r in df.select(labels.metric_label("m", "v")).collect()]
     assert got == ["0.12 B", "4 M", "$ 1,234.50", "1234.50%"]
-    assert not math.isnan(1.0)

@@ -1,7 +1,6 @@
 """Gap filling and the panel build on small hand-made inputs."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from wayfarer.config import EXTRACT_SCHEMA, PANEL_COLUMNS, year_columns
 from wayfarer.operators.impute import mutual_impute, ratio_impute

@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import Row
-
 from wayfarer.config import PANEL_COLUMNS, PANEL_SCHEMA
 from wayfarer.sources.csv import read_panel_csv, write_panel_csv
 from wayfarer.sources.sql import read_panel_jdbc, read_panel_table, write_panel_jdbc, write_panel_table

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from wayfarer.config import (
     FIRST_YEAR,
     LAST_YEAR,
-    PANEL_COLUMNS,
     PANEL_SCHEMA,
     PANEL_SERIES,
     REPORT_EXTRACT_SCHEMA,

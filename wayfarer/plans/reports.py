@@ -9,15 +9,14 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wayfarer.config import GROWTH_METRICS, REPORT_METRICS
+from wayfarer.functions.labels import arrivals_card, gdp_card, receipts_card, spend_card
 from wayfarer.operators.enrich import reporting_rows
 from wayfarer.operators.ranking import top_boards
-from wayfarer.operators.summary import kpi_table, to_long
+from wayfarer.operators.summary import to_long
 from wayfarer.operators.trend import growth_summary, trend_table
-from wayfarer.functions.labels import receipts_card, gdp_card, arrivals_card, spend_card
-
-import pyspark.sql.functions as F
 
 KPI_COLUMNS = [
     "country_name",
@@ -103,5 +102,3 @@ def build_report_tables(panel: DataFrame, folder: str) -> dict[str, str]:
         totals.unpersist()
     return paths
 
-
-__all__ = ["KPI_COLUMNS", "build_report_tables", "report_tables", "selection_totals", "kpi_table"]
