@@ -182,6 +182,7 @@ def narrate(
     writer_factory: Callable[[], Writer] | None = None,
     prompt: str = "prompt",
     output: str = "narrative",
+    concurrency: int | None = None,
 ) -> DataFrame:
     """Add a generated text column to every request row.
 
@@ -190,6 +191,8 @@ def narrate(
     a client of a hosted model with 400 tokens, temperature 0.7, first
     choice). Results are not deterministic with a real model and task retries
     repeat calls, so callers should write the result once and read it back.
+    ``concurrency`` bounds the number of partitions, and so the number of
+    writers calling a model host at the same time.
     """
     factory = writer_factory or TableNarrator
     # Ship this module's code with the task, so executors need not have the
@@ -203,4 +206,6 @@ def narrate(
             texts = writer([p if isinstance(p, str) else "" for p in pdf[prompt].tolist()])
             yield pdf.assign(**{output: texts})
 
+    if concurrency:
+        requests = requests.repartition(concurrency)
     return requests.mapInPandas(run, schema)
