@@ -1,4 +1,6 @@
-"""Run a job from the command line: ``spark-submit -m wayfarer <job> <tables folder> [<output>]``.
+"""Run a job from the command line: ``python -m wayfarer <job> <tables folder> [<output>]``.
+
+Under spark-submit, pass this file with the package zipped in ``--py-files``.
 
 With an output path the job's result is written there as Parquet (replacing
 what was there); without one, its row count is printed. ``--list`` prints
