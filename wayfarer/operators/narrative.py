@@ -27,18 +27,13 @@ def _field(c: Column, decimals: int) -> Column:
     return F.coalesce(plain_number(c, decimals), F.lit(""))
 
 
-def rows_to_text(
+def _render(
     trend: DataFrame,
-    entity: str = "country_name",
-    period: str = "year",
-    fields: list[tuple[str, int]] | None = None,
-    delimiter: str = FIELD_DELIMITER,
+    entity: str,
+    period: str,
+    fields: list[tuple[str, int]] | None,
+    delimiter: str,
 ) -> DataFrame:
-    """One text table per entity: a header line, then one line per period in order.
-
-    ``fields`` lists (column, decimals) after the period; NULL prints as an
-    empty field. Returns ``entity, lines, text``.
-    """
     fields = fields or [("value", 2), ("previous_value", 2), ("ratio", 4)]
     header = delimiter.join([period] + [c for c, _ in fields])
     line = F.concat_ws(
@@ -52,9 +47,28 @@ def rows_to_text(
         entity,
         F.size("__rows").cast("int").alias("lines"),
         F.concat(F.lit(header + "\n"), body).alias("text"),
+        F.element_at("__rows", 1).getField("p").alias("first_year"),
+        F.element_at("__rows", -1).getField("p").alias("last_year"),
     )
 
 
+def rows_to_text(
+    trend: DataFrame,
+    entity: str = "country_name",
+    period: str = "year",
+    fields: list[tuple[str, int]] | None = None,
+    delimiter: str = FIELD_DELIMITER,
+) -> DataFrame:
+    """One text table per entity: a header line, then one line per period in order.
+
+    ``fields`` lists (column, decimals) after the period; NULL prints as an
+    empty field. Returns ``entity, lines, text``. The lines of an entity are
+    gathered in one aggregation; there is one per period present, so the
+    list is bounded by the period range.
+    """
+    return _render(trend, entity, period, fields, delimiter).select(entity, "lines", "text")
+
+
 TREND_REQUEST = (
     "Source data, one line per year ({fields}):\n%s\n\n"
     "As a professional economist, write a conclusive narrative of how inbound "
@@ -69,18 +83,15 @@ RANKING_REQUEST = (
 )
 
 
-def trend_prompts(trend_text: DataFrame, trend: DataFrame, entity: str = "country_name", period: str = "year") -> DataFrame:
-    """One request per entity from its rendered receipts history.
+def trend_prompts(trend: DataFrame, entity: str = "country_name", period: str = "year") -> DataFrame:
+    """One request per entity from its receipts history.
 
-    ``trend_text`` comes from :func:`rows_to_text`; ``trend`` gives the first
-    and last period present.
+    ``trend`` holds the entity's yearly value, previous value and ratio; the
+    rendered table and the first and last period come from one aggregation.
     """
-    extent = trend.groupBy(entity).agg(
-        F.min(period).alias("first_year"), F.max(period).alias("last_year")
-    )
+    rendered = _render(trend, entity, period, None, FIELD_DELIMITER)
     template = TREND_REQUEST.replace("{fields}", "year|value|previous_value|ratio")
-    joined = trend_text.join(extent, entity)
-    return joined.select(
+    return rendered.select(
         entity,
         "first_year",
         "last_year",

@@ -524,8 +524,7 @@ def rows_to_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def trend_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """One narrative request per name from its receipts history."""
-    t = _receipts_trend(spark, folder)
-    return narrative.trend_prompts(narrative.rows_to_text(t), t)
+    return narrative.trend_prompts(_receipts_trend(spark, folder))
 
 
 def ranking_prompts(spark: SparkSession, folder: str) -> DataFrame:
