@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _series_window(entity: str, metric: str, period: str) -> Window:
-    return Window.partitionBy(entity, metric).orderBy(period)
+def _series_window(entity: str, metric: str | None, period: str) -> Window:
+    """Rows of one series in period order; ``metric=None`` when the table holds one metric."""
+    return Window.partitionBy(*[c for c in (entity, metric) if c]).orderBy(period)
 
 
 def previous_value(
     long: DataFrame,
     entity: str = "country_name",
-    metric: str = "metric",
+    metric: str | None = "metric",
     period: str = "year",
     value: str = "value",
 ) -> DataFrame:
@@ -31,13 +32,15 @@ def previous_value(
 def period_ratio(
     long: DataFrame,
     entity: str = "country_name",
-    metric: str = "metric",
+    metric: str | None = "metric",
     period: str = "year",
     value: str = "value",
 ) -> DataFrame:
     """Add ``previous_value`` and ``ratio`` = value / previous (1.1 means ten percent up).
 
-    The ratio is NULL when the previous value is NULL or 0.
+    The ratio is NULL when the previous value is NULL or 0. With
+    ``metric=None`` the series are partitioned by entity alone, which lets a
+    following per-entity aggregation reuse the same shuffle.
     """
     withprev = previous_value(long, entity, metric, period, value)
     return withprev.withColumn("ratio", F.try_divide(F.col(value), F.col("previous_value")))

@@ -514,7 +514,7 @@ def format_percent(spark: SparkSession, folder: str) -> DataFrame:
 
 def _receipts_trend(spark: SparkSession, folder: str) -> DataFrame:
     totals = summary.measure_totals(_reporting(spark, folder), metrics={"receipts": "receipts"})
-    return trend.period_ratio(totals)
+    return trend.period_ratio(totals, metric=None)
 
 
 def rows_to_text(spark: SparkSession, folder: str) -> DataFrame:
