@@ -26,7 +26,7 @@ from wayfarer.functions import labels
 from wayfarer.functions.arithmetic import normalize_missing as _normalize
 from wayfarer.functions.arithmetic import safe_divide as _safe_divide
 from wayfarer.functions.arithmetic import safe_percent as _safe_percent
-from wayfarer.operators import narrative, ranking, summary, trend, vintages
+from wayfarer.operators import narrative, ranking, select, summary, trend, vintages
 from wayfarer.operators.enrich import drop_unclassified as drop_unclassified_rows
 from wayfarer.operators.enrich import enrich_entities as join_entities
 from wayfarer.operators.enrich import reporting_rows
@@ -122,20 +122,7 @@ def drop_unclassified(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The eight-column report extract of every published row."""
-    return _extract_columns(read_published_panel(spark, folder))
-
-
-def _extract_columns(panel: DataFrame) -> DataFrame:
-    return panel.select(
-        "country_code",
-        "country_name",
-        "year",
-        "gdp",
-        "rcpt_per_gdp",
-        "arrivals",
-        F.col("receipts").alias("receipt"),
-        "rcpt_per_arvl",
-    )
+    return select.report_extract(read_published_panel(spark, folder))
 
 
 def filter_entity_period(
@@ -146,21 +133,21 @@ def filter_entity_period(
     if name is None:
         name = _first_name(rep)
         year = _latest_year(rep, name) if year is None else year
-    return rep.where((F.col("country_name") == F.lit(name)) & (F.col("year") == F.lit(year)))
+    return select.filter_entity_period(rep, name, year)
 
 
 def filter_entity(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """One name's whole reporting history (default: the first name)."""
     rep = _reporting(spark, folder)
     name = _first_name(rep) if name is None else name
-    return rep.where(F.col("country_name") == F.lit(name))
+    return select.filter_entity(rep, name)
 
 
 def filter_period(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
     """One year's cross-section of reporting rows (default: the latest year)."""
     rep = _reporting(spark, folder)
     year = _latest_year(rep) if year is None else year
-    return rep.where(F.col("year") == F.lit(year))
+    return select.filter_period(rep, year)
 
 
 # ---------------------------------------------------------------- scalar functions
@@ -578,11 +565,15 @@ def export_extracts(spark: SparkSession, folder: str) -> DataFrame:
     sql_io.write_panel_table(
         read_published_panel(spark, folder), table, output_path(spark, "tables", table)
     )
-    loaded = sql_io.read_panel_table(spark, table)
     whole_path = output_path(spark, "exports", "panel")
     extract_path = output_path(spark, "exports", "extract")
-    csv_io.write_panel_csv(loaded, whole_path)
-    csv_io.write_panel_csv(_extract_columns(loaded), extract_path)
+    sql_io.export_query_csv(spark, f"SELECT * FROM {table}", whole_path)
+    sql_io.export_query_csv(
+        spark,
+        "SELECT country_code, country_name, year, gdp, rcpt_per_gdp, arrivals, "
+        f"receipts AS receipt, rcpt_per_arvl FROM {table}",
+        extract_path,
+    )
     return csv_io.read_panel_csv(spark, extract_path, REPORT_EXTRACT_SCHEMA)
 
 

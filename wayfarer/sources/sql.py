@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.config import FIRST_YEAR, LAST_YEAR, PANEL_COLUMNS
+from wayfarer.sources.csv import write_panel_csv
 
 
 def write_panel_table(
@@ -38,6 +39,15 @@ def read_panel_table(spark: SparkSession, table: str, columns: list[str] | None
     return spark.table(table).select(*(columns or PANEL_COLUMNS))
 
 
+def export_query_csv(spark: SparkSession, query: str, path: str) -> None:
+    """Run a SQL query over the catalog and write its result as headed CSV, replacing ``path``.
+
+    The result is written by the executors in parallel, never collected;
+    there is no row-number column.
+    """
+    write_panel_csv(spark.sql(query), path)
+
+
 def write_panel_jdbc(
     df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None
 ) -> None:
