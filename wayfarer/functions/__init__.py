@@ -1,0 +1 @@
+"""Column expressions: null-safe arithmetic, period labels and display labels."""

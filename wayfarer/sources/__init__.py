@@ -1,0 +1 @@
+"""Readers and writers: landed Parquet tables, headed CSV, catalog and JDBC tables."""
