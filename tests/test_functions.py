@@ -71,3 +71,24 @@ def test_metric_label(spark):
     )
     got = [r[0] for r in df.select(labels.metric_label("m", "v")).collect()]
     assert got == ["0.12 B", "4 M", "$ 1,234.50", "1234.50%"]
+
+
+def _parse_like_a_reader(label):
+    body = label.replace("YR", "").strip(" \t")
+    sign, digits = (body[0], body[1:]) if body and body[0] in "+-" else ("", body)
+    if not digits or not all("0" <= ch <= "9" for ch in digits):
+        return None
+    value = int(sign + digits)
+    return value if -(2**31) <= value < 2**31 else None
+
+
+def test_parse_period_matches_a_plain_reader_on_random_labels(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = ["YR", "Y", "R", "yr", " ", "\t", "+", "-", ".", "e", "L", "0", "1", "2", "5", "9"]
+    labels_ = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(3000)})
+    labels_ += ["YR2147483647", "YR2147483648", "YR-2147483648", "YR0002005"]
+    got = _one_col(spark, [(x,) for x in labels_], "p string", parse_period("p"))
+    mismatches = [(x, g, _parse_like_a_reader(x)) for x, g in zip(labels_, got) if g != _parse_like_a_reader(x)]
+    assert not mismatches, mismatches[:10]
