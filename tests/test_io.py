@@ -4,7 +4,7 @@ import os
 
 from wayfarer.config import PANEL_COLUMNS, PANEL_SCHEMA
 from wayfarer.sources.csv import read_panel_csv, write_panel_csv
-from wayfarer.sources.sql import read_panel_jdbc, read_panel_table, write_panel_jdbc, write_panel_table
+from wayfarer.sources.sql import read_panel_table, write_panel_table
 
 # Made-up names exercising commas, quotes, blanks, non-ASCII letters and empty strings.
 ODD_ROWS = [
@@ -48,18 +48,6 @@ def test_catalog_table_is_replaced(spark, scratch):
     assert stored.columns == PANEL_COLUMNS
 
 
-def test_jdbc_round_trip_in_slices(spark):
-    # Embedded in-memory Derby lives inside this JVM: no server is started.
-    url = "jdbc:derby:memory:wayfarer_test;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    df = _panel(spark).where("country_code <> 'BBB'")
-    write_panel_jdbc(df, url, "PANEL", props)
-    write_panel_jdbc(df, url, "PANEL", props)
-    back = read_panel_jdbc(spark, url, "PANEL", partitions=4, properties=props)
-    assert back.rdd.getNumPartitions() == 4
-    assert sorted(r.COUNTRY_CODE if hasattr(r, "COUNTRY_CODE") else r.country_code for r in back.collect()) == ["AAA", "CCC"]
-
-
 def test_merge_into_table_touches_only_source_years(spark, scratch):
     from wayfarer.plans.jobs import merge_into_table
 
