@@ -44,7 +44,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.folder:
         parser.error(f"unknown job or missing folder: {args.job}")
-    spark = SparkSession.builder.appName(f"wayfarer-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"wayfarer-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = registry[args.job](spark, args.folder)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
