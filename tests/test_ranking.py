@@ -47,3 +47,20 @@ def test_global_positions_single_group_many_partitions(spark):
     df = spark.range(0, 1000).select(F.lit("g").alias("g"), (F.col("id") * 7 % 1000).alias("k"))
     out = global_positions(df, ["g"], [F.col("k").desc()], partitions=6)
     assert sorted((r.position, r.k) for r in out.collect()) == [(i + 1, 999 - i) for i in range(1000)]
+
+
+def test_top_k_matches_brute_force_with_ties(spark):
+    rng = random.Random(5)
+    names = ["a", "B", "b", "Ä", " c", "d", "e", "f", "g"]
+    rows = []
+    for year in range(2000, 2012):
+        chosen = rng.sample(names, rng.randint(1, len(names)))
+        rows += [(year, n, float(rng.choice([0, 1, 2, 2, 3]))) for n in chosen]
+    df = spark.createDataFrame(rows, "year int, country_name string, value double").repartition(4)
+    got = {(r.year, r.rank): r.country_name for r in top_k(df, ["year"], "value", 5, ["country_name"]).collect()}
+    expected = {}
+    for year in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == year), key=lambda r: (-r[2], r[1].encode("utf-8")))
+        for i, r in enumerate(ordered[:5], start=1):
+            expected[(year, i)] = r[1]
+    assert got == expected
