@@ -12,9 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ratio_factor(target: str, companion: str, entity: str | list[str]) -> Column:
-    """mean(target) / mean(companion) over the entity; NULL for a NULL mean or a zero divisor."""
+def ratio_factor(
+    target: str, companion: str, entity: str | list[str], order: str | None = None
+) -> Column:
+    """mean(target) / mean(companion) over the entity; NULL for a NULL mean or a zero divisor.
+
+    With ``order`` (the period column) the means add the entity's values in
+    period order, so the floating-point result does not depend on the order
+    rows arrive in after a shuffle and a rerun gives identical numbers.
+    """
     e = Window.partitionBy(*([entity] if isinstance(entity, str) else entity))
+    if order:
+        e = e.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return F.try_divide(F.avg(target).over(e), F.avg(companion).over(e))
 
 
@@ -25,15 +34,17 @@ def ratio_impute(
     entity: str | list[str] = "economy",
     output: str | None = None,
     flag: str | None = None,
+    order: str | None = None,
 ) -> DataFrame:
     """Fill NULL ``target`` values from ``companion`` scaled by the ratio of means.
 
     Present values, zeros included, are kept. A period missing in both stays
     NULL. ``flag``, when given, names a boolean column that is true exactly
-    where a NULL became a number.
+    where a NULL became a number. ``order`` names the period column that
+    makes the means' summation order fixed.
     """
     output = output or target
-    filled = F.coalesce(F.col(target), F.col(companion) * ratio_factor(target, companion, entity))
+    filled = F.coalesce(F.col(target), F.col(companion) * ratio_factor(target, companion, entity, order))
     out = df
     if flag:
         out = out.withColumn("__was_missing", F.col(target).isNull())
@@ -51,6 +62,7 @@ def mutual_impute(
     receipts: str = "receipts",
     entity: str | list[str] = "economy",
     flags: bool = False,
+    order: str | None = "year",
 ) -> DataFrame:
     """Fill arrivals from receipts, then receipts from the filled arrivals.
 
@@ -59,5 +71,9 @@ def mutual_impute(
     the same entity partitioning and share one shuffle. With ``flags``,
     ``<arrivals>_imputed`` and ``<receipts>_imputed`` tell which values were filled.
     """
-    first = ratio_impute(df, arrivals, receipts, entity, flag=f"{arrivals}_imputed" if flags else None)
-    return ratio_impute(first, receipts, arrivals, entity, flag=f"{receipts}_imputed" if flags else None)
+    if order and order not in df.columns:
+        order = None
+    first = ratio_impute(df, arrivals, receipts, entity, flag=f"{arrivals}_imputed" if flags else None, order=order)
+    return ratio_impute(
+        first, receipts, arrivals, entity, flag=f"{receipts}_imputed" if flags else None, order=order
+    )

@@ -188,7 +188,7 @@ def normalize_missing(spark: SparkSession, folder: str) -> DataFrame:
 def ratio_impute(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals of every published row filled from receipts by the ratio of means."""
     p = read_published_panel(spark, folder).select("country_code", "year", "arrivals", "receipts")
-    filled = fill_from_companion(p, "arrivals", "receipts", "country_code", flag="imputed")
+    filled = fill_from_companion(p, "arrivals", "receipts", "country_code", flag="imputed", order="year")
     return filled.select("country_code", "year", "arrivals", "imputed")
 
 
