@@ -120,7 +120,7 @@ def _growth_parts(
     rn = F.row_number().over(t)
     n = F.count(F.lit(1)).over(whole)
     prev = F.lag(value).over(t)
-    return long.select(
+    tagged = long.select(
         entity,
         metric,
         period,
@@ -128,6 +128,10 @@ def _growth_parts(
         F.try_divide(F.col(value), prev).alias("__ratio"),
         ((rn > 1) & (rn < n)).alias("__kept"),
     )
+    # The mean of the logs adds them in period order, so reruns give identical numbers.
+    in_order = t.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    r = F.col("__ratio")
+    return tagged.withColumn("__series_mean_log", F.avg(F.when(F.col("__kept") & (r > 0), F.ln(r))).over(in_order))
 
 
 def _growth_aggregates(value: str, period: str) -> list[Column]:
@@ -138,7 +142,7 @@ def _growth_aggregates(value: str, period: str) -> list[Column]:
         F.sum(F.when(kept, 1).otherwise(0)).alias("__kept_n"),
         F.sum(F.when(kept & (r.isNull() | (r < 0)), 1).otherwise(0)).alias("__bad"),
         F.sum(F.when(kept & (r == 0), 1).otherwise(0)).alias("__zero"),
-        F.avg(F.when(kept & (r > 0), F.ln(r))).alias("__mean_log"),
+        F.max("__series_mean_log").alias("__mean_log"),
     ]
 
 
