@@ -1,6 +1,7 @@
 """Gap filling and the panel build on small hand-made inputs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from wayfarer.config import EXTRACT_SCHEMA, PANEL_COLUMNS, year_columns
 from wayfarer.operators.impute import mutual_impute, ratio_impute
@@ -110,3 +111,16 @@ def test_imputation_keeps_observed_values(spark):
             assert out[(e, y)] == a
         else:
             assert out[(e, y)] is not None
+
+
+def test_panel_build_is_reproducible_across_partitionings(spark):
+    import os
+
+    from wayfarer.sources.tables import read_table, scan_economies
+
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    extract = read_table(spark, src, "indicator_extract")
+    economies = scan_economies(spark, src)
+    a = sorted(build_panel(extract, economies).collect())
+    b = sorted(build_panel(extract.repartition(9).orderBy(F.rand(3)), economies).collect())
+    assert a == b  # exact: the means add values in period order
