@@ -131,8 +131,10 @@ def filter_entity_period(
     """Reporting rows of one name in one year (default: first name, its latest year)."""
     rep = _reporting(spark, folder)
     if name is None:
-        name = _first_name(rep)
-        year = _latest_year(rep, name) if year is None else year
+        # One pass finds the first name and, ordered after it, that name's latest year.
+        first = rep.agg(F.min(F.struct("country_name", (-F.col("year")).alias("neg_year")))).first()[0]
+        name, latest = (first["country_name"], -first["neg_year"]) if first else (None, None)
+        year = latest if year is None else year
     return select.filter_entity_period(rep, name, year)
 
 
