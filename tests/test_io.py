@@ -68,3 +68,15 @@ def test_merge_into_table_touches_only_source_years(spark, scratch):
         ("AAA", 2000, 9.0), ("BBB", 2001, None), ("CCC", 2020, 123456789.123), ("NEW", 2000, 1.0)
     ]
     assert sorted(os.listdir(os.path.join(path, "year=2020"))) == before_2020
+
+
+def test_csv_read_fails_on_a_malformed_record(spark, scratch):
+    import pytest
+
+    # Made-up CSV with a number field that does not read.
+    path = os.path.join(scratch, "bad.csv")
+    header = ",".join(PANEL_COLUMNS)
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(header + "\n" + "AAA,2000,not-a-number,,,,,,,,Aland,HIC\n")
+    with pytest.raises(Exception):
+        read_panel_csv(spark, path).collect()
