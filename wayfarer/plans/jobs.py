@@ -582,6 +582,19 @@ def export_extracts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- report build
 
 
+def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled refresh end to end: rebuild the panel, then every dashboard table from it.
+
+    The panel is written first and the report tables are computed from what
+    was written, so the dashboard never reads a panel that was not published.
+    Returns the KPI table.
+    """
+    panel = build_panel(spark, folder)
+    paths = reports.build_report_tables(panel, output_path(spark, "refresh", "report"))
+    return spark.read.parquet(paths["kpi"]).select(*reports.KPI_COLUMNS)
+
+
+
 def build_report_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write every dashboard table for all selections; return the KPI table."""
     paths = reports.build_report_tables(read_published_panel(spark, folder), output_path(spark, "report"))
