@@ -7,6 +7,8 @@ growth and ranking tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,15 +91,21 @@ def report_tables(panel: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
 def build_report_tables(panel: DataFrame, folder: str) -> dict[str, str]:
     """Write the KPI, trend, growth and ranking tables as Parquet under ``folder``.
 
-    Each table replaces its previous output. Returns the path of each table.
+    Each table replaces its previous output. The totals are materialised
+    once, then the four writes run as concurrent Spark jobs, so small tables
+    do not wait on each other and the cluster stays busy. Any failed write
+    fails the call. Returns the path of each table.
     """
     tables, totals = report_tables(panel)
-    paths = {}
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in tables}
     try:
-        for name, df in tables.items():
-            path = f"{folder.rstrip('/')}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            paths[name] = path
+        totals.count()
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            writes = [
+                pool.submit(df.write.mode("overwrite").parquet, paths[name]) for name, df in tables.items()
+            ]
+            for w in writes:
+                w.result()
     finally:
         totals.unpersist()
     return paths
