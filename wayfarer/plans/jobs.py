@@ -10,6 +10,8 @@ the data the way the dashboard opens: the first name and the latest year.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,14 @@ from wayfarer.sources.tables import scan_indicators as load_indicators
 # ---------------------------------------------------------------- helpers
 
 
+def _together(*writes) -> None:
+    """Run independent writes as concurrent Spark jobs; any failure fails the call."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
+
+
+
 def _reporting(spark: SparkSession, folder: str) -> DataFrame:
     return reporting_rows(read_published_panel(spark, folder))
 
@@ -297,11 +307,12 @@ def build_panel_from_log(spark: SparkSession, folder: str) -> DataFrame:
     """Build the panel from the observation log's latest vintages; quarantine bad periods."""
     log = read_observations(spark, folder)
     built = panels.build_panel_from_log(log, load_economies(spark, folder))
-    vintages.quarantine_observations(log).write.mode("overwrite").parquet(
-        output_path(spark, "panel_from_log", "quarantine")
-    )
+    quarantine = vintages.quarantine_observations(log)
     path = output_path(spark, "panel_from_log", "panel")
-    built.write.mode("overwrite").parquet(path)
+    _together(
+        lambda: quarantine.write.mode("overwrite").parquet(output_path(spark, "panel_from_log", "quarantine")),
+        lambda: built.write.mode("overwrite").parquet(path),
+    )
     return spark.read.schema(PANEL_SCHEMA).parquet(path)
 
 
@@ -315,8 +326,10 @@ def quarantine_observations(spark: SparkSession, folder: str) -> DataFrame:
     log = read_observations(spark, folder)
     clean_path = output_path(spark, "cells", "clean")
     bad_path = output_path(spark, "cells", "quarantine")
-    vintages.latest_vintages(log).write.mode("overwrite").parquet(clean_path)
-    vintages.quarantine_observations(log).write.mode("overwrite").parquet(bad_path)
+    _together(
+        lambda: vintages.latest_vintages(log).write.mode("overwrite").parquet(clean_path),
+        lambda: vintages.quarantine_observations(log).write.mode("overwrite").parquet(bad_path),
+    )
     return spark.read.parquet(bad_path)
 
 
@@ -569,12 +582,13 @@ def export_extracts(spark: SparkSession, folder: str) -> DataFrame:
     )
     whole_path = output_path(spark, "exports", "panel")
     extract_path = output_path(spark, "exports", "extract")
-    sql_io.export_query_csv(spark, f"SELECT * FROM {table}", whole_path)
-    sql_io.export_query_csv(
-        spark,
+    extract_query = (
         "SELECT country_code, country_name, year, gdp, rcpt_per_gdp, arrivals, "
-        f"receipts AS receipt, rcpt_per_arvl FROM {table}",
-        extract_path,
+        f"receipts AS receipt, rcpt_per_arvl FROM {table}"
+    )
+    _together(
+        lambda: sql_io.export_query_csv(spark, f"SELECT * FROM {table}", whole_path),
+        lambda: sql_io.export_query_csv(spark, extract_query, extract_path),
     )
     return csv_io.read_panel_csv(spark, extract_path, REPORT_EXTRACT_SCHEMA)
 
