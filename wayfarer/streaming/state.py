@@ -1,18 +1,19 @@
-"""Versioned tables that micro-batches replace idempotently.
+"""Versioned tables written idempotently, used for the snapshots of streamed state.
 
-Each micro-batch ``n`` derives version ``n`` of a table from the latest
-committed version before ``n`` and writes it to its own folder; a small
+A snapshot taken at micro-batch ``n`` is version ``n``: it is derived from
+the data of batches up to ``n`` and written to its own folder, and a small
 commit log (a Parquet dataset of version numbers) records it afterwards.
-Replaying batch ``n`` after a failure rebuilds exactly the same version from
-the same base, so restarts neither lose nor double count anything.
+Replaying batch ``n`` after a failure rebuilds exactly the same version, and
+a version whose commit never landed is ignored by readers, so restarts
+neither lose nor double count anything.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.errors import AnalysisException
 
 _COMMIT_SCHEMA = StructType([StructField("version", LongType(), False)])
 
