@@ -50,12 +50,9 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(self.path(version))
 
     def current(self) -> DataFrame:
+        """The newest committed version."""
         return self.read(self.latest_version())
 
-    def base_for(self, version: int) -> DataFrame:
-        """The version a micro-batch builds on: the newest one committed before it."""
-        return self.read(self.latest_version(before=version))
-
     def commit(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as ``version`` (replacing a partial earlier attempt) and record it."""
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(version))
