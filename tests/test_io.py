@@ -80,3 +80,13 @@ def test_csv_read_fails_on_a_malformed_record(spark, scratch):
         f.write(header + "\n" + "AAA,2000,not-a-number,,,,,,,,Aland,HIC\n")
     with pytest.raises(Exception):
         read_panel_csv(spark, path).collect()
+
+
+def test_catalog_table_schema_is_replaced(spark, scratch):
+    path = os.path.join(scratch, "schema_tbl")
+    other = spark.createDataFrame([(1, "x")], "year int, note string")
+    write_panel_table(other, "test_schema_tbl", path)
+    stored = write_panel_table(_panel(spark), "test_schema_tbl", path)
+    assert stored.columns == PANEL_COLUMNS
+    assert "note" not in spark.table("test_schema_tbl").columns
+    assert stored.count() == len(ODD_ROWS)
