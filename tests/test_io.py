@@ -90,3 +90,16 @@ def test_catalog_table_schema_is_replaced(spark, scratch):
     assert stored.columns == PANEL_COLUMNS
     assert "note" not in spark.table("test_schema_tbl").columns
     assert stored.count() == len(ODD_ROWS)
+
+
+def test_exports_have_no_row_number_column(spark):
+    from conftest import data_dir
+    from wayfarer.plans.jobs import export_extracts
+    from wayfarer.session import output_path
+
+    extract = export_extracts(spark, data_dir("sf0.001"))
+    assert extract.columns == ["country_code", "country_name", "year", "gdp", "rcpt_per_gdp", "arrivals", "receipt", "rcpt_per_arvl"]
+    whole = spark.read.option("header", "true").csv(output_path(spark, "exports", "panel"))
+    assert whole.columns == PANEL_COLUMNS
+    raw = spark.read.option("header", "true").csv(output_path(spark, "exports", "extract"))
+    assert raw.columns == extract.columns
