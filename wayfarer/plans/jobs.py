@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wayfarer.config import (
     FIRST_YEAR,
     LAST_YEAR,
+    PANEL_COLUMNS,
     PANEL_SCHEMA,
     PANEL_SERIES,
     REPORT_EXTRACT_SCHEMA,
@@ -587,7 +588,7 @@ def export_extracts(spark: SparkSession, folder: str) -> DataFrame:
         f"receipts AS receipt, rcpt_per_arvl FROM {table}"
     )
     _together(
-        lambda: sql_io.export_query_csv(spark, f"SELECT * FROM {table}", whole_path),
+        lambda: sql_io.export_query_csv(spark, f"SELECT {', '.join(PANEL_COLUMNS)} FROM {table}", whole_path),
         lambda: sql_io.export_query_csv(spark, extract_query, extract_path),
     )
     return csv_io.read_panel_csv(spark, extract_path, REPORT_EXTRACT_SCHEMA)
