@@ -1,9 +1,10 @@
 """Panel builds: from the wide extract, from the observation log, and merges.
 
-Every build is one lazy plan. The expensive part is grouping cells by
-economy: the imputation means are windows over the economy, so the plan
-arranges for the pivot and both imputation passes to share one
-hash-partitioning by economy.
+Every build is one lazy plan of two shuffles. Cells are first aggregated
+per (economy, year) with map-side partial aggregation, so repeated rows and
+economies republished many times never gather in one task; then only those
+cells, bounded by economies x years, move by economy, where both imputation
+passes share that one partitioning.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from wayfarer.operators.vintages import latest_cells_wide
 
 
 def any_measure_present(measures: list[str] | None = None) -> F.Column:
+    """True for rows holding at least one of the measures."""
     cols = measures or MEASURES
     cond = F.lit(False)
     for c in cols:
