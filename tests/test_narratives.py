@@ -61,3 +61,14 @@ def test_narrate_runs_writer_per_partition(spark):
 def test_default_writer_caps_tokens():
     text = TableNarrator(max_tokens=5).write_one("year|value|previous_value|ratio\n2000|1.00||\n2001|2.00|1.00|2.0000")
     assert len(text.split()) <= 5
+
+
+def test_stored_narratives_cover_every_request(spark):
+    src = data_dir("sf0.001")
+    trend = jobs.trend_narratives(spark, src).collect()
+    names = {r.country_name for r in jobs.trend_prompts(spark, src).collect()}
+    assert {r.country_name for r in trend} == names and len(trend) == len(names)
+    assert all(r.narrative and len(r.narrative.split()) <= 400 for r in trend)
+    ranking = jobs.ranking_narratives(spark, src).collect()
+    assert sorted(r.year for r in ranking) == sorted(r.year for r in jobs.ranking_prompts(spark, src).collect())
+    assert all(r.leader in r.narrative for r in ranking)
