@@ -113,3 +113,40 @@ def test_growth_and_cagr_match_brute_force(spark, seed):
     for name in growth:
         assert _close(got_growth[name], growth[name]), (name, got_growth[name], growth[name])
         assert _close(got_cagr[name], compound[name]), (name, got_cagr[name], compound[name])
+
+
+def test_latest_vintages_match_brute_force(spark):
+    import datetime as dt
+
+    from wayfarer.config import OBSERVATION_SCHEMA
+    from wayfarer.operators.vintages import latest_vintages
+
+    rng = random.Random(9)
+    base = dt.datetime(2021, 1, 1)
+    rows = []
+    for msg in range(1, 1500):
+        cell = (rng.choice(["A", "B", "AGW"]), rng.choice(["S1", "S2"]), rng.choice(["YR2001", "YR2002", "2003", "YR2004 ", "yr2005"]))
+        released = base + dt.timedelta(days=rng.randint(0, 5))  # many ties on released_at
+        landed = released + dt.timedelta(hours=rng.randint(0, 3))
+        value = rng.choice([None, float("nan"), 0.0, round(rng.uniform(-10, 10), 2)])
+        row = (*cell, value, released, landed, msg)
+        rows.append(row)
+        if rng.random() < 0.1:
+            rows.append(row)  # a redelivered copy
+    rng.shuffle(rows)
+    expected = {}
+    seen = {}
+    for e, s, p, v, r, l, m in rows:
+        body = p.replace("YR", "").strip()
+        if not body.lstrip("+-").isdigit():
+            continue
+        key = (e, s, int(body))
+        seen.setdefault(key, set()).add(m)
+        best = expected.get(key)
+        if best is None or (r, l, m) > (best[1], best[2], best[3]):
+            expected[key] = (None if v is None or v != v else v, r, l, m)
+    got = {(x.economy, x.series, x.year): (x.value, x.released_at, x.landed_at, x.msg_id, x.vintages)
+           for x in latest_vintages(spark.createDataFrame(rows, OBSERVATION_SCHEMA)).collect()}
+    assert set(got) == set(expected)
+    for key, (v, r, l, m) in expected.items():
+        assert got[key] == (v, r, l, m, len(seen[key])), key
