@@ -53,3 +53,22 @@ def test_panel_diff_statuses(spark):
     )
     got = {r.country_code: (r.status, r.changed_columns) for r in panel_diff(published, fresh).collect()}
     assert got == {"B": ("changed", "gdp_per_capita,receipts"), "C": ("removed", None), "D": ("added", None)}
+
+
+def test_key_conflicts_treat_nan_and_null_alike(spark):
+    from wayfarer.operators.vintages import extract_key_conflicts
+
+    cols = year_columns()
+    def row(economy, series, cells):
+        values = [None] * len(cols)
+        for y, v in cells.items():
+            values[y - 2000] = v
+        return (economy, series, *values)
+    rows = [
+        row("A", "S", {2000: 1.0, 2001: float("nan")}), row("A", "S", {2000: 1.0}),  # NaN and NULL agree
+        row("B", "S", {2000: 1.0}), row("B", "S", {2000: 2.0}),  # revised value
+        row("C", "S", {2003: 5.0}), row("C", "S", {}), row("C", "S", {2003: 5.0}),  # missing in one copy
+        row("D", "S", {2000: 1.0}),  # a single row is not listed
+    ]
+    got = {r.economy: (r.copies, r.identical) for r in extract_key_conflicts(spark.createDataFrame(rows, EXTRACT_SCHEMA), cols).collect()}
+    assert got == {"A": (2, True), "B": (2, False), "C": (3, False)}
