@@ -4,7 +4,8 @@ Under spark-submit, pass this file with the package zipped in ``--py-files``.
 
 With an output path the job's result is written there as Parquet (replacing
 what was there); without one, its row count is printed. ``--list`` prints
-the job names.
+the job names; ``--explain`` prints the job's formatted physical plan
+instead of running it (jobs that publish outputs still write them first).
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet datasets")
     parser.add_argument("output", nargs="?", help="where to write the result as Parquet")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--explain", action="store_true", help="print the result's physical plan")
     args = parser.parse_args(argv)
     registry = available_jobs()
     if args.list or not args.job:
@@ -50,7 +52,9 @@ def main(argv: list[str] | None = None) -> int:
         .getOrCreate()
     )
     result = registry[args.job](spark, args.folder)
-    if args.output:
+    if args.explain:
+        result.explain("formatted")
+    elif args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
         print(result.count())
