@@ -14,3 +14,11 @@ def test_every_job_with_sql_is_runnable_by_name():
 def test_list_prints_names(capsys):
     assert main(["--list"]) == 0
     assert "build_panel" in capsys.readouterr().out.split()
+
+
+def test_explain_prints_the_plan(spark, capsys):
+    from conftest import data_dir
+
+    assert main(["--explain", "kpi_mean", data_dir("sf0.001")]) == 0
+    out = capsys.readouterr().out
+    assert "Scan parquet" in out and "HashAggregate" in out
