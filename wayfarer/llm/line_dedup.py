@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.llm.text import words
+from wayfarer.session import ensure_checkpoint_dir
 
 
 def _lines(text: Column) -> Column:
@@ -58,6 +59,7 @@ def remove_repeated_passages(
     document, and all of them keep or lose the same passages. A null text stays null, and a text
     that was one repeated passage becomes empty. All other columns are kept as they are.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.withColumn("_hash", F.xxhash64(text_col)).withColumnRenamed(text_col, "_text").withColumnRenamed(id_col, "_id")
     texts = rows.select("_id", "_hash", "_text")
     chunked = _with_chunks(texts, "_text", cut_every, paragraph_words)
@@ -68,6 +70,7 @@ def remove_repeated_passages(
         .withColumn("n_words", F.size(words(F.col("chunk"))))
         .where((F.col("n_words") >= paragraph_words) | ((F.col("n_lines") > 1) & (F.col("n_words") >= min_words)))
         .select("_id", "_hash", "k", F.xxhash64("chunk").alias("key"))
+        .checkpoint()
     )
     place = F.struct("_id", "_hash", "k")
     first = chunks.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
@@ -98,5 +101,8 @@ def remove_repeated_passages(
         lambda total, n: total + n,
     )
     changed = F.when(F.exists("gone", lambda g: g), F.array_join(kept, "\n")).otherwise(F.col("_text"))
-    names = [F.col({id_col: "_id"}.get(c, c)).alias(c) if c != text_col else changed.alias(c) for c in docs.columns if c != "n_removed_lines"]
-    return joined.select(*names, removed.cast("int").alias("n_removed_lines"))
+    # A generated row keeps later filters on the new text above these expressions, not inside them.
+    joined = joined.withColumn("new", F.explode(F.array(F.struct(changed.alias("text"), removed.cast("int").alias("removed")))))
+    source = {id_col: F.col("_id"), text_col: F.col("new.text")}
+    names = [source.get(c, F.col(c)).alias(c) for c in docs.columns if c != "n_removed_lines"]
+    return joined.select(*names, F.col("new.removed").alias("n_removed_lines"))
