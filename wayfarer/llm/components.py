@@ -44,6 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.select(F.col(first).alias("u"), F.col(second).alias("v"))
         .where(F.col("u") != F.col("v"))
         .distinct()
+        .checkpoint()
     )
     seen = None
     while True:

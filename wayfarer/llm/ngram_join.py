@@ -76,21 +76,16 @@ def _parity_sketch(grams: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def _rare_shingles(similarity: Fraction, factor: int):
-    def count(n: int) -> int:
-        overlap = -(-n * similarity.numerator // similarity.denominator)
-        return min(n, factor * (n - overlap + 1))
-
-    return count
+def _unavoidable(n: int, similarity: Fraction) -> int:
+    """How many shingles of a set any partner shares at least one of."""
+    return min(n, n + 1 + -n * similarity.numerator // similarity.denominator)
 
 
 def _frequent_shingles(hashed: DataFrame, size: int, similarity: Fraction) -> np.ndarray:
     """The most frequent shingles, rarest first, counted over every document."""
-    take = _rare_shingles(similarity, 2)
-
     def low_shingles(batches):
         for _, sets in _gram_sets(batches, size):
-            grams = [s[: take(len(s))] for s in sets]
+            grams = [s[: _unavoidable(len(s), similarity)] for s in sets]
             yield pa.record_batch([np.concatenate(grams or [np.zeros(0, np.uint64)]).view(np.int64)], ["gram"])
 
     rows = (
@@ -108,8 +103,6 @@ def _frequent_shingles(hashed: DataFrame, size: int, similarity: Fraction) -> np
 
 def _profiles(hashed: DataFrame, size: int, similarity: Fraction, frequent) -> DataFrame:
     """Per document: its set's node and size, a parity sketch and its rarest shingles."""
-    take = _rare_shingles(similarity, 1)
-
     def profile(batches):
         ranked = frequent.value
         order = np.argsort(ranked)
@@ -119,7 +112,7 @@ def _profiles(hashed: DataFrame, size: int, similarity: Fraction, frequent) -> D
             for grams in sets:
                 at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
                 common = known[at] == grams if len(known) else np.zeros(len(grams), bool)
-                need = take(len(grams))
+                need = _unavoidable(len(grams), similarity)
                 first = grams[~common][:need]
                 if len(first) < need:
                     last = np.sort(order[at[common]])[: need - len(first)]
