@@ -1,7 +1,8 @@
 """Benchmark passages in documents, found by SimHash and confirmed by weighted shingles.
 
-Every benchmark item gets a 64-bit SimHash of its opening words, as many as its length class has.
-Windows of that size slide over each document one word at a time. Fingerprints are cut into four
+Every benchmark item gets 64-bit SimHashes of its opening words, as many words as its length class
+has. Windows of that size move over each document by a fixed step, and an item is hashed from each of its
+first words within that step, so that a copy always lines up with a window. Fingerprints are cut into four
 blocks: two that differ in at most ``RADIUS`` bits differ in at most a quarter of them in some block, so
 a table of near block values finds every such pair. Windows found this way are compared with the
 whole item by the weight of the shingles they share.
@@ -32,16 +33,34 @@ def _near_values() -> np.ndarray:
 
 
 def _running_bits(hashes: np.ndarray) -> np.ndarray:
-    """Row k: for each of 64 bits, how many of the first k words have it set."""
-    bits = np.unpackbits(mix(hashes.view(np.uint64)).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    # Sums may wrap; the difference of two rows less than 2**15 words apart is right all the same.
-    return np.concatenate((np.zeros((1, 64), np.int16), np.cumsum(bits, axis=0, dtype=np.int16)))
+    """Column k: for each of 64 bits, how many of the first k words have it set."""
+    planes = np.ascontiguousarray(mix(hashes.view(np.uint64)).view(np.uint8).reshape(-1, 8).T)
+    bits = np.zeros((64, len(hashes) + 1), np.int16)
+    bits[:, 1:] = np.unpackbits(planes, axis=0, bitorder="little")
+    # Sums may wrap; the difference of two columns less than 2**15 words apart is right all the same.
+    return np.cumsum(bits, axis=1, dtype=np.int16, out=bits)
 
 
-def _fingerprints(running: np.ndarray, width: int) -> np.ndarray:
-    """SimHash of every window of ``width`` words."""
-    counts = running[width:] - running[:-width]
-    return np.packbits(counts > width // 2, axis=1, bitorder="little").view(np.uint64).ravel()
+def _step(width: int) -> int:
+    """By how many words windows of this size move."""
+    return max(1, width // 4)
+
+
+def _fingerprints(running: np.ndarray, width: int, step: int) -> np.ndarray:
+    """SimHash of every ``step``-th window of ``width`` words."""
+    counts = running[:, width::step] - running[:, :-width:step]
+    packed = np.packbits(counts > width // 2, axis=0, bitorder="little")
+    return np.ascontiguousarray(packed.T).view(np.uint64).ravel()
+
+
+def _portions(offsets: np.ndarray, most_words: int = 200_000):
+    """Runs of whole texts with a bounded number of words, or one longer text."""
+    first = 0
+    while first < len(offsets) - 1:
+        last = int(np.searchsorted(offsets, offsets[first] + most_words, "right")) - 1
+        last = max(first + 1, last)
+        yield first, last
+        first = last
 
 
 class ItemIndex:
@@ -52,7 +71,7 @@ class ItemIndex:
         grams = [np.unique(shingles(i, size)) for i in items]
         every, count = np.unique(np.concatenate(grams or [np.zeros(0, np.uint64)]), return_counts=True)
         weight = np.log1p(len(items) / np.maximum(count, 1))
-        self.grams = [(g, weight[np.searchsorted(every, g)]) for g in grams]
+        self.grams = [dict(zip(g.tolist(), weight[np.searchsorted(every, g)].tolist())) for g in grams]
         classes = defaultdict(list)
         for k, item in enumerate(items):
             if len(item):
@@ -60,55 +79,67 @@ class ItemIndex:
         self.classes = {}
         near = _near_values()
         for width, members in sorted(classes.items()):
-            prints = np.array([_fingerprints(_running_bits(items[k][:width]), width)[0] for k in members], np.uint64)
+            shifts = range(_step(width))
+            prints = np.concatenate([_fingerprints(_running_bits(items[k]), width, 1)[: len(shifts)] for k in members])
             tables = np.zeros((BLOCKS, 1 << BLOCK_BITS), bool)
             for b, values in enumerate(self._blocks(prints)):
                 tables[b, (values[:, None] ^ near).ravel()] = True
-            self.classes[width] = np.array(members), prints, tables
+            places = np.array([(k, shift) for k in members for shift in shifts])
+            self.classes[width] = places, prints, tables
 
     @staticmethod
     def _width(length: int) -> int:
-        """The length class: up to a fifth shorter than the item, and at most 2**14 words."""
-        width = 1
-        while width * 5 // 4 + 1 <= length and width < 1 << 14:
-            width = width * 5 // 4 + 1
+        """The length class: the largest that fits the item from each of its first words; at most 2**14 words."""
+        width, longer = 1, 2
+        while longer + _step(longer) - 1 <= length and longer < 1 << 14:
+            width, longer = longer, longer * 5 // 4 + 1
         return width
 
     @staticmethod
     def _blocks(prints: np.ndarray) -> list[np.ndarray]:
         return list(prints.view(np.uint16).reshape(-1, BLOCKS).T.astype(np.int64))
 
-    def search(self, words: np.ndarray) -> dict[int, tuple[float, int]]:
-        """Similarity and first word of the best window for each item that the text holds."""
-        found: dict[int, tuple[float, int]] = {}
-        running = _running_bits(words) if len(words) else None
+    def search(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
+        """Best similarity and its first word for each (text, item) pair that matches.
+
+        The texts lie one after the other in ``words``; windows across their borders don't count.
+        """
+        found: dict[tuple[int, int], tuple[float, int]] = {}
+        running, grams = _running_bits(words), shingles(words, self.size)
         for width, (members, prints, tables) in self.classes.items():
             if width > len(words):
                 break
-            windows = _fingerprints(running, width)
+            step = _step(width)
+            windows = _fingerprints(running, width, step)
             blocks = self._blocks(windows)
             some = tables[0][blocks[0]]
             for table, values in zip(tables[1:], blocks[1:]):
                 some |= table[values]
-            places = np.flatnonzero(some)
-            for part in range(0, len(places), 4096):
-                at = places[part : part + 4096]
-                close = np.bitwise_count(windows[at][:, None] ^ prints) <= RADIUS
-                for place, member in zip(*np.nonzero(close)):
-                    item, start = int(members[member]), int(at[place])
-                    share = self._share(words, start, item)
-                    if share >= self.similarity and share > found.get(item, (0.0, 0))[0]:
-                        found[item] = share, start
+            at = np.flatnonzero(some)
+            text = np.searchsorted(offsets, at * step, "right") - 1
+            inside = at * step + width <= offsets[text + 1]
+            at, text = at[inside], text[inside]
+            for part in range(0, len(at), 4096):
+                close = np.bitwise_count(windows[at[part : part + 4096]][:, None] ^ prints) <= RADIUS
+                for place, member in zip(*divmod(np.flatnonzero(close), len(prints))):
+                    item, shift = members[member].tolist()
+                    row = int(text[part + place])
+                    start = int(at[part + place]) * step - shift - int(offsets[row])
+                    first, last = offsets[row], offsets[row + 1]
+                    share = self._share(words[first:last], grams[first : max(first, last + 1 - self.size)], start, item)
+                    if share >= self.similarity and share > found.get((row, item), (0.0, 0))[0]:
+                        found[row, item] = share, max(0, start)
         return found
 
-    def _share(self, words: np.ndarray, start: int, item: int) -> float:
+    def _share(self, text: np.ndarray, grams: np.ndarray, start: int, item: int) -> float:
         """Weight of the item's shingles that the window from ``start`` on holds, as a share."""
-        grams, weights = self.grams[item]
-        slack = max(1, len(self.items[item]) // 10)
-        window = words[max(0, start - slack) : start + len(self.items[item]) + slack]
-        if len(self.items[item]) < self.size:
-            window = words[start : start + len(self.items[item])]
-        return float(weights[np.isin(grams, shingles(window, self.size))].sum() / weights.sum())
+        weights, length = self.grams[item], len(self.items[item])
+        if length < self.size:
+            window = shingles(text[max(0, start) : max(0, start + length)], self.size)
+        else:
+            slack = max(1, length // 10)
+            window = grams[max(0, start - slack) : max(0, start + length + slack + 1 - self.size)]
+        return sum(weights.get(g, 0.0) for g in set(window.tolist())) / sum(weights.values())
 
 
 def find_benchmark_passages(
@@ -143,9 +174,11 @@ def find_benchmark_passages(
         for batch in batches:
             values, offsets = list_rows(batch.column(1))
             hits = [
-                (row, item, share, start)
-                for row, (a, b) in enumerate(zip(offsets, offsets[1:]))
-                for item, (share, start) in index.search(values[a:b]).items()
+                (first + row, item, share, start)
+                for first, last in _portions(offsets)
+                for (row, item), (share, start) in index.search(
+                    values[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+                ).items()
             ]
             if hits:
                 row, item, share, start = map(list, zip(*hits))
