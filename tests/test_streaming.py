@@ -126,3 +126,42 @@ def test_panel_stream_deletes_keys_that_stop_qualifying(spark, scratch):
     handler = PanelStream(spark, root, economies)
     _run(spark, handler, landing, root)
     assert [(r.year, r.receipts) for r in handler.current().collect()] == [(2001, 10.0)]
+
+
+def test_revisions_count_however_late_they_land(spark, scratch):
+    # Made-up log rows: files land months out of order, with copies of one message across them.
+    staging, landing, root = (os.path.join(scratch, n) for n in ("staging", "landing", "state"))
+    day = lambda d: dt.datetime(2021, 1, 1) + dt.timedelta(days=d)
+    rows = [
+        [("X", "S", "YR2001", 5.0, day(200), day(210), 1), ("X", "S", "bad", 1.0, day(200), day(210), 2)],
+        [("X", "S", "YR2002", 7.0, day(5), day(6), 3), ("X", "S", "worse", 1.0, day(5), day(6), 4)],
+        [("X", "S", "YR2002", 7.0, day(5), day(6), 3), ("X", "S", "bad", 1.0, day(200), day(210), 2)],
+    ]
+    for k, part in enumerate(rows):
+        _land(spark.createDataFrame(part, OBSERVATION_SCHEMA), staging, landing, f"file-{k}")
+        _run(spark, CellStream(spark, root), landing, root)
+    handler = CellStream(spark, root)
+    _same(handler.current(), latest_vintages(spark.read.schema(OBSERVATION_SCHEMA).parquet(landing)))
+    assert sorted(r.msg_id for r in handler.quarantined().collect()) == [2, 4]
+
+
+def test_an_economy_that_loses_its_class_leaves_the_panel(spark, scratch):
+    staging, landing, root = (os.path.join(scratch, n) for n in ("staging", "landing", "panel"))
+    dimension = lambda level: spark.createDataFrame([("AAA", "Aland", level)], "id string, name string, incomeLevel string")
+    _land(_log(spark, [("AAA", "ST.INT.RCPT.CD", "YR2001", 10.0, 1, 1, 1)]), staging, landing, "a")
+    _run(spark, PanelStream(spark, root, dimension("HIC")), landing, root)
+    assert PanelStream(spark, root, dimension("HIC")).current().count() == 1
+    handler = PanelStream(spark, root, dimension(None))
+    _run(spark, handler, landing, root)
+    assert handler.current().count() == 0
+
+
+def test_a_log_file_replaced_at_its_path_is_read_again(spark, scratch):
+    from wayfarer.streaming.jobs import stream_latest_vintages
+
+    path = os.path.join(scratch, "observation_log.parquet")
+    for value in (1.0, 2.5):
+        staging = os.path.join(scratch, f"staging-{value}")
+        _land(_log(spark, [("X", "S", "YR2001", value, 1, 1, 1)] * (1 + (value > 2))), staging, staging, "log")
+        os.replace(os.path.join(staging, "log.parquet"), path)
+        assert [r.value for r in stream_latest_vintages(spark, scratch).collect()] == [value]

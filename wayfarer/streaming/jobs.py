@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfarer.config import PANEL_COLUMNS
 from wayfarer.session import output_path
@@ -20,11 +21,16 @@ from wayfarer.streaming.vintages import CellStream, PanelStream, await_all, read
 
 
 # Version of the state layout; a new layout starts from fresh state instead of misreading old files.
-STATE_LAYOUT = "v5"
+STATE_LAYOUT = "v6"
 
 
 def _root(spark: SparkSession, kind: str, folder: str) -> str:
-    tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    """Where a stream keeps its state: a log that is one file gets fresh state when it is replaced."""
+    path = table_path(folder, "observation_log")
+    files = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+    whole = files.where(F.col("path").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])).first()
+    stamp = f"{whole.modificationTime.timestamp()}-{whole.length}" if whole else ""
+    tag = hashlib.sha1((folder.rstrip("/") + stamp).encode("utf-8")).hexdigest()[:16]
     return output_path(spark, "streams", STATE_LAYOUT, kind, tag)
 
 

@@ -1,9 +1,9 @@
 """Streaming maintenance of current cell values and of the panel.
 
-The observation log is read as a file stream in arrival order. Redelivered
-messages (whole-row copies, so with the same ``landed_at``) are dropped by
-Spark's stateful ``dropDuplicatesWithinWatermark`` on ``msg_id``; the
-watermark on ``landed_at`` bounds that state.
+The observation log is read as a file stream. Redelivered messages are dropped
+by Spark's stateful ``dropDuplicates`` on ``msg_id``, without a watermark: a
+revision counts however late it arrives. That state grows with the log, so
+large logs keep it in the RocksDB state store.
 
 Current cell values are a streaming aggregation per (economy, series, year):
 the greatest vintage struct by (released_at, landed_at, msg_id) and the
@@ -39,6 +39,8 @@ from pyspark.sql.types import (
 )
 
 from wayfarer.config import FIRST_YEAR, LAST_YEAR, OBSERVATION_SCHEMA, PANEL_SCHEMA, PANEL_SERIES
+from wayfarer.operators.enrich import drop_unclassified, enrich_entities
+from wayfarer.operators.reshape import standardize_columns
 from wayfarer.operators.vintages import vintage_struct, with_year
 from wayfarer.plans.panel import panel_from_cells
 from wayfarer.streaming.state import VersionedTable
@@ -81,10 +83,9 @@ _CELL_KEYS = ["economy", "series", "year"]
 def read_log_stream(
     spark: SparkSession,
     path: str,
-    watermark: str = "7 days",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The observation log at ``path`` (a Parquet file or folder) as a deduplicated stream."""
+    """The observation log at ``path`` (a Parquet file or folder) as a stream, redeliveries included."""
     files = spark.read.schema(OBSERVATION_SCHEMA).parquet(path).inputFiles()
     single_file = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
     reader = spark.readStream.schema(OBSERVATION_SCHEMA)
@@ -92,10 +93,8 @@ def read_log_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if single_file:
         parent, name = path.rstrip("/").rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).parquet(parent)
-    else:
-        stream = reader.parquet(path)
-    return stream.withWatermark("landed_at", watermark).dropDuplicatesWithinWatermark(["msg_id"])
+        return reader.option("pathGlobFilter", name).parquet(parent)
+    return reader.parquet(path)
 
 
 def cell_updates(
@@ -287,7 +286,12 @@ class PanelChanges:
 
 
 class PanelStream(CellStream):
-    """foreachBatch handler keeping panel cells and the panel itself current."""
+    """foreachBatch handler keeping panel cells and the panel itself current.
+
+    Panel rows are stored for every economy; names and income classes are
+    attached when the panel is read. An economy that is renamed or loses its class
+    changes there at once, without new log rows.
+    """
 
     def __init__(
         self,
@@ -318,11 +322,17 @@ class PanelStream(CellStream):
         self.changes.write(updates, batch_id)
         touched = self.changes.batch(batch_id).select("economy").distinct()
         cells = cells_view(self.changes.read(batch_id).join(touched, "economy", "left_semi"))
-        rebuilt = panel_from_cells(self._wide(cells).repartition("economy"), self.economies)
+        unnamed = touched.select(
+            F.col("economy").alias("id"), F.lit("").alias("name"), F.lit("any").alias("incomeLevel")
+        )
+        rebuilt = panel_from_cells(self._wide(cells).repartition("economy"), unnamed)
         self.panel.write(rebuilt, touched.withColumnRenamed("economy", "country_code"), batch_id)
 
     def current(self) -> DataFrame:
-        return self.panel.read()
+        rows = self.panel.read().drop("country_name", "income_level")
+        named = enrich_entities(rows.withColumnRenamed("country_code", "economy"), self.economies, "economy")
+        panel = drop_unclassified(standardize_columns(named, drop=[]), "income_level")
+        return panel.select(*PANEL_SCHEMA.fieldNames())
 
 
 def run_stream(
@@ -344,13 +354,14 @@ def run_stream(
         return writer.trigger(processingTime=processing_time) if processing_time else writer
 
     cells = trigger(
-        handler.updates(log_stream)
+        handler.updates(log_stream.dropDuplicates(["msg_id"]))
         .writeStream.outputMode("update")
         .foreachBatch(handler)
         .option("checkpointLocation", f"{checkpoint}/cells")
     ).start()
     bad = trigger(
         quarantine_rows(log_stream, handler.first_year, handler.last_year)
+        .dropDuplicates(["msg_id"])
         .writeStream.format("parquet")
         .option("path", handler.quarantine_root)
         .option("checkpointLocation", f"{checkpoint}/quarantine")
