@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from wayfarer.config import PANEL_COLUMNS, PANEL_SCHEMA
 from wayfarer.sources.csv import read_panel_csv, write_panel_csv
 from wayfarer.sources.sql import read_panel_table, write_panel_table
@@ -71,8 +74,6 @@ def test_merge_into_table_touches_only_source_years(spark, scratch):
 
 
 def test_csv_read_fails_on_a_malformed_record(spark, scratch):
-    import pytest
-
     # Made-up CSV with a number field that does not read.
     path = os.path.join(scratch, "bad.csv")
     header = ",".join(PANEL_COLUMNS)
@@ -95,11 +96,33 @@ def test_catalog_table_schema_is_replaced(spark, scratch):
 def test_exports_have_no_row_number_column(spark):
     from conftest import data_dir
     from wayfarer.plans.jobs import export_extracts
-    from wayfarer.session import output_path
+    from wayfarer.session import source_output_path
 
-    extract = export_extracts(spark, data_dir("sf0.001"))
+    folder = data_dir("sf0.001")
+    extract = export_extracts(spark, folder)
     assert extract.columns == ["country_code", "country_name", "year", "gdp", "rcpt_per_gdp", "arrivals", "receipt", "rcpt_per_arvl"]
-    whole = spark.read.option("header", "true").csv(output_path(spark, "exports", "panel"))
+    whole = spark.read.option("header", "true").csv(source_output_path(spark, folder, "exports", "panel"))
     assert whole.columns == PANEL_COLUMNS
-    raw = spark.read.option("header", "true").csv(output_path(spark, "exports", "extract"))
+    raw = spark.read.option("header", "true").csv(source_output_path(spark, folder, "exports", "extract"))
     assert raw.columns == extract.columns
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_replacing_a_table_leaves_no_old_year(spark, scratch, mode):
+    from wayfarer.plans.jobs import merge_into_table
+
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        rows = lambda *years: _panel(spark).limit(1).crossJoin(
+            spark.createDataFrame([(y,) for y in years], "new_year int")
+        ).withColumn("year", F.col("new_year")).drop("new_year")
+        name = f"test_replace_{mode}"
+        write_panel_table(rows(2000, 2020), name, scratch)
+        stored = write_panel_table(rows(2001, 2002), name, scratch)
+        assert sorted(r.year for r in stored.collect()) == [2001, 2002]
+        merged = merge_into_table(spark, name, rows(2002, 2003))
+        assert sorted(r.year for r in merged.collect()) == [2001, 2002, 2003]
+        assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == mode
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)

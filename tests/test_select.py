@@ -26,3 +26,15 @@ def test_report_extract_holds_values(spark):
     got = report_extract(spark.createDataFrame(ROWS[:1], PANEL_SCHEMA)).first()
     assert tuple(got) == ("AAA", "Aland", 2000, 1.0, 7.0, 4.0, 5.0, 6.0)
     assert got.asDict()["receipt"] == 5.0
+
+
+def test_a_missing_name_or_year_selects_nothing(spark):
+    from conftest import data_dir
+    from wayfarer.plans import jobs
+
+    folder = data_dir("sf0.001")
+    assert jobs.filter_entity(spark, folder, None).count() == 0
+    assert jobs.filter_period(spark, folder, None).count() == 0
+    assert jobs.filter_entity_period(spark, folder, None, 2010).count() == 0
+    name = jobs.filter_entity(spark, folder).first().country_name
+    assert jobs.filter_entity_period(spark, folder, name).count() >= 1

@@ -37,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet datasets")
     parser.add_argument("output", nargs="?", help="where to write the result as Parquet")
+    parser.add_argument("--name", help="country name, for jobs that select one")
+    parser.add_argument("--year", type=int, help="year, for jobs that select one")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--explain", action="store_true", help="print the result's physical plan")
     args = parser.parse_args(argv)
@@ -46,12 +48,16 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.folder:
         parser.error(f"unknown job or missing folder: {args.job}")
+    chosen = {k: v for k, v in (("name", args.name), ("year", args.year)) if v is not None}
+    unused = set(chosen) - set(inspect.signature(registry[args.job]).parameters)
+    if unused:
+        parser.error(f"{args.job} takes no {' or '.join(sorted(unused))}")
     spark = (
         SparkSession.builder.appName(f"wayfarer-{args.job}")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-    result = registry[args.job](spark, args.folder)
+    result = registry[args.job](spark, args.folder, **chosen)
     if args.explain:
         result.explain("formatted")
     elif args.output:

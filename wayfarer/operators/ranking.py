@@ -87,7 +87,7 @@ def global_positions(
     before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
     joined = sorted_df.withColumn("__part", part).join(
-        F.broadcast(offsets.select("__part", *group, "__first_id", "__offset")),
+        offsets.select("__part", *group, "__first_id", "__offset"),
         ["__part", *group],
     )
     return joined.withColumn(

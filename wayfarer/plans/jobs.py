@@ -40,7 +40,7 @@ from wayfarer.operators.reshape import standardize_columns as rename_panel_colum
 from wayfarer.operators.reshape import unpivot_periods as unpivot_wide
 from wayfarer.plans import panel as panels
 from wayfarer.plans import quality, reports
-from wayfarer.session import ensure_checkpoint_dir, output_path
+from wayfarer.session import ensure_checkpoint_dir, source_output_path
 from wayfarer.sources import csv as csv_io
 from wayfarer.sources import sql as sql_io
 from wayfarer.sources.tables import (
@@ -136,31 +136,35 @@ def report_extract(spark: SparkSession, folder: str) -> DataFrame:
     return select.report_extract(read_published_panel(spark, folder))
 
 
+#: Stands for "pick it from the data"; ``None`` is a missing name or year and matches nothing.
+FROM_DATA = "<from data>"
+
+
 def filter_entity_period(
-    spark: SparkSession, folder: str, name: str | None = None, year: int | None = None
+    spark: SparkSession, folder: str, name: str | None = FROM_DATA, year: int | str | None = FROM_DATA
 ) -> DataFrame:
     """Reporting rows of one name in one year (default: first name, its latest year)."""
     rep = _reporting(spark, folder)
-    if name is None:
+    if name == FROM_DATA:
         # One pass finds the first name and, ordered after it, that name's latest year.
         first = rep.agg(F.min(F.struct("country_name", (-F.col("year")).alias("neg_year")))).first()[0]
         name, latest = (first["country_name"], -first["neg_year"]) if first else (None, None)
-        year = latest if year is None else year
+        year = latest if year == FROM_DATA else year
+    elif year == FROM_DATA:
+        year = _latest_year(rep, name)
     return select.filter_entity_period(rep, name, year)
 
 
-def filter_entity(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+def filter_entity(spark: SparkSession, folder: str, name: str | None = FROM_DATA) -> DataFrame:
     """One name's whole reporting history (default: the first name)."""
     rep = _reporting(spark, folder)
-    name = _first_name(rep) if name is None else name
-    return select.filter_entity(rep, name)
+    return select.filter_entity(rep, _first_name(rep) if name == FROM_DATA else name)
 
 
-def filter_period(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+def filter_period(spark: SparkSession, folder: str, year: int | str | None = FROM_DATA) -> DataFrame:
     """One year's cross-section of reporting rows (default: the latest year)."""
     rep = _reporting(spark, folder)
-    year = _latest_year(rep) if year is None else year
-    return select.filter_period(rep, year)
+    return select.filter_period(rep, _latest_year(rep) if year == FROM_DATA else year)
 
 
 # ---------------------------------------------------------------- scalar functions
@@ -278,7 +282,7 @@ def extract_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def build_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the panel from the extract and the dimension; write it and read it back."""
     built = panels.build_panel(read_table(spark, folder, "indicator_extract"), load_economies(spark, folder))
-    path = output_path(spark, "panel")
+    path = source_output_path(spark, folder, "panel")
     built.write.mode("overwrite").parquet(path)
     return spark.read.schema(PANEL_SCHEMA).parquet(path)
 
@@ -309,9 +313,9 @@ def build_panel_from_log(spark: SparkSession, folder: str) -> DataFrame:
     log = read_observations(spark, folder)
     built = panels.build_panel_from_log(log, load_economies(spark, folder))
     quarantine = vintages.quarantine_observations(log)
-    path = output_path(spark, "panel_from_log", "panel")
+    path = source_output_path(spark, folder, "panel_from_log", "panel")
     _together(
-        lambda: quarantine.write.mode("overwrite").parquet(output_path(spark, "panel_from_log", "quarantine")),
+        lambda: quarantine.write.mode("overwrite").parquet(source_output_path(spark, folder, "panel_from_log", "quarantine")),
         lambda: built.write.mode("overwrite").parquet(path),
     )
     return spark.read.schema(PANEL_SCHEMA).parquet(path)
@@ -323,23 +327,29 @@ def latest_vintages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Log messages without a usable year; written next to the clean cells."""
+    """Log messages without a usable year; written next to the clean cells, which have none of them."""
     log = read_observations(spark, folder)
-    clean_path = output_path(spark, "cells", "clean")
-    bad_path = output_path(spark, "cells", "quarantine")
+    clean_path = source_output_path(spark, folder, "cells", "clean")
+    bad_path = source_output_path(spark, folder, "cells", "quarantine")
     _together(
-        lambda: vintages.latest_vintages(log).write.mode("overwrite").parquet(clean_path),
+        lambda: vintages.latest_vintages(log)
+        .where(F.col("year").between(FIRST_YEAR, LAST_YEAR))
+        .write.mode("overwrite")
+        .parquet(clean_path),
         lambda: vintages.quarantine_observations(log).write.mode("overwrite").parquet(bad_path),
     )
     return spark.read.parquet(bad_path)
 
 
 def upsert_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge a freshly built panel into the published panel table by code and year."""
-    table = "wayfarer_published_panel"
-    sql_io.write_panel_table(
-        read_published_panel(spark, folder), table, output_path(spark, "tables", table)
-    )
+    """Merge a freshly built panel into the panel table by code and year.
+
+    The table starts as the published panel; later runs merge into what is stored.
+    """
+    path = source_output_path(spark, folder, "tables", "merged_panel")
+    table = f"wayfarer_merged_panel_{path.rsplit('/', 1)[-1]}"
+    if not spark.catalog.tableExists(table):
+        sql_io.write_panel_table(read_published_panel(spark, folder), table, path)
     fresh = panels.build_panel(read_table(spark, folder, "indicator_extract"), load_economies(spark, folder))
     return merge_into_table(spark, table, fresh)
 
@@ -348,23 +358,17 @@ def merge_into_table(spark: SparkSession, table: str, source: DataFrame) -> Data
     """Upsert ``source`` into the catalog table ``table`` by (country_code, year), in place.
 
     The table is partitioned by year, and only the year partitions the source
-    touches are rewritten (dynamic partition overwrite); other years are not
-    read or written. The merged rows of those years are checkpointed to the
-    shared folder first, so the overwrite never reads the files it replaces.
-    Merging the same source again leaves the table unchanged.
+    touches are rewritten; other years are not read or written. The source is
+    computed once. The merged rows are checkpointed to the shared folder
+    first, so the overwrite never reads the files it replaces. Merging the same
+    source again leaves the table unchanged.
     """
     ensure_checkpoint_dir(spark)
+    source = source.checkpoint()
     years = source.select("year").distinct()
     target = spark.table(table).join(years, "year", "left_semi")
-    merged = panels.merge_panels(target, source).checkpoint(eager=True)
-    stored_order = spark.table(table).columns
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        merged.select(*stored_order).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+    merged = panels.merge_panels(target, source).checkpoint()
+    sql_io.replace_partitions(merged.select(*spark.table(table).columns), table)
     return sql_io.read_panel_table(spark, table)
 
 
@@ -541,20 +545,20 @@ def narrate(spark: SparkSession, folder: str) -> DataFrame:
     return narrative.narrate(ranking_prompts(spark, folder))
 
 
-def _store(spark: SparkSession, df: DataFrame, *parts: str) -> DataFrame:
-    path = output_path(spark, *parts)
+def _store(spark: SparkSession, folder: str, df: DataFrame, *parts: str) -> DataFrame:
+    path = source_output_path(spark, folder, *parts)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def trend_narratives(spark: SparkSession, folder: str) -> DataFrame:
     """The receipts narrative of every name, generated once and stored."""
-    return _store(spark, narrative.narrate(trend_prompts(spark, folder)), "narratives", "trend")
+    return _store(spark, folder, narrative.narrate(trend_prompts(spark, folder)), "narratives", "trend")
 
 
 def ranking_narratives(spark: SparkSession, folder: str) -> DataFrame:
     """The top-five comparison narrative of every year, generated once and stored."""
-    return _store(spark, narrative.narrate(ranking_prompts(spark, folder)), "narratives", "ranking")
+    return _store(spark, folder, narrative.narrate(ranking_prompts(spark, folder)), "narratives", "ranking")
 
 
 # ---------------------------------------------------------------- interchange
@@ -562,7 +566,7 @@ def ranking_narratives(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_panel_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the panel as headed CSV and return what reads back."""
-    path = output_path(spark, "csv", "panel")
+    path = source_output_path(spark, folder, "csv", "panel")
     csv_io.write_panel_csv(read_published_panel(spark, folder), path)
     return csv_io.read_panel_csv(spark, path)
 
@@ -571,7 +575,7 @@ def write_panel_table(spark: SparkSession, folder: str) -> DataFrame:
     """Save the panel as a catalog table, replacing any table of that name."""
     table = "wayfarer_panel"
     return sql_io.write_panel_table(
-        read_published_panel(spark, folder), table, output_path(spark, "tables", table)
+        read_published_panel(spark, folder), table, source_output_path(spark, folder, "tables", table)
     )
 
 
@@ -579,10 +583,10 @@ def export_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Load the panel into a table, export it and its report extract as headed CSV."""
     table = "wayfarer_export_panel"
     sql_io.write_panel_table(
-        read_published_panel(spark, folder), table, output_path(spark, "tables", table)
+        read_published_panel(spark, folder), table, source_output_path(spark, folder, "tables", table)
     )
-    whole_path = output_path(spark, "exports", "panel")
-    extract_path = output_path(spark, "exports", "extract")
+    whole_path = source_output_path(spark, folder, "exports", "panel")
+    extract_path = source_output_path(spark, folder, "exports", "extract")
     extract_query = (
         "SELECT country_code, country_name, year, gdp, rcpt_per_gdp, arrivals, "
         f"receipts AS receipt, rcpt_per_arvl FROM {table}"
@@ -605,12 +609,12 @@ def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
     Returns the KPI table.
     """
     panel = build_panel(spark, folder)
-    paths = reports.build_report_tables(panel, output_path(spark, "refresh", "report"))
+    paths = reports.build_report_tables(panel, source_output_path(spark, folder, "refresh", "report"))
     return spark.read.parquet(paths["kpi"]).select(*reports.KPI_COLUMNS)
 
 
 
 def build_report_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write every dashboard table for all selections; return the KPI table."""
-    paths = reports.build_report_tables(read_published_panel(spark, folder), output_path(spark, "report"))
+    paths = reports.build_report_tables(read_published_panel(spark, folder), source_output_path(spark, folder, "report"))
     return spark.read.parquet(paths["kpi"]).select(*reports.KPI_COLUMNS)

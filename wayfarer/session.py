@@ -8,6 +8,7 @@ disk.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import tempfile
 
@@ -42,3 +43,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A stable output location under the shared root, e.g. ``<root>/wayfarer/panel``."""
     return posixpath.join(shared_root(spark), "wayfarer", *parts)
+
+
+def source_output_path(spark: SparkSession, folder: str, *parts: str) -> str:
+    """An output location of its own for each folder of source tables."""
+    tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return output_path(spark, *parts, tag)

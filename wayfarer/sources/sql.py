@@ -22,16 +22,40 @@ def write_panel_table(
     """Replace the catalog table ``table`` with ``df``, schema and content.
 
     ``path`` places the table's files (for example in a shared warehouse
-    folder); ``partition_by`` partitions them. No row-number column is added.
-    Returns the table as now stored, in ``df``'s column order.
+    folder, where they lie by default); ``partition_by`` partitions them. The
+    replacement is whole whatever the session's partition overwrite mode. Rows
+    of one partition are written together and only large partitions are split.
+    No row-number column is added. Returns the table as now stored, in
+    ``df``'s column order.
     """
-    writer = df.write.mode("overwrite").format("parquet")
+    spark = df.sparkSession
+    path = path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{table}"
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        spark.sql(f"DROP TABLE {table}")
+    _write_files(df, path, "static", partition_by)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    partitions = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitions} LOCATION '{path}'")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(table)
-    return df.sparkSession.table(table).select(*df.columns)
+        spark.sql(f"MSCK REPAIR TABLE {table}")
+    return spark.table(table).select(*df.columns)
+
+
+def replace_partitions(df: DataFrame, table: str, partition_by: str = "year") -> None:
+    """Overwrite only the partitions of a stored table that ``df`` has rows for."""
+    spark = df.sparkSession
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    _write_files(df, details.first().data_type, "dynamic", partition_by)
+    spark.sql(f"MSCK REPAIR TABLE {table}")
+    spark.catalog.refreshTable(table)
+
+
+def _write_files(df: DataFrame, path: str, mode: str, partition_by: str | None) -> None:
+    """The mode is an option of this write alone: stored with a table or session it would reach others."""
+    rows = df.hint("rebalance", partition_by) if partition_by else df
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
 
 
 def read_panel_table(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
