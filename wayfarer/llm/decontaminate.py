@@ -104,7 +104,7 @@ class ItemIndex:
 
         The texts lie one after the other in ``words``; windows across their borders don't count.
         """
-        found: dict[tuple[int, int], tuple[float, int]] = {}
+        found: dict[tuple[int, int], tuple[float, int, int]] = {}
         running, grams = _running_bits(words), shingles(words, self.size)
         for width, (members, prints, tables) in self.classes.items():
             if width > len(words):
@@ -120,16 +120,17 @@ class ItemIndex:
             inside = at * step + width <= offsets[text + 1]
             at, text = at[inside], text[inside]
             for part in range(0, len(at), 4096):
-                close = np.bitwise_count(windows[at[part : part + 4096]][:, None] ^ prints) <= RADIUS
-                for place, member in zip(*divmod(np.flatnonzero(close), len(prints))):
+                distance = np.bitwise_count(windows[at[part : part + 4096]][:, None] ^ prints)
+                for place, member in zip(*divmod(np.flatnonzero(distance <= RADIUS), len(prints))):
                     item, shift = members[member].tolist()
                     row = int(text[part + place])
                     start = int(at[part + place]) * step - shift - int(offsets[row])
                     first, last = offsets[row], offsets[row + 1]
                     share = self._share(words[first:last], grams[first : max(first, last + 1 - self.size)], start, item)
-                    if share >= self.similarity and share > found.get((row, item), (0.0, 0))[0]:
-                        found[row, item] = share, max(0, start)
-        return found
+                    match = share, -int(distance[place, member]), max(0, start)
+                    if share >= self.similarity and match > found.get((row, item), (0.0, 0, 0)):
+                        found[row, item] = match
+        return {pair: (share, start) for pair, (share, _, start) in found.items()}
 
     def _share(self, text: np.ndarray, grams: np.ndarray, start: int, item: int) -> float:
         """Weight of the item's shingles that the window from ``start`` on holds, as a share."""

@@ -102,9 +102,11 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
     events = _events(page or "")
     best, best_span, total, start = 0.0, (0, 0), 0.0, 0
     for k, (tag, text, skipped) in enumerate(events):
+        if skipped:
+            continue
         if tag:
             total -= LEAST_COST if tag.lstrip("/") in ARTICLE else costs.get(tag.lstrip("/"), UNKNOWN_TAG)
-        elif not skipped:
+        else:
             total += len(text.split())
         if total <= 0:
             total, start = 0.0, k + 1
