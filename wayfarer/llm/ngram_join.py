@@ -164,7 +164,7 @@ def _candidate_links(profiles: DataFrame, similarity: Fraction) -> DataFrame:
     postings = nodes.select("node", "n", F.explode("rare").alias("gram"))
     shared = postings.groupBy("gram").count().where("count > 1").select("gram")
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(1 / float(similarity)))).cast("int")
-    lists = postings.join(shared, "gram").withColumn("band", F.explode(F.array(band, band + 1)))
+    lists = postings.join(shared, "gram").checkpoint().withColumn("band", F.explode(F.array(band, band + 1)))
     lists = _block_pairs(lists, ["gram", "band"], F.lit(1), LIST_BLOCK)
     lists = lists.join(nodes.select("node", "sketch"), "node")
 
