@@ -92,7 +92,7 @@ class ItemIndex:
         """The length class: the largest that fits the item from each of its first words; at most 2**14 words."""
         width, longer = 1, 2
         while longer + _step(longer) - 1 <= length and longer < 1 << 14:
-            width, longer = longer, longer * 5 // 4 + 1
+            width, longer = longer, longer * 4 // 3 + 1
         return width
 
     @staticmethod
