@@ -1,9 +1,11 @@
 """Narrative tables, requests and generation, checked against the totals they render."""
 
+import uuid
+
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from wayfarer.operators.narrative import TableNarrator, narrate, ranking_prompts, rows_to_text
+from wayfarer.operators.narrative import narrate, ranking_prompts, rows_to_text
 from wayfarer.plans import jobs
 
 
@@ -49,26 +51,21 @@ def test_ranking_prompt_lists_lowest_first(spark):
 
 def test_narrate_runs_writer_per_partition(spark):
     reqs = spark.createDataFrame([(i, f"request {i}") for i in range(20)], "id int, prompt string").repartition(4)
-
-    class Echo:
-        def __call__(self, prompts):
-            return [p.upper() for p in prompts]
-
-    out = {r.id: r.narrative for r in narrate(reqs, Echo).collect()}
-    assert out == {i: f"REQUEST {i}" for i in range(20)}
+    out = narrate(reqs, lambda most, temperature: lambda prompts: [p.upper() for p in prompts])
+    assert {r.id: r.narrative for r in out.collect()} == {i: f"REQUEST {i}" for i in range(20)}
 
 
-def test_default_writer_caps_tokens():
-    text = TableNarrator(max_tokens=5).write_one("year|value|previous_value|ratio\n2000|1.00||\n2001|2.00|1.00|2.0000")
-    assert len(text.split()) <= 5
+def test_stored_narratives_are_generated_once_with_the_settings(spark):
+    src = data_dir("sf0.001")
 
+    def writer(max_tokens, temperature):
+        """Writes its settings and a text that no second call would repeat."""
+        return lambda prompts: [f"{max_tokens} {temperature} {uuid.uuid4()}" for _ in prompts]
 
-def test_stored_narratives_cover_every_request(spark):
-    src = data_dir("sf0.001")
-    trend = jobs.trend_narratives(spark, src).collect()
-    names = {r.country_name for r in jobs.trend_prompts(spark, src).collect()}
-    assert {r.country_name for r in trend} == names and len(trend) == len(names)
-    assert all(r.narrative and len(r.narrative.split()) <= 400 for r in trend)
-    ranking = jobs.ranking_narratives(spark, src).collect()
+    trend = jobs.trend_narratives(spark, src, writer, concurrency=2)
+    first = {r.country_name: r.narrative for r in trend.collect()}
+    assert first == {r.country_name: r.narrative for r in trend.collect()}
+    assert set(first) == {r.country_name for r in jobs.trend_prompts(spark, src).collect()}
+    assert all(text.startswith("400 0.7 ") for text in first.values())
+    ranking = jobs.ranking_narratives(spark, src, writer).collect()
     assert sorted(r.year for r in ranking) == sorted(r.year for r in jobs.ranking_prompts(spark, src).collect())
-    assert all(r.leader in r.narrative for r in ranking)

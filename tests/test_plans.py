@@ -52,6 +52,6 @@ def test_reporting_scan_reads_only_needed_columns(spark):
 
 def test_only_narratives_run_python(spark):
     src = data_dir("sf0.001")
-    assert PYTHON_NODES.search(_plan(jobs.narrate(spark, src)))
+    assert PYTHON_NODES.search(_plan(jobs.narrate(spark, src, lambda most, temperature: list)))
     for job in (jobs.trend_table, jobs.growth_summary, jobs.kpi_labels, jobs.latest_vintages, jobs.trend_prompts):
         assert not PYTHON_NODES.search(_plan(job(spark, src))), job.__name__

@@ -165,3 +165,16 @@ def test_a_log_file_replaced_at_its_path_is_read_again(spark, scratch):
         _land(_log(spark, [("X", "S", "YR2001", value, 1, 1, 1)] * (1 + (value > 2))), staging, staging, "log")
         os.replace(os.path.join(staging, "log.parquet"), path)
         assert [r.value for r in stream_latest_vintages(spark, scratch).collect()] == [value]
+
+
+def test_reads_after_a_snapshot_leave_older_batches_alone(spark, scratch):
+    # Made-up log rows, one batch each; every second batch ends in a snapshot.
+    handler = PanelStream(spark, scratch, spark.createDataFrame([("AAA", "Aland", "HIC")], "id string, name string, incomeLevel string"), compact_every=2)
+    for batch in range(5):
+        rows = [("AAA", "ST.INT.RCPT.CD", f"YR200{batch}", float(batch), 1, 1, batch)]
+        handler(handler.updates(_log(spark, rows)), batch)
+        if batch == 3:
+            handler(handler.updates(_log(spark, rows)), batch)  # replayed after its snapshot was taken
+    files = handler.changes.read().inputFiles() + handler.panel.read().inputFiles()
+    assert files and not [f for f in files if any(f"batch={old}/" in f for old in range(4))]
+    assert [r.receipts for r in handler.current().orderBy("year").collect()] == [0.0, 1.0, 2.0, 3.0, 4.0]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import pkgutil
 import sys
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="where to write the result as Parquet")
     parser.add_argument("--name", help="country name, for jobs that select one")
     parser.add_argument("--year", type=int, help="year, for jobs that select one")
+    parser.add_argument("--first-year", type=int, help="first year of a panel build")
+    parser.add_argument("--last-year", type=int, help="last year of a panel build")
+    parser.add_argument("--writer", help="module:function that makes the writer of narratives")
+    parser.add_argument("--concurrency", type=int, help="how many writers of narratives run at a time")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--explain", action="store_true", help="print the result's physical plan")
     args = parser.parse_args(argv)
@@ -48,10 +53,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.folder:
         parser.error(f"unknown job or missing folder: {args.job}")
-    chosen = {k: v for k, v in (("name", args.name), ("year", args.year)) if v is not None}
-    unused = set(chosen) - set(inspect.signature(registry[args.job]).parameters)
+    options = {k: getattr(args, k) for k in ("name", "year", "first_year", "last_year", "concurrency")}
+    options["writer_factory"] = args.writer and pkgutil.resolve_name(args.writer)
+    chosen = {k: v for k, v in options.items() if v is not None}
+    taken = inspect.signature(registry[args.job]).parameters
+    unused = set(chosen) - set(taken)
     if unused:
         parser.error(f"{args.job} takes no {' or '.join(sorted(unused))}")
+    if "writer_factory" in taken and not args.writer:
+        parser.error(f"{args.job} needs a --writer")
     spark = (
         SparkSession.builder.appName(f"wayfarer-{args.job}")
         .config("spark.ui.enabled", "false")

@@ -97,10 +97,14 @@ ECONOMIES_SCHEMA = _fields(
     ]
 )
 
-EXTRACT_SCHEMA = _fields(
-    [("economy", StringType()), ("series", StringType())]
-    + [(c, DoubleType()) for c in year_columns()]
-)
+
+def extract_schema(first: int = FIRST_YEAR, last: int = LAST_YEAR) -> StructType:
+    """The wide extract with the columns of an inclusive year range."""
+    keys = [("economy", StringType()), ("series", StringType())]
+    return _fields(keys + [(c, DoubleType()) for c in year_columns(first, last)])
+
+
+EXTRACT_SCHEMA = extract_schema()
 
 OBSERVATION_SCHEMA = _fields(
     [

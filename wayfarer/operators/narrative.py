@@ -9,11 +9,9 @@ requests through a writer created once per partition, in Arrow batches.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -130,89 +128,32 @@ def ranking_prompts(
 
 
 Writer = Callable[[list[str]], list[str]]
-
-
-class TableNarrator:
-    """A deterministic writer that summarises the data table inside a request.
-
-    It stands in for a hosted language model when none is configured: it
-    reads the delimited lines of the request and states the first and last
-    values, the peak and the leader. Output is capped at ``max_tokens``
-    whitespace-separated tokens.
-    """
-
-    def __init__(self, max_tokens: int = 400, temperature: float = 0.7):
-        self.max_tokens = max_tokens
-        self.temperature = temperature
-
-    @staticmethod
-    def _table(prompt: str) -> list[list[str]]:
-        rows = [ln.split(FIELD_DELIMITER) for ln in prompt.splitlines() if FIELD_DELIMITER in ln]
-        return [r for r in rows if r[0].strip().lstrip("-").isdigit()]
-
-    @staticmethod
-    def _num(s: str) -> float | None:
-        try:
-            return float(s)
-        except ValueError:
-            return None
-
-    def write_one(self, prompt: str) -> str:
-        rows = self._table(prompt)
-        if not rows:
-            text = "No data was supplied, so no narrative can be written."
-        elif len(rows[0]) == 3:
-            ordered = sorted(rows, key=lambda r: int(r[0]))
-            leader, rest = ordered[0], ordered[1:]
-            others = ", ".join(f"{r[1]} ({r[2]})" for r in rest) or "no other economy"
-            text = (
-                f"{leader[1]} led the ranking with {leader[2]} in receipts, ahead of {others}. "
-                "Its lead reflects a larger inbound market and higher spending per visitor."
-            )
-        else:
-            points = [(r[0], self._num(r[1])) for r in rows if len(r) > 1]
-            known = [(y, v) for y, v in points if v is not None]
-            if not known:
-                text = "The series holds no values."
-            else:
-                (y0, v0), (y1, v1) = known[0], known[-1]
-                peak = max(known, key=lambda p: p[1])
-                direction = "rose" if v1 > v0 else "fell" if v1 < v0 else "held steady"
-                text = (
-                    f"Receipts {direction} from {v0:,.2f} in {y0} to {v1:,.2f} in {y1}, "
-                    f"peaking at {peak[1]:,.2f} in {peak[0]}."
-                )
-        return " ".join(text.split()[: self.max_tokens])
-
-    def __call__(self, prompts: list[str]) -> list[str]:
-        return [self.write_one(p) for p in prompts]
+#: Takes the most tokens of a text and the sampling temperature, and returns a writer with these settings.
+WriterFactory = Callable[[int, float], Writer]
 
 
 def narrate(
     requests: DataFrame,
-    writer_factory: Callable[[], Writer] | None = None,
+    writer_factory: WriterFactory,
     prompt: str = "prompt",
     output: str = "narrative",
+    max_tokens: int = 400,
+    temperature: float = 0.7,
     concurrency: int | None = None,
 ) -> DataFrame:
     """Add a generated text column to every request row.
 
-    ``writer_factory`` is called once per partition on the executors and
-    returns a function from a list of prompts to a list of texts (for example
-    a client of a hosted model with 400 tokens, temperature 0.7, first
-    choice). Results are not deterministic with a real model and task retries
+    ``writer_factory`` is called once per partition on the executors with ``max_tokens`` and
+    ``temperature``, and returns a function from a list of prompts to a list of texts, such as
+    a client of a hosted model. Results are not deterministic with a real model and task retries
     repeat calls, so callers should write the result once and read it back.
     ``concurrency`` bounds the number of partitions, and so the number of
     writers calling a model host at the same time.
     """
-    factory = writer_factory or TableNarrator
-    # Ship this module's code with the task, so executors need not have the
-    # package installed to run the default writer.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     schema = StructType(list(requests.schema.fields) + [StructField(output, StringType(), True)])
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        writer = factory()
+        writer = writer_factory(max_tokens, temperature)
         for pdf in batches:
             texts = writer([p if isinstance(p, str) else "" for p in pdf[prompt].tolist()])
             yield pdf.assign(**{output: texts})

@@ -44,6 +44,7 @@ from wayfarer.session import ensure_checkpoint_dir, source_output_path
 from wayfarer.sources import csv as csv_io
 from wayfarer.sources import sql as sql_io
 from wayfarer.sources.tables import (
+    read_extract,
     read_observations,
     read_published_panel,
     read_table,
@@ -279,9 +280,12 @@ def extract_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- panel builds
 
 
-def build_panel(spark: SparkSession, folder: str) -> DataFrame:
+def build_panel(
+    spark: SparkSession, folder: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Rebuild the panel from the extract and the dimension; write it and read it back."""
-    built = panels.build_panel(read_table(spark, folder, "indicator_extract"), load_economies(spark, folder))
+    extract = read_extract(spark, folder, first_year, last_year)
+    built = panels.build_panel(extract, load_economies(spark, folder), first_year, last_year)
     path = source_output_path(spark, folder, "panel")
     built.write.mode("overwrite").parquet(path)
     return spark.read.schema(PANEL_SCHEMA).parquet(path)
@@ -540,9 +544,11 @@ def ranking_prompts(spark: SparkSession, folder: str) -> DataFrame:
     return narrative.ranking_prompts(board)
 
 
-def narrate(spark: SparkSession, folder: str) -> DataFrame:
-    """Text for every ranking request, by the writer configured for the session."""
-    return narrative.narrate(ranking_prompts(spark, folder))
+def narrate(
+    spark: SparkSession, folder: str, writer_factory: narrative.WriterFactory, concurrency: int | None = None
+) -> DataFrame:
+    """Text for every ranking request, by the given writer; every read of the result asks it again."""
+    return narrative.narrate(ranking_prompts(spark, folder), writer_factory, concurrency=concurrency)
 
 
 def _store(spark: SparkSession, folder: str, df: DataFrame, *parts: str) -> DataFrame:
@@ -551,14 +557,20 @@ def _store(spark: SparkSession, folder: str, df: DataFrame, *parts: str) -> Data
     return spark.read.parquet(path)
 
 
-def trend_narratives(spark: SparkSession, folder: str) -> DataFrame:
+def trend_narratives(
+    spark: SparkSession, folder: str, writer_factory: narrative.WriterFactory, concurrency: int | None = None
+) -> DataFrame:
     """The receipts narrative of every name, generated once and stored."""
-    return _store(spark, folder, narrative.narrate(trend_prompts(spark, folder)), "narratives", "trend")
+    written = narrative.narrate(trend_prompts(spark, folder), writer_factory, concurrency=concurrency)
+    return _store(spark, folder, written, "narratives", "trend")
 
 
-def ranking_narratives(spark: SparkSession, folder: str) -> DataFrame:
+def ranking_narratives(
+    spark: SparkSession, folder: str, writer_factory: narrative.WriterFactory, concurrency: int | None = None
+) -> DataFrame:
     """The top-five comparison narrative of every year, generated once and stored."""
-    return _store(spark, folder, narrative.narrate(ranking_prompts(spark, folder)), "narratives", "ranking")
+    written = narrate(spark, folder, writer_factory, concurrency)
+    return _store(spark, folder, written, "narratives", "ranking")
 
 
 # ---------------------------------------------------------------- interchange
@@ -601,14 +613,16 @@ def export_extracts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- report build
 
 
-def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_reports(
+    spark: SparkSession, folder: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The scheduled refresh end to end: rebuild the panel, then every dashboard table from it.
 
     The panel is written first and the report tables are computed from what
     was written, so the dashboard never reads a panel that was not published.
     Returns the KPI table.
     """
-    panel = build_panel(spark, folder)
+    panel = build_panel(spark, folder, first_year, last_year)
     paths = reports.build_report_tables(panel, source_output_path(spark, folder, "refresh", "report"))
     return spark.read.parquet(paths["kpi"]).select(*reports.KPI_COLUMNS)
 

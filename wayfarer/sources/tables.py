@@ -16,6 +16,7 @@ from wayfarer.config import (
     LAST_YEAR,
     PANEL_SERIES,
     TABLE_SCHEMAS,
+    extract_schema,
     year_columns,
 )
 from wayfarer.functions.arithmetic import normalize_missing
@@ -30,6 +31,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_extract(
+    spark: SparkSession, folder: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
+    """The wide extract with an inclusive range of years; a year it does not hold is an error."""
+    path = table_path(folder, "indicator_extract")
+    held = set(spark.read.parquet(path).columns)
+    absent = [c for c in year_columns(first_year, last_year) if c not in held]
+    if absent:
+        raise ValueError(f"{path} holds no {', '.join(absent)}")
+    return spark.read.schema(extract_schema(first_year, last_year)).parquet(path)
+
+
 def scan_indicators(
     spark: SparkSession,
     folder: str,
@@ -40,17 +53,13 @@ def scan_indicators(
     """The wide extract restricted to chosen series and an inclusive year range.
 
     Rows whose series equals one of the codes exactly are kept, repeats
-    included; each kept year column holds the stored value with NaN as NULL.
+    included; each kept year column holds the stored value with NaN as NULL. A year
+    that the extract does not hold is an error.
     """
     codes = list(series or PANEL_SERIES)
-    wanted = year_columns(first_year, last_year)
-    available = set(TABLE_SCHEMAS["indicator_extract"].fieldNames())
-    cols = [
-        (normalize_missing(c) if c in available else F.lit(None).cast("double")).alias(c)
-        for c in wanted
-    ]
+    cols = [normalize_missing(c).alias(c) for c in year_columns(first_year, last_year)]
     return (
-        read_table(spark, folder, "indicator_extract")
+        read_extract(spark, folder, first_year, last_year)
         .where(F.col("series").isin(codes))
         .select("economy", "series", *cols)
     )

@@ -18,6 +18,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 _COMMIT_SCHEMA = StructType([StructField("version", LongType(), False)])
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What was written to ``path`` so far: an empty table before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class VersionedTable:
     """A table kept as numbered Parquet versions under ``root``."""
 
@@ -35,14 +45,15 @@ class VersionedTable:
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The newest committed version, optionally strictly before ``before``."""
-        try:
-            commits = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits)
-        except AnalysisException:
-            return None
+        commits = read_written(self.spark, self._commits, _COMMIT_SCHEMA)
         if before is not None:
             commits = commits.where(F.col("version") < F.lit(before))
         return commits.agg(F.max("version")).first()[0]
 
+    def since(self, version: int | None) -> str:
+        """Name of the folder for batches after a version, so that reads never list older ones."""
+        return f"after={-1 if version is None else version}"
+
     def read(self, version: int | None) -> DataFrame:
         """A committed version, or an empty table when there is none."""
         if version is None:

@@ -13,7 +13,7 @@ with their new totals. Both totals only grow, so an older vintage arriving
 late never replaces a newer one, and the current table is the maximum over
 all changes written so far.
 
-Each micro-batch writes its changed cells to ``changes/batch=<id>``
+Each micro-batch writes its changed cells to a ``batch=<id>`` folder of its own
 (replacing a partial earlier attempt), so a replayed batch writes the same
 rows and restarts neither lose nor double count anything. The panel stream
 then rebuilds every economy the batch touched (a new vintage moves the
@@ -25,7 +25,6 @@ through a second query with Spark's exactly-once file sink.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -43,7 +42,7 @@ from wayfarer.operators.enrich import drop_unclassified, enrich_entities
 from wayfarer.operators.reshape import standardize_columns
 from wayfarer.operators.vintages import vintage_struct, with_year
 from wayfarer.plans.panel import panel_from_cells
-from wayfarer.streaming.state import VersionedTable
+from wayfarer.streaming.state import VersionedTable, read_written
 
 _WINNER = StructType(
     [
@@ -144,7 +143,7 @@ def cells_view(changes: DataFrame) -> DataFrame:
 
 
 class CellChanges:
-    """The changed cells of every micro-batch, one ``batch=<id>`` partition each.
+    """The changed cells of every micro-batch, in ``changes/after=<snapshot>/batch=<id>``.
 
     Every ``compact_every`` batches the cells so far are folded into a
     snapshot version, so reads scan the latest snapshot plus the changes
@@ -159,34 +158,29 @@ class CellChanges:
         self.compact_every = compact_every
         self.snapshots = VersionedTable(spark, f"{self.root}/_snapshots", CELL_CHANGE_SCHEMA)
 
-    @property
-    def _changes(self) -> str:
-        return f"{self.root}/changes"
+    def _changes(self, snapshot: int | None) -> str:
+        return f"{self.root}/changes/{self.snapshots.since(snapshot)}"
 
     def write(self, updates: DataFrame, batch_id: int) -> None:
         cols = [f.name for f in CELL_CHANGE_SCHEMA.fields if f.name != "batch"]
-        updates.select(*cols).write.mode("overwrite").parquet(f"{self._changes}/batch={batch_id}")
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+        folder = self._changes(self.snapshots.latest_version(before=batch_id))
+        updates.select(*cols).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        due = self.compact_every and (batch_id + 1) % self.compact_every == 0
+        if due and self.snapshots.latest_version() != batch_id:  # a replayed batch may have its snapshot
             self.compact(batch_id)
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """Snapshot and change rows covering batches up to ``up_to`` (all when None)."""
         snap = self.snapshots.latest_version(before=None if up_to is None else up_to + 1)
-        base = self.snapshots.read(snap)
-        try:
-            changes = self.spark.read.schema(CELL_CHANGE_SCHEMA).parquet(self._changes)
-        except AnalysisException:
-            return base
-        if snap is not None:
-            changes = changes.where(F.col("batch") > F.lit(snap))
+        changes = read_written(self.spark, self._changes(snap), CELL_CHANGE_SCHEMA)
         if up_to is not None:
             changes = changes.where(F.col("batch") <= F.lit(up_to))
-        return base.unionByName(changes)
+        return self.snapshots.read(snap).unionByName(changes)
 
     def batch(self, batch_id: int) -> DataFrame:
         """The cells one micro-batch changed."""
-        changes = self.spark.read.schema(CELL_CHANGE_SCHEMA).parquet(self._changes)
-        return changes.where(F.col("batch") == F.lit(batch_id))
+        folder = self._changes(self.snapshots.latest_version(before=batch_id))
+        return self.spark.read.schema(CELL_CHANGE_SCHEMA).parquet(folder).where(F.col("batch") == F.lit(batch_id))
 
     def compact(self, batch_id: int) -> None:
         """Fold everything up to ``batch_id`` into one row per cell."""
@@ -196,13 +190,6 @@ class CellChanges:
         self.snapshots.commit(rows.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
 
 
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(QUARANTINE_SCHEMA).parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], QUARANTINE_SCHEMA)
-
-
 class CellStream:
     """foreachBatch handler keeping the current cell table (every series, any year)."""
 
@@ -229,7 +216,7 @@ class CellStream:
         return cells_view(self.changes.read())
 
     def quarantined(self) -> DataFrame:
-        return read_quarantine(self.spark, self.quarantine_root)
+        return read_written(self.spark, self.quarantine_root, QUARANTINE_SCHEMA)
 
 
 PANEL_ROW_SCHEMA = StructType(list(PANEL_SCHEMA.fields) + [StructField("batch", LongType(), True)])
@@ -242,7 +229,7 @@ class PanelChanges:
     """Panel rows rebuilt per micro-batch, keyed by the economies each batch touched.
 
     Batch ``n`` writes the rebuilt rows of the economies it touched to
-    ``rows/batch=<n>`` and those economies to ``touched/batch=<n>`` (an
+    ``rows/after=<snapshot>/batch=<n>`` and those economies to ``touched`` likewise (an
     economy can lose all its rows, so the touched list is what deletes
     them). The current panel takes, for every economy, the rows of the last
     batch that touched it. Every ``compact_every`` batches the current panel
@@ -256,22 +243,17 @@ class PanelChanges:
         self.snapshots = VersionedTable(spark, f"{self.root}/_snapshots", PANEL_ROW_SCHEMA)
 
     def _read(self, name: str, schema: StructType, after: int | None, up_to: int | None) -> DataFrame:
-        try:
-            df = self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        if after is not None:
-            df = df.where(F.col("batch") > F.lit(after))
+        df = read_written(self.spark, f"{self.root}/{name}/{self.snapshots.since(after)}", schema)
         if up_to is not None:
             df = df.where(F.col("batch") <= F.lit(up_to))
         return df
 
     def write(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        rows.select(*PANEL_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.root}/rows/batch={batch_id}"
-        )
-        touched.select("country_code").write.mode("overwrite").parquet(f"{self.root}/touched/batch={batch_id}")
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+        folder = f"{self.snapshots.since(self.snapshots.latest_version(before=batch_id))}/batch={batch_id}"
+        rows.select(*PANEL_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/rows/{folder}")
+        touched.select("country_code").write.mode("overwrite").parquet(f"{self.root}/touched/{folder}")
+        due = self.compact_every and (batch_id + 1) % self.compact_every == 0
+        if due and self.snapshots.latest_version() != batch_id:
             self.snapshots.commit(self.read(batch_id).withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
 
     def read(self, up_to: int | None = None) -> DataFrame:
