@@ -116,12 +116,48 @@ def test_repeated_passages_stay_once(spark):
     rows = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
     assert [rows[k].text for k in (0, 2, 4, 5, 6, 7)] == [texts[k] for k in (0, 2, 4, 5, 6, 7)]
     assert rows[3].text == "so\nit ends" and rows[3].n_removed_lines == 1
-    assert rows[1].n_removed_lines >= 6 and rows[1].text.startswith("other start here")
+    assert rows[1].text == "other start here\nother end" and rows[1].n_removed_lines == 12
     assert remove_repeated_passages(docs).columns == [*docs.columns, "n_removed_lines"]
     twice = remove_repeated_passages(docs.union(docs))
     assert twice.where("doc_id = 0").select("text").distinct().count() == 1 and twice.count() == 2 * len(texts)
 
 
+def _brute_passages(texts):
+    """Every text without the lines of each run that occurs earlier."""
+    lines = [t.split("\n") for t in texts]
+    seen, kept = {}, []
+    for d, own in enumerate(lines):
+        gone = set()
+        for a in range(len(own)):
+            for b in range(a, len(own)):
+                if sum(len(x.split()) for x in own[a : b + 1]) >= (50 if a == b else 20):
+                    doc, end = seen.setdefault(tuple(own[a : b + 1]), (d, b))
+                    if doc < d or end < a:
+                        gone |= set(range(a, b + 1))
+        kept.append("\n".join(x for k, x in enumerate(own) if k not in gone))
+    return kept
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    rng = random.Random(5)
+    pool = [_prose(k, rng.choice([1, 3, 8, 15, 19, 20, 30, 49, 50, 70])) for k in range(60)]
+    texts = []
+    for k in range(80):
+        start = rng.randrange(50)
+        texts.append("\n".join([_prose(k + 900, 6), *pool[start : start + rng.randrange(1, 9)], *rng.choices(pool, k=3)]))
+    texts += ["\n".join([pool[2]] * 40), "\n".join(_prose(k + 2000, 30) for k in range(2)), texts[0], texts[7]]
+    found = remove_repeated_passages(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == _brute_passages(texts)
+    assert [r.text for r in found[-2:]] == ["", ""]
+
+
+def test_blank_lines_go_with_the_line_above(spark):
+    one, two = _prose(1, 15), _prose(2, 15)
+    texts = [f"{one}\n{two}", f"\n \n{one}\n\n{two}\n", f"start\n\n{one}\n\n{two}\n\nend\n"]
+    found = remove_repeated_passages(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed_lines) for r in found] == [(texts[0], 0), ("", 6), ("start\n\nend\n", 4)]
+
+
 def test_main_text_of_a_page():
     costs = learn_tag_costs(["<nav><a>x</a></nav><article><h1>t</h1><p>a</p></article><footer>f</footer>"] * 3)
     page = (
