@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from conftest import data_dir
 from wayfarer.llm import jobs
 from wayfarer.llm.bpe import SPLIT, BytePairEncoder, encode_texts, read_ranks
@@ -151,6 +152,14 @@ def test_repeated_passages_equal_brute_force(spark):
     assert [r.text for r in found[-2:]] == ["", ""]
 
 
+def test_pipeline_drops_later_copies_whole(spark):
+    text = "\n".join(_prose(k, n) for k, n in enumerate([4, 60, 9, 30, 2, 75, 12]))
+    parts = text.split("\n")
+    docs = _docs(spark, [text, text, "\n".join(parts[2:6]), f"{text}\nand more", None, ""]).withColumn("n_chars", F.lit(0))
+    found = corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()
+    assert {r.doc_id: r.text for r in found} == {0: text, 3: "and more", 4: None, 5: ""}
+
+
 def test_blank_lines_go_with_the_line_above(spark):
     one, two = _prose(1, 15), _prose(2, 15)
     texts = [f"{one}\n{two}", f"\n \n{one}\n\n{two}\n", f"start\n\n{one}\n\n{two}\n\nend\n"]
