@@ -228,6 +228,15 @@ def test_models_on_held_out_rows(spark):
     assert counts.get((0, 1), 0) / (counts[0, 0] + counts.get((0, 1), 0)) < 0.03
 
 
+def test_short_toxic_words_count(spark):
+    # Made-up texts: random words, and short insults in every second one.
+    insults = ["idiot", "scum", "loser", "clown"]
+    text = lambda k: _prose(k, 60) + (f" {insults[k % 4]} and {insults[k // 4 % 4]} " if k % 2 else " ") + _prose(k + 1000, 60)
+    labelled = spark.createDataFrame([(text(k), k % 2) for k in range(120)], "text string, toxic int")
+    scored = score_toxicity(_docs(spark, [text(k) for k in range(200, 240)]), fit_toxicity(labelled), ["doc_id"])
+    assert {r.doc_id: r.predicted for r in scored.collect()} == {k: k % 2 for k in range(40)}
+
+
 def test_models_take_odd_rows_and_no_labels(spark):
     docs = _docs(spark, ODD_TEXTS)
     empty = docs.limit(0).withColumns({"lang": F.lit("en"), "toxic": F.lit(1), "quality": F.lit(1)})

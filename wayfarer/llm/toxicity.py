@@ -1,9 +1,9 @@
 """Toxicity scores by compression distance.
 
 Two small zstandard dictionaries are trained on labelled texts: one of words that mark toxic texts,
-one of ordinary words, near misses first. A window is one word behind a fixed context that both
+one of ordinary words, near misses first. A window is one word within a fixed context that both
 dictionaries know. A window that the toxic dictionary compresses better speaks for toxicity. How
-many windows do so, and by how many bytes, is turned into a probability by calibrated weights.
+many windows do so, and by what share of the word, is turned into a probability by calibrated weights.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
-#: Ends both dictionaries and starts every window, so that short windows are compressed at all.
+#: Ends both dictionaries, and stands before and after the word in every window: zstandard leaves short inputs as they
+#: are and starts no match in the last bytes, where a short word would go unseen.
 CONTEXT = b"0123456789 abcdefghijklmnopqrstuvwxyz 9876543210 "
-#: Differences above this many bytes count as this many.
+#: Steps in which the saved share of a word is counted.
 DEEPEST = 8
 
 
@@ -46,7 +47,7 @@ def _dictionaries(texts: list[set[str]], labels: np.ndarray, size: int, least: i
     strength = {s: n * share / (stems[0][s] + 1) for s, n in stems[1].items() if n >= least}
     marked = {s: v for s, v in strength.items() if v >= lift}
     score = lambda w: max((marked.get(s, 0) for s in _stems(w)), default=0)
-    toxic = [w for w, n in words[1].items() if n * share / (words[0][w] + 0.5) >= lift / 2 and score(w)]
+    toxic = [w for w, n in words[1].items() if n > 1 and n * share / (words[0][w] + 0.5) >= lift / 2 and score(w)]
     toxic.sort(key=lambda w: (score(w) * words[1][w] ** 0.5, w))
     chosen = set(toxic)
     close = sorted((w for w in words[0] if w not in chosen and score(w)), key=lambda w: (words[0][w], w))
@@ -56,7 +57,7 @@ def _dictionaries(texts: list[set[str]], labels: np.ndarray, size: int, least: i
 
 
 class _Distance:
-    """Bytes that a word saves under the toxic dictionary; words of one batch are compressed once."""
+    """The share of a word, in steps, that the toxic dictionary saves; words of one batch are compressed once."""
 
     def __init__(self, toxic: bytes, ordinary: bytes, level: int = 12):
         self.compress = []
@@ -76,8 +77,11 @@ class _Distance:
         for word, n in Counter(WORD.findall((text or "").lower())).items():
             saved = self.known.get(word)
             if saved is None:
-                window = CONTEXT + b" " + word.encode() + b" "
-                saved = min(max(len(ordinary(window)) - len(toxic(window)), 0), DEEPEST)
+                content = word.encode() + b" "
+                window = CONTEXT + b" " + content + CONTEXT
+                less = len(ordinary(window)) - len(toxic(window))
+                # One byte is within the rounding of the compressed size.
+                saved = min(max(round(DEEPEST * less / len(content)), 1), DEEPEST) if less > 1 else 0
                 self.known[word] = saved
             counts[saved] += n
         beyond = np.cumsum(counts[::-1])[::-1]
