@@ -178,6 +178,17 @@ def test_main_text_of_a_page():
     assert main_text(None, costs) == main_text("<p></p>", costs) == main_text("", {}) == ""
 
 
+def test_main_text_keeps_links_lists_and_tables():
+    menu = "<nav><ul>" + "<li><a href='/'>menu</a></li>" * 9 + "</ul><table><tr><td>x</td></tr></table></nav>"
+    costs = learn_tag_costs([f"{menu}<article><p>some text</p></article>"] * 500)
+    items = "".join(f"<li>item {k}</li>" for k in range(5))
+    cells = "".join(f"<tr><td>{k}</td><td>{k + 1}</td></tr>" for k in range(5))
+    body = f"<p>A short start</p><p><a href='/x'>link</a> {_prose(1, 30)}</p><ul>{items}</ul><p>{_prose(2, 30)}</p><table>{cells}</table><p>{_prose(3, 30)}</p>"
+    found = main_text(f"{menu}<article>{body}</article>", costs).split("\n")
+    assert found[0] == "A short start" and found[-1] == _prose(3, 30)
+    assert {"item 0", "item 4", "0", "5", _prose(2, 30)} <= set(found)
+
+
 def test_pages_keep_one_row_each(spark):
     pages = spark.createDataFrame([(1, "u", None), (1, "u", "<p>two words"), (None, None, "")], "page_id long, url string, html string")
     assert [r.n_chars for r in extract_main_text(pages, {}, ["page_id", "url"]).collect()] == [0, 9, 0]

@@ -37,7 +37,8 @@ ASIDE_ROLES = frozenset(
     " sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE = frozenset(["article", "main"])
-UNKNOWN_TAG, LEAST_COST = 1.0, 0.01
+#: With an unknown tag at half a point, an element with one word, such as a table's cell, breaks even.
+UNKNOWN_TAG, LEAST_COST = 0.5, 0.01
 
 
 def _events(page: str) -> list[tuple[str, str, bool]]:
@@ -76,15 +77,18 @@ def _events(page: str) -> list[tuple[str, str, bool]]:
 
 
 def learn_tag_costs(pages: list[str]) -> dict[str, float]:
-    """What a tag costs, from pages that label their article with an element of its own."""
+    """What a tag costs, from pages that label their article with an element of its own.
+
+    Tags in elements that are left out anyway say nothing about the rest of the page and don't count.
+    """
     inside, outside = Counter(), Counter()
     for page in pages:
         depth = 0
-        for tag, _, _ in _events(page):
+        for tag, _, skipped in _events(page):
             name = tag.lstrip("/")
             if name in ARTICLE:
                 depth += -1 if tag[0] == "/" else 1
-            elif tag:
+            elif tag and not skipped:
                 (inside if depth > 0 else outside)[name] += 1
     return {t: max(LEAST_COST, math.log((outside[t] + 0.5) / (inside[t] + 0.5))) for t in inside | outside}
 
