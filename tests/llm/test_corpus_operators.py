@@ -209,6 +209,13 @@ def test_url_rules_and_malformed_urls(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in found} == urls
 
 
+def test_rare_sections_without_labels_are_allowed(spark):
+    urls = [f"http://big.net/es/{k}" for k in range(30)] + [f"http://big.net/{chr(97 + k % 26)}{chr(97 + k // 26)}x/1" for k in range(2000)]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    blocked = [r.url for r in judge_urls(pages, jobs.URL_RULES, ["url"]).where("verdict = 'block'").collect()]
+    assert sorted(blocked) == sorted(urls[:30])
+
+
 def test_quality_measurements_equal_brute_force(spark):
     texts = [*ODD_TEXTS, "x y z\nx y z\n\n\nq", "a b c d e f g h i a b c d e f g h", "# $ % a", _prose(1, 300, 3)]
     for row in quality_ledger(_docs(spark, texts), ["doc_id"]).collect():

@@ -64,7 +64,8 @@ def judge_urls(
     Without one, the verdict is that of the URL's template: host, first segment and the rest of
     the path's shape. A first segment seen in less than ``common_share`` of its host's URLs is a
     wildcard. Templates under one first segment share its estimate unless their blocked share differs by
-    more than ``similar_z`` standard errors. ``prior_weight`` pseudo-labels, of which ``prior_share`` are
+    more than ``similar_z`` standard errors. One without labels can't be compared, so it takes the estimate of
+    its own first segment only, never that of other rare ones. ``prior_weight`` pseudo-labels, of which ``prior_share`` are
     blocked, smooth every estimate, so a template without labels is allowed. A null or malformed
     URL has an empty host and path.
     """
@@ -84,11 +85,15 @@ def judge_urls(
         F.count("decided").alias("labelled"),
         F.count_if(F.col("decided") == "block").alias("blocked"),
     )
-    per_branch = counts.groupBy("host", "branch").agg(F.sum("n").alias("branch_n"))
+    per_branch = counts.groupBy("host", "branch").agg(
+        F.sum("n").alias("branch_n"), F.sum("labelled").alias("branch_labelled"), F.sum("blocked").alias("branch_blocked")
+    )
     per_host = counts.groupBy("host").agg(F.sum("n").alias("host_n"))
     named = per_branch.join(per_host, "host").select(
         "host",
         "branch",
+        "branch_labelled",
+        "branch_blocked",
         F.when(F.col("branch_n") >= common_share * F.col("host_n"), F.col("branch")).otherwise("*").alias("node"),
     )
     leaves = counts.join(named, ["host", "branch"])
@@ -104,9 +109,9 @@ def judge_urls(
         leaves.join(nodes, ["host", "node"])
         .withColumn(
             "purity",
-            F.when(distinct, purity(F.col("blocked"), F.col("labelled"))).otherwise(
-                purity(F.col("node_blocked"), F.col("node_labelled"))
-            ),
+            F.when(F.col("labelled") == 0, purity(F.col("branch_blocked"), F.col("branch_labelled")))
+            .when(distinct, purity(F.col("blocked"), F.col("labelled")))
+            .otherwise(purity(F.col("node_blocked"), F.col("node_labelled"))),
         )
         .where(F.col("purity") >= block_from)
         .select("host", "branch", "leaf", F.lit("block").alias("learned"))
