@@ -30,3 +30,10 @@ def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:
 def safe_percent(numerator: Column | str, denominator: Column | str) -> Column:
     """100 x numerator / denominator, dividing first; NULL like :func:`safe_divide`."""
     return safe_divide(numerator, denominator) * F.lit(100.0)
+
+
+def differs(a: Column | str, b: Column | str, tolerance: float) -> Column:
+    """True when exactly one is NULL, or both lie further apart than a share of the larger magnitude."""
+    a, b = _col(a), _col(b)
+    apart = F.abs(a - b) > F.lit(tolerance) * F.greatest(F.abs(a), F.abs(b))
+    return (a.isNull() != b.isNull()) | F.coalesce(apart, F.lit(False))

@@ -127,6 +127,29 @@ def ranking_prompts(
     )
 
 
+def model_requests(trends: DataFrame, rankings: DataFrame, max_tokens: int = 400, temperature: float = 0.7) -> DataFrame:
+    """The prompts of both kinds as requests that a hosted model can work through later.
+
+    ``request_id`` is derived from the request's kind and key, so a rerun gives each
+    request the same id and answers can be matched to requests.
+    """
+    key = ["kind", "country_name", "year"]
+    trend = trends.select(
+        F.lit("trend").alias("kind"), "country_name", F.lit(None).cast("int").alias("year"), F.col("prompt").alias("content")
+    )
+    ranking = rankings.select(
+        F.lit("ranking").alias("kind"), F.lit(None).cast("string").alias("country_name"), "year", F.col("prompt").alias("content")
+    )
+    return trend.unionByName(ranking).select(
+        F.sha2(F.to_json(F.struct(*key)), 256).alias("request_id"),
+        *key,
+        F.lit("user").alias("role"),
+        "content",
+        F.lit(max_tokens).alias("max_tokens"),
+        F.lit(temperature).alias("temperature"),
+    )
+
+
 Writer = Callable[[list[str]], list[str]]
 #: Takes the most tokens of a text and the sampling temperature, and returns a writer with these settings.
 WriterFactory = Callable[[int, float], Writer]

@@ -140,3 +140,33 @@ def series_extent(
         F.max(period).alias("last_year"),
         F.max(value).alias("peak"),
     )
+
+
+def group_report(reporting: DataFrame, economies: DataFrame) -> DataFrame:
+    """Yearly totals and ratios per region, income class, both together and the world.
+
+    ``level`` names the grouping, which tells a region that is NULL from a total over
+    all regions. Sums are NULL without any value. ``spend`` (receipts per arrival)
+    and ``gdp_share`` (receipts in percent of GDP) divide totals over the rows that have
+    both parts, and are never sums or means of ratios. The four levels are one
+    aggregation over grouping sets with partial sums before its shuffle.
+    """
+    rows = reporting.join(economies.select(F.col("id").alias("country_code"), "region"), "country_code", "left")
+    both = lambda part, other: F.sum(F.when(F.col(other).isNotNull(), F.col(part)))
+    levels = {3: "world", 1: "region", 2: "income", 0: "region_income"}
+    sets = [["year"], ["year", "region"], ["year", "income_level"], ["year", "region", "income_level"]]
+    grouped = rows.groupingSets(sets, "year", "region", "income_level").agg(
+        F.grouping("region").alias("__no_region"),
+        F.grouping("income_level").alias("__no_income"),
+        F.count_distinct("country_code").alias("economies"),
+        F.sum("receipts").alias("receipts"),
+        F.sum("arrivals").alias("arrivals"),
+        F.sum("gdp").alias("gdp"),
+        F.try_divide(both("receipts", "arrivals"), both("arrivals", "receipts")).alias("spend"),
+        (F.try_divide(both("receipts", "gdp"), both("gdp", "receipts")) * 100).alias("gdp_share"),
+    )
+    place = F.col("__no_region") * 2 + F.col("__no_income")
+    level = F.create_map(*[F.lit(x) for pair in levels.items() for x in pair])[place.cast("int")]
+    return grouped.select(
+        level.alias("level"), "region", "income_level", "year", "economies", "receipts", "arrivals", "gdp", "spend", "gdp_share"
+    )

@@ -220,3 +220,51 @@ def cagr(
         )
     )
     return agg.select(entity, metric, growth.alias("cagr_pct"))
+
+
+def shock_impact(
+    long: DataFrame,
+    end_period: int,
+    shock_period: int,
+    entity: str = "country_name",
+    metric: str = "metric",
+    period: str = "year",
+    value: str = "value",
+) -> DataFrame:
+    """Growth up to an explicit last normal period, and the gap of an abnormal one after it.
+
+    Periods without a value are left out; a genuine 0 stays. ``growth_pct`` is the
+    geometric mean of each value's ratio to the one before it, up to and
+    including ``end_period``: NULL without a ratio, with a zero divisor or a negative
+    ratio, otherwise -100 with a zero ratio. ``expected_value`` carries the end period's value one
+    growth step on, and ``gap_pct`` is how far the shock period's value lies from it.
+    Every series keeps its row.
+    """
+    t = _series_window(entity, metric, period)
+    previous = F.last(value, ignorenulls=True).over(t.rowsBetween(Window.unboundedPreceding, -1))
+    counts = F.col(value).isNotNull() & (F.col(period) <= end_period)
+    steps = long.select(
+        entity,
+        metric,
+        period,
+        value,
+        (counts & previous.isNotNull()).alias("__step"),
+        F.when(counts, F.try_divide(F.col(value), previous)).alias("__ratio"),
+    )
+    ratio, step = F.col("__ratio"), F.col("__step")
+    in_order = t.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    logs = steps.withColumn("__mean_log", F.avg(F.when(ratio > 0, F.ln(ratio))).over(in_order))
+    at = lambda p: F.max(F.when(F.col(period) == p, F.col(value)))
+    growth = (
+        F.when(F.count_if(step) == 0, F.lit(None).cast("double"))
+        .when(F.count_if(step & (ratio.isNull() | (ratio < 0))) > 0, F.lit(None).cast("double"))
+        .when(F.count_if(ratio == 0) > 0, F.lit(-100.0))
+        .otherwise((F.exp(F.max("__mean_log")) - 1) * 100)
+    )
+    found = logs.groupBy(entity, metric).agg(
+        growth.alias("growth_pct"), at(end_period).alias("base_value"), at(shock_period).alias("shock_value")
+    )
+    expected = F.col("base_value") * (1 + F.col("growth_pct") / 100)
+    return found.withColumn("expected_value", expected).withColumn(
+        "gap_pct", (F.try_divide("shock_value", "expected_value") - 1) * 100
+    )

@@ -10,7 +10,7 @@ republished in every release never lands in one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.config import FIRST_YEAR, LAST_YEAR, PANEL_SERIES
@@ -68,6 +68,70 @@ def latest_vintages(log: DataFrame) -> DataFrame:
     )
 
 
+def vintage_history(log: DataFrame) -> DataFrame:
+    """Every value a cell ever had as its current one, with the time it was current.
+
+    At any instant a cell's current message is the latest vintage among those
+    landed by then. One row per message that was ever current: ``valid_from``
+    is when it landed and ``valid_to`` when the next current message did, NULL
+    for the present one, so a cell's periods neither overlap nor leave gaps.
+    Older releases that land late never become current and are absent.
+
+    Messages are first reduced to the best per cell and landing time, with
+    partial aggregation before the shuffle. A message is then kept if it beats
+    the running maximum of the earlier ones; both windows share one sort.
+    """
+    cells = with_year(log).where(F.col("year").isNotNull())
+    landings = cells.groupBy("economy", "series", "year", "landed_at").agg(F.max(vintage_struct()).alias("w"))
+    in_order = Window.partitionBy("economy", "series", "year").orderBy("landed_at")
+    best_before = F.max("w").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    records = landings.withColumn("before", best_before).where(F.col("before").isNull() | (F.col("w") > F.col("before")))
+    return records.select(
+        "economy",
+        "series",
+        "year",
+        F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(in_order).alias("valid_to"),
+        F.col("w.value").alias("value"),
+        F.col("w.released_at").alias("released_at"),
+        F.col("w.msg_id").alias("msg_id"),
+    )
+
+
+def cells_at_instants(
+    log: DataFrame,
+    instants: list[int],
+    series: dict[str, str] | None = None,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
+    """The log as it stood at each of several instants, one row per instant, economy and year.
+
+    ``instants`` are seconds since 1970 in ascending order; ``instant`` counts
+    them from 0. The log is read once: each message is reduced to the latest
+    vintage per cell and first instant that knows it, and only these few rows
+    are spread over the later instants. Messages that land after the last
+    instant are left out.
+    """
+    series = series or PANEL_SERIES
+    known_from = F.lit(None).cast("int")
+    for place, instant in reversed(list(enumerate(instants))):
+        known_from = F.when(F.col("landed_at") <= F.timestamp_seconds(F.lit(instant)), F.lit(place)).otherwise(known_from)
+    rows = (
+        with_year(log)
+        .where(F.col("series").isin(list(series)) & F.col("year").between(first_year, last_year))
+        .withColumn("known_from", known_from)
+        .where(F.col("known_from").isNotNull())
+    )
+    steps = rows.groupBy("economy", "year", "known_from").agg(
+        *[F.max(F.when(F.col("series") == code, vintage_struct())).alias(name) for code, name in series.items()]
+    )
+    spread = steps.withColumn("instant", F.explode(F.sequence("known_from", F.lit(len(instants) - 1))))
+    return spread.groupBy("instant", "economy", "year").agg(
+        *[F.max(name).getField("value").alias(name) for name in series.values()]
+    )
+
+
 def latest_cells_wide(
     log: DataFrame,
     series: dict[str, str] | None = None,

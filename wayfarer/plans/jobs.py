@@ -33,15 +33,17 @@ from wayfarer.operators import narrative, ranking, select, summary, trend, vinta
 from wayfarer.operators.enrich import drop_unclassified as drop_unclassified_rows
 from wayfarer.operators.enrich import enrich_entities as join_entities
 from wayfarer.operators.enrich import reporting_rows
+from wayfarer.operators.impute import imputation_backtest as backtest_fill
 from wayfarer.operators.impute import mutual_impute as fill_mutually
 from wayfarer.operators.impute import ratio_impute as fill_from_companion
 from wayfarer.operators.metrics import derive_metrics as add_ratios
 from wayfarer.operators.reshape import standardize_columns as rename_panel_columns
 from wayfarer.operators.reshape import unpivot_periods as unpivot_wide
 from wayfarer.plans import panel as panels
-from wayfarer.plans import quality, reports
+from wayfarer.plans import history, quality, reports
 from wayfarer.session import ensure_checkpoint_dir, source_output_path
 from wayfarer.sources import csv as csv_io
+from wayfarer.sources import json_lines
 from wayfarer.sources import sql as sql_io
 from wayfarer.sources.tables import (
     read_extract,
@@ -291,6 +293,58 @@ def build_panel(
     return spark.read.schema(PANEL_SCHEMA).parquet(path)
 
 
+def extend_panel(
+    spark: SparkSession,
+    folder: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR - 1,
+    new_last_year: int = LAST_YEAR,
+) -> DataFrame:
+    """Extend the panel by newer years and list the earlier figures that they restate.
+
+    Writes the extended panel, replacing the previous one. A year that the extract lacks is an
+    error. Both panels are computed once and checkpointed.
+    """
+    ensure_checkpoint_dir(spark)
+    extract = read_extract(spark, folder, first_year, new_last_year)
+    both = panels.panels_before_and_after(
+        extract, load_economies(spark, folder), first_year, last_year, new_last_year
+    ).checkpoint()
+    both.where("extended").select(*PANEL_COLUMNS).write.mode("overwrite").parquet(
+        source_output_path(spark, folder, "extended_panel")
+    )
+    return panels.restated_values(both, last_year)
+
+
+def validate_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the panel before publication; return each broken rule of each row.
+
+    Clean rows are written as the publishable panel, the others with their rules to a
+    quarantine table. Rows are checked once for both.
+    """
+    checked = quality.check_panel(read_published_panel(spark, folder)).persist()
+    bad_path = source_output_path(spark, folder, "validation", "quarantine")
+    clean = checked.where(F.size("rules") == 0).select(*PANEL_COLUMNS)
+    try:
+        checked.count()
+        _together(
+            lambda: clean.write.mode("overwrite").parquet(source_output_path(spark, folder, "validation", "publishable")),
+            lambda: checked.where(F.size("rules") > 0).write.mode("overwrite").parquet(bad_path),
+        )
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(bad_path).select("country_code", "year", F.explode("rules").alias("rule"), "country_name")
+
+
+def imputation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean error of filled arrivals and receipts per economy, each observed value hidden in turn."""
+    series = {"ST.INT.ARVL": "arrivals", "ST.INT.RCPT.CD": "receipts"}
+    wide = read_table(spark, folder, "indicator_extract")
+    errors = backtest_fill(panels.pivot_extract(wide, FIRST_YEAR, LAST_YEAR, series, keep_empty=True))
+    code = F.create_map(*[F.lit(x) for c, name in series.items() for x in (name, c)])[F.col("series")]
+    return errors.withColumn("series", code)
+
+
 def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per panel row, whether arrivals and receipts were observed or filled."""
     return panels.imputation_audit(read_table(spark, folder, "indicator_extract"), load_economies(spark, folder))
@@ -330,6 +384,21 @@ def latest_vintages(spark: SparkSession, folder: str) -> DataFrame:
     return vintages.latest_vintages(read_observations(spark, folder))
 
 
+def vintage_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which value of each cell was current from when until when."""
+    return vintages.vintage_history(read_observations(spark, folder))
+
+
+#: Refreshes run every 30 days; a year of them is replayed, from 2025-08-01 00:00 UTC on.
+REFRESHES = [1754006400 + 30 * 86400 * k for k in range(13)]
+
+
+def ranking_history(spark: SparkSession, folder: str, instants: list[int] | None = None) -> DataFrame:
+    """Each year's five highest earners as every refresh of a year would have shown them."""
+    log = read_observations(spark, folder)
+    return history.ranking_history(log, load_economies(spark, folder), instants or REFRESHES)
+
+
 def quarantine_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Log messages without a usable year; written next to the clean cells, which have none of them."""
     log = read_observations(spark, folder)
@@ -440,6 +509,18 @@ def cagr(spark: SparkSession, folder: str) -> DataFrame:
     return trend.cagr(long, entity="country_code")
 
 
+def shock_impact(spark: SparkSession, folder: str, end_year: int = LAST_YEAR - 1, shock_year: int = LAST_YEAR) -> DataFrame:
+    """Growth up to the last normal year, and how far the abnormal year fell from that path."""
+    metrics = {m: REPORT_METRICS[m] for m in ("receipts", "arrivals", "spend")}
+    totals = summary.measure_totals(_reporting(spark, folder), metrics=metrics, missing="null")
+    return trend.shock_impact(totals, end_year, shock_year)
+
+
+def group_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals and ratios per year for the world, regions, income classes and both together."""
+    return summary.group_report(_reporting(spark, folder), read_table(spark, folder, "economies"))
+
+
 # ---------------------------------------------------------------- rankings
 
 
@@ -544,6 +625,14 @@ def ranking_prompts(spark: SparkSession, folder: str) -> DataFrame:
     return narrative.ranking_prompts(board)
 
 
+def export_narrative_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every dashboard narrative's request as JSON lines and return what reads back."""
+    requests = narrative.model_requests(trend_prompts(spark, folder), ranking_prompts(spark, folder))
+    path = source_output_path(spark, folder, "narrative_requests")
+    json_lines.write_json_lines(requests, path)
+    return json_lines.read_json_lines(spark, path, requests.schema)
+
+
 def narrate(
     spark: SparkSession, folder: str, writer_factory: narrative.WriterFactory, concurrency: int | None = None
 ) -> DataFrame:

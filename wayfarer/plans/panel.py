@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.config import FIRST_YEAR, LAST_YEAR, MEASURES, PANEL_COLUMNS, PANEL_SERIES
+from wayfarer.functions.arithmetic import differs
 from wayfarer.operators.enrich import drop_unclassified, enrich_entities
 from wayfarer.operators.impute import mutual_impute
 from wayfarer.operators.metrics import derive_metrics
@@ -29,21 +30,25 @@ def any_measure_present(measures: list[str] | None = None) -> F.Column:
     return cond
 
 
-def panel_from_cells(cells: DataFrame, economies: DataFrame, flags: bool = False) -> DataFrame:
+def panel_from_cells(
+    cells: DataFrame, economies: DataFrame, flags: bool = False, per: tuple[str, ...] = ()
+) -> DataFrame:
     """Finish a panel from one row per (economy, year) holding the five measures.
 
     Fills arrivals and receipts from each other per economy, drops
     economy-years with no measure, derives the ratios, attaches name and
     income class, and keeps classified economies only. With ``flags`` the
-    panel also tells which arrivals and receipts were filled.
+    panel also tells which arrivals and receipts were filled. ``per`` names
+    columns that tell several panels in ``cells`` apart; each is filled on its
+    own and the columns are kept.
     """
-    filled = mutual_impute(cells, "arrivals", "receipts", "economy", flags=flags)
+    filled = mutual_impute(cells, "arrivals", "receipts", ["economy", *per], flags=flags)
     kept = filled.where(any_measure_present())
     derived = derive_metrics(kept)
     joined = enrich_entities(derived, economies, "economy")
     panel = drop_unclassified(standardize_columns(joined, drop=[]), "income_level")
     extra = ["arrivals_imputed", "receipts_imputed"] if flags else []
-    return panel.select(*PANEL_COLUMNS, *extra)
+    return panel.select(*per, *PANEL_COLUMNS, *extra)
 
 
 def pivot_extract(
@@ -83,6 +88,38 @@ def build_panel(
     return panel_from_cells(pivot_extract(extract, first_year, last_year), economies)
 
 
+def panels_before_and_after(
+    extract: DataFrame, economies: DataFrame, first_year: int, last_year: int, new_last_year: int
+) -> DataFrame:
+    """The panel up to ``last_year`` and the one up to ``new_last_year``, told apart by ``extended``.
+
+    The extract is read and pivoted once. Each cell then joins the panels whose
+    years include it, so that every panel's means cover its own years only.
+    """
+    cells = pivot_extract(extract, first_year, new_last_year)
+    ranges = F.when(F.col("year") <= last_year, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(True)))
+    return panel_from_cells(cells.withColumn("extended", F.explode(ranges)), economies, per=("extended",))
+
+
+def restated_values(panels: DataFrame, last_year: int, tolerance: float = 1e-9) -> DataFrame:
+    """Arrivals and receipts up to ``last_year`` that differ between the two panels.
+
+    Values differ when exactly one is NULL, or by more than ``tolerance`` of
+    the larger magnitude. Only filled values can differ, as both panels keep
+    what was observed.
+    """
+    pick = lambda measure, extended: F.max(F.when(F.col("extended") == extended, F.col(measure)))
+    both = panels.where(F.col("year") <= last_year).groupBy("country_code", "year").agg(
+        *[pick(m, e).alias(f"{n}_{m}") for m in ("arrivals", "receipts") for n, e in (("old", False), ("new", True))]
+    )
+    pairs = [
+        F.struct(F.lit(m).alias("measure"), F.col(f"old_{m}").alias("old_value"), F.col(f"new_{m}").alias("new_value"))
+        for m in ("arrivals", "receipts")
+    ]
+    changes = both.select("country_code", "year", F.inline(F.array(*pairs)))
+    return changes.where(differs("old_value", "new_value", tolerance))
+
+
 def imputation_audit(
     extract: DataFrame,
     economies: DataFrame,

@@ -7,11 +7,12 @@ build differ from what is published.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfarer.config import FIRST_YEAR, LAST_YEAR, PANEL_COLUMNS, PANEL_SERIES
-from wayfarer.functions.arithmetic import normalize_missing
+from wayfarer.config import FIRST_YEAR, LAST_YEAR, MEASURES, PANEL_COLUMNS, PANEL_SERIES
+from wayfarer.functions.arithmetic import differs, normalize_missing, safe_divide, safe_percent
+from wayfarer.operators.enrich import is_classified
 from wayfarer.operators.vintages import with_year
 
 
@@ -112,3 +113,44 @@ def panel_diff(published: DataFrame, fresh: DataFrame, keys: list[str] | None =
         F.when(status == "changed", F.array_join(differing, ",")).alias("changed_columns"),
     )
     return out.where(F.col("status").isNotNull())
+
+
+def panel_rules(tolerance: float = 1e-6) -> dict[str, Column]:
+    """The data dictionary as conditions that are true for a row that breaks the rule.
+
+    The stored ratios must be what the row's indicators give, indicators must not
+    be negative and an income class must be present. NULL indicators alone break
+    no rule. Expects NaN to be NULL already.
+    """
+    negative = F.lit(False)
+    for measure in MEASURES:
+        negative = negative | F.coalesce(F.col(measure) < 0, F.lit(False))
+    return {
+        "rcpt_per_arvl": differs("rcpt_per_arvl", safe_divide("receipts", "arrivals"), tolerance),
+        "rcpt_per_gdp": differs("rcpt_per_gdp", safe_percent("receipts", "gdp"), tolerance),
+        "arvl_per_pop": differs("arvl_per_pop", safe_divide("arrivals", "population"), tolerance),
+        "negative": negative,
+        "unclassified": ~is_classified(),
+    }
+
+
+def check_panel(panel: DataFrame) -> DataFrame:
+    """Every panel row with ``rules``, the names of the rules that it breaks; empty for a clean row.
+
+    Besides :func:`panel_rules`, ``shared_name`` marks classified rows whose name stands on
+    another classified code in the same year, as reports by name would pool them. Such names
+    are found by comparing the smallest and the largest code per name and year, which
+    aggregates partially before the shuffle, and only they are joined back.
+    """
+    numbers = [f.name for f in panel.schema.fields if f.dataType.typeName() == "double"]
+    clean = panel.withColumns({c: normalize_missing(c) for c in numbers})
+    shared = (
+        panel.where(is_classified())
+        .groupBy("country_name", "year")
+        .agg(F.min("country_code").alias("low"), F.max("country_code").alias("high"))
+        .where("low != high")
+        .select("country_name", "year", F.lit(True).alias("__shared"))
+    )
+    rules = panel_rules() | {"shared_name": F.col("__shared").isNotNull() & is_classified()}
+    broken = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
+    return clean.join(shared, ["country_name", "year"], "left").select(*panel.columns, broken.alias("rules"))
