@@ -22,6 +22,7 @@ from wayfarer.llm.quality_rules import passes, quality_ledger
 from wayfarer.llm.text import held_out
 from wayfarer.llm.toxicity import fit_toxicity, score_toxicity
 from wayfarer.llm.url_filter import Rule, judge_urls
+from wayfarer.llm.word_bpe import encode_word_texts, read_word_encoder
 
 URL_RULES = [
     Rule("allow", "com", "/"),
@@ -31,6 +32,7 @@ URL_RULES = [
     Rule("block", "net", "/fr/"),
 ]
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,6 +83,12 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
     return encode_texts(_table(spark, folder, "documents"), ranks, ["doc_id"])
 
 
+def word_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count and checksums of every document under the tokenizer with word ends."""
+    encoder = read_word_encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE))
+    return encode_word_texts(_table(spark, folder, "documents"), encoder, ["doc_id"])
+
+
 def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
