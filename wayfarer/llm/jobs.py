@@ -39,10 +39,23 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def labelled_documents(spark: SparkSession, folder: str, label: str, folds: int, fold: int) -> DataFrame:
-    """Texts with the named label, without the held-out fold."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text").where(~held_out(F.col("doc_id"), folds, fold))
-    return docs.join(_table(spark, folder, "labels").select("doc_id", label), "doc_id")
+#: About how many labelled rows a classifier is fitted on; twice as many are a hard limit.
+LABELLED_ROWS = 10_000
+
+
+def labelled_documents(
+    spark: SparkSession, folder: str, label: str, folds: int, fold: int, rows: int = LABELLED_ROWS
+) -> DataFrame:
+    """Texts of about ``rows`` rows with the named label, without the held-out fold.
+
+    The rows are picked from the labels by a hash of their ids, so no other text is moved.
+    """
+    usable = _table(spark, folder, "labels").select("doc_id", label)
+    usable = usable.where(F.col(label).isNotNull() & ~held_out(F.col("doc_id"), folds, fold))
+    share = min(1.0, rows / max(1, usable.count()))
+    steps = 1 << 40
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < int(share * steps)).limit(2 * rows)
+    return _table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
