@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 import zstandard
@@ -33,27 +34,22 @@ def fit_language_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary per language, the most frequent language first.
 
-    At most ``rows_per_language`` texts of each language are sampled, in the order of a text hash,
-    and each gives an equal excerpt. Rows with a null text or language are left out. Without
-    any labelled text the result is empty.
+    At most ``rows_per_language`` texts of each language are sampled, in the order of a text hash, and
+    read whole. The dictionary holds the words that most of them have, the commonest last, where the
+    compressor finds them for the fewest bytes. Rows with a null text or language and texts without a letter are
+    left out. Without any labelled text the result is empty.
     """
-    excerpt = 3 * dictionary_bytes // rows_per_language
     usable = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
-        "lang is not null and text is not null"
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = (
-        usable.where(F.length("text") > 20)
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= rows_per_language)
-        .select("lang", F.substring("text", 1, excerpt).alias("text"))
-        .collect()
-    )
-    samples: dict[str, list[str]] = {lang: [] for lang in sorted(counts, key=lambda x: (-counts[x], x))}
-    for row in rows:
-        samples[row.lang].append(_letters(row.text)[: excerpt // 3])
-    return {lang: " ".join(texts).encode()[-dictionary_bytes:] for lang, texts in samples.items() if texts}
+    rows = usable.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_language)
+    words: dict[str, Counter] = {lang: Counter() for lang in sorted(counts, key=lambda x: (-counts[x], x))}
+    for row in rows.select("lang", "text").toLocalIterator():
+        words[row.lang].update(set(_letters(row.text).split()))
+    by_use = lambda found: sorted(found, key=lambda w: (found[w], w))
+    return {lang: " ".join(by_use(found)).encode()[-dictionary_bytes:] + b" " for lang, found in words.items()}
 
 
 def _compressors(dictionaries: dict[str, bytes], level: int):
@@ -85,9 +81,11 @@ def identify_language(
     names = list(dictionaries)
 
     def choose(text: str | None, compressors) -> tuple[str, float]:
-        data = _letters(text or "").encode()
-        if not data or not names:
+        letters = _letters(text or "")
+        # Numbers such as fractions pass for word characters, but are no letters.
+        if not names or not any(map(str.isalpha, letters)):
             return UNDETERMINED, 0.0
+        data = letters.encode()
         parts = [data[k : k + window_bytes] for k in range(0, len(data), window_bytes)]
         sizes = [sum(len(compress(p)) for p in parts) for compress in compressors]
         best = min(range(len(sizes)), key=sizes.__getitem__)

@@ -2,8 +2,8 @@
 
 Rules decide the URLs they fit. These labelled URLs also teach a tree per host: path segments that
 vary are wildcards, so that a template stands for many URLs, and branches that don't differ in
-their labels share one estimate. A template without a rule is blocked if its smoothed share
-of blocked labels is high.
+their share of blocked URLs are merged. A URL that no rule fits is blocked if the smoothed share of
+its template is high.
 """
 
 from __future__ import annotations
@@ -41,10 +41,38 @@ def _fitting_rule(rules: list[Rule]) -> tuple[Column, Column]:
     return name, verdict
 
 
-def _generalised(segment: Column) -> Column:
-    """Runs of digits become one mark; long segments without a pattern become a wildcard."""
-    marked = F.regexp_replace(segment, "[0-9]+", "#")
-    return F.when(F.length(marked) > 24, F.lit("*")).otherwise(marked)
+def _path_templates(paths: DataFrame, common_share: float) -> DataFrame:
+    """Add ``template``: the path's segments, with ``*`` for those that vary at their place of the host."""
+    places = paths.select("host", "n", F.posexplode("segments").alias("place", "segment"))
+    counts = places.groupBy("host", "place", "segment").agg(F.sum("n").alias("own"))
+    totals = places.groupBy("host", "place").agg(F.sum("n").alias("all"))
+    common = counts.join(totals, ["host", "place"]).where(F.col("own") >= common_share * F.col("all"))
+    name = lambda place, segment: F.concat(place.cast("string"), F.lit("/"), segment)
+    common = common.groupBy("host").agg(F.collect_list(name(F.col("place"), F.col("segment"))).alias("common"))
+    fixed = lambda segment, place: F.array_contains("common", name(place, segment))
+    template = F.transform("segments", lambda segment, place: F.when(fixed(segment, place), segment).otherwise("*"))
+    return paths.join(common, "host", "left").withColumn("template", template).drop("common", "segments")
+
+
+def _block_estimates(paths: DataFrame, prior_share: float, prior_weight: float, similar_z: float) -> DataFrame:
+    """``host, path, estimate``: the blocked share down the tree of templates."""
+    steps = F.transform(
+        F.sequence(F.lit(0), F.size("template")), lambda depth: F.xxhash64("host", F.slice("template", F.lit(1), depth))
+    )
+    templates = paths.groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+    way = templates.select("host", "template", "n", "hits", F.posexplode(steps).alias("depth", "node"))
+    nodes = way.groupBy("node").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+    above = way.select("host", "template", "depth", "node").join(nodes, "node")
+    above = above.groupBy("host", "template").agg(F.sort_array(F.collect_list(F.struct("depth", "n", "hits"))).alias("nodes"))
+
+    def descend(estimate, node):
+        error = F.sqrt(F.greatest(estimate * (1 - estimate), F.lit(0.01)) / node["n"])
+        distinct = F.abs(node["hits"] / node["n"] - estimate) > similar_z * error
+        own = (node["hits"] + prior_weight * estimate) / (node["n"] + prior_weight)
+        return F.when(distinct, own).otherwise(estimate)
+
+    estimates = above.select("host", "template", F.aggregate("nodes", F.lit(prior_share), descend).alias("estimate"))
+    return paths.join(estimates, ["host", "template"]).select("host", "path", "estimate")
 
 
 def judge_urls(
@@ -61,61 +89,25 @@ def judge_urls(
     """``id_cols``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every row.
 
     A rule fits its host and all subdomains if the path starts with the rule's; the longest wins.
-    Without one, the verdict is that of the URL's template: host, first segment and the rest of
-    the path's shape. A first segment seen in less than ``common_share`` of its host's URLs is a
-    wildcard. Templates under one first segment share its estimate unless their blocked share differs by
-    more than ``similar_z`` standard errors. One without labels can't be compared, so it takes the estimate of
-    its own first segment only, never that of other rare ones. ``prior_weight`` pseudo-labels, of which ``prior_share`` are
-    blocked, smooth every estimate, so a template without labels is allowed. A null or malformed
-    URL has an empty host and path.
+    Other URLs are judged by a tree per host, whose branches are path segments of any depth. A segment
+    seen in less than ``common_share`` of the URLs that reach its place is a wildcard. A branch has the
+    share of blocked URLs in it, smoothed by ``prior_weight`` URLs of its parent's share; a URL that no rule fits counts
+    as ``prior_share`` of a block, so a few blocked sections don't speak for the rest of a host. A
+    branch within ``similar_z`` standard errors of its parent is merged with its like and takes the parent's share.
+    A URL is blocked from a share of ``block_from`` on. A null or malformed URL has an empty host and path.
     """
     host, path = split_url(F.col(url_col))
     rule, verdict = _fitting_rule(rules)
     urls = pages.select(*id_cols, host.alias("host"), path.alias("path"))
     urls = urls.withColumns({"rule": rule, "decided": verdict})
-    segments = F.split("path", "/")
-    urls = urls.withColumns(
-        {
-            "branch": _generalised(F.coalesce(F.get(segments, F.lit(1)), F.lit(""))),
-            "leaf": F.array_join(F.transform(F.slice(segments, 3, 8), _generalised), "/"),
-        }
-    )
-    counts = urls.groupBy("host", "branch", "leaf").agg(
-        F.count("*").alias("n"),
-        F.count("decided").alias("labelled"),
-        F.count_if(F.col("decided") == "block").alias("blocked"),
-    )
-    per_branch = counts.groupBy("host", "branch").agg(
-        F.sum("n").alias("branch_n"), F.sum("labelled").alias("branch_labelled"), F.sum("blocked").alias("branch_blocked")
-    )
-    per_host = counts.groupBy("host").agg(F.sum("n").alias("host_n"))
-    named = per_branch.join(per_host, "host").select(
-        "host",
-        "branch",
-        "branch_labelled",
-        "branch_blocked",
-        F.when(F.col("branch_n") >= common_share * F.col("host_n"), F.col("branch")).otherwise("*").alias("node"),
-    )
-    leaves = counts.join(named, ["host", "branch"])
-    nodes = leaves.groupBy("host", "node").agg(
-        F.sum("labelled").alias("node_labelled"), F.sum("blocked").alias("node_blocked")
-    )
-    pooled = F.col("node_blocked") / F.greatest("node_labelled", F.lit(1))
-    own = F.col("blocked") / F.greatest("labelled", F.lit(1))
-    error = F.sqrt(F.greatest(pooled * (1 - pooled), F.lit(0.01)) / F.greatest("labelled", F.lit(1)))
-    distinct = (F.col("labelled") > 0) & (F.abs(own - pooled) > similar_z * error)
-    purity = lambda blocked, labelled: (blocked + prior_weight * prior_share) / (labelled + prior_weight)
-    templates = (
-        leaves.join(nodes, ["host", "node"])
-        .withColumn(
-            "purity",
-            F.when(F.col("labelled") == 0, purity(F.col("branch_blocked"), F.col("branch_labelled")))
-            .when(distinct, purity(F.col("blocked"), F.col("labelled")))
-            .otherwise(purity(F.col("node_blocked"), F.col("node_labelled"))),
-        )
-        .where(F.col("purity") >= block_from)
-        .select("host", "branch", "leaf", F.lit("block").alias("learned"))
+    hits = F.when(F.col("decided").isNull(), prior_share).otherwise((F.col("decided") == "block").cast("double"))
+    paths = urls.groupBy("host", "path").agg(
+        F.count("*").alias("n"), F.sum(hits).alias("hits"), F.count("decided").alias("decided")
     )
-    return urls.join(templates, ["host", "branch", "leaf"], "left").select(
+    # A path has an empty start before its first slash.
+    paths = paths.withColumn("segments", F.slice(F.split("path", "/"), F.lit(2), F.greatest(F.size(F.split("path", "/")) - 1, F.lit(0))))
+    estimates = _block_estimates(_path_templates(paths, common_share), prior_share, prior_weight, similar_z)
+    blocked = estimates.where(F.col("estimate") >= block_from).select("host", "path", F.lit("block").alias("learned"))
+    return urls.join(blocked, ["host", "path"], "left").select(
         *id_cols, "host", "path", "rule", F.coalesce("decided", "learned", F.lit("allow")).alias("verdict")
     )
