@@ -109,6 +109,17 @@ def test_bpe_equals_tiktoken_and_decodes_to_the_text(spark):
     assert [(r.n_tokens, r.ids) for r in rows] == [(0, []), (0, []), (2, reference.encode_ordinary("one two"))]
 
 
+def test_long_words_take_the_same_tokens_in_little_time():
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], jobs.RANKS_FILE))
+    reference = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    rng, encoder = random.Random(5), BytePairEncoder(ranks)
+    for alphabet in ("a", "ab", "aab", "etaoinshr", "éü中"):
+        text = "".join(rng.choices(alphabet, k=6000))
+        assert encoder.encode([text])[0].tolist() == reference.encode_ordinary(text)
+    word = "".join(rng.choices("etaoinshr", k=1_000_000))
+    assert encoder.decode(encoder.encode([word])[0]) == word.encode()
+
+
 def test_repeated_passages_stay_once(spark):
     passage = "\n".join(_prose(k, 15) for k in range(12))
     paragraph = _prose(70, 60)
@@ -189,6 +200,24 @@ def test_main_text_keeps_links_lists_and_tables():
     assert {"item 0", "item 4", "0", "5", _prose(2, 30)} <= set(found)
 
 
+def test_names_with_another_sense_stay_in_the_article():
+    page = (
+        '<article><p class="share-price">Prices rose.</p><section id="social-history"><p>History.</p></section>'
+        '<h2 id="related-work">Related work</h2><div class="comment-list">no</div><p>End.</p><div class="share box_2">no</div></article>'
+    )
+    assert main_text(page, {}) == "Prices rose.\nHistory.\nRelated work\nEnd."
+
+
+def test_the_scan_alone_finds_the_article():
+    comments = f"<section><p>{_prose(4, 40)}</p><p>{_prose(5, 40)}</p></section>"
+    assert main_text(f"<div><p>{_prose(1, 9)}</p></div><article><p>{_prose(2, 30)}</p></article>{comments}", {}) == _prose(2, 30)
+    # Without an element for the article, a list of single words loses against running text.
+    costs = learn_tag_costs(["<i>x</i><i>x</i><article><p>text</p></article>"] * 50)
+    links = "<i>one</i><i>two</i>" * 20
+    assert main_text(f"{links}<p>{_prose(3, 30)}</p>{links}", costs) == _prose(3, 30)
+    assert main_text("<p>first two</p><i></i><i></i><p>other two</p>", costs) == "first two"
+
+
 def test_pages_keep_one_row_each(spark):
     pages = spark.createDataFrame([(1, "u", None), (1, "u", "<p>two words"), (None, None, "")], "page_id long, url string, html string")
     assert [r.n_chars for r in extract_main_text(pages, {}, ["page_id", "url"]).collect()] == [0, 9, 0]

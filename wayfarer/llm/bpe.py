@@ -2,13 +2,15 @@
 
 A text is cut by the tokenizer's split pattern. Distinct pieces go into matrices of byte ids, one
 per length bucket. In each round every row merges its leftmost pair of lowest rank, looked up in a
-hash table of pairs, and closes the gap; rows without a pair left are done.
+hash table of pairs, and closes the gap; rows without a pair left are done. That takes as many rounds as a
+piece has merges, each over the whole row, so very long pieces keep their pairs in a queue instead.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 #: The split pattern published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = np.int32(2**31 - 1)
+#: Bytes from which a piece is merged on its own.
+LONG_PIECE = 2048
 _PADDING, _EMPTY = np.int32(-1), np.int64(-1)
 
 
@@ -77,6 +81,7 @@ class BytePairEncoder:
             for k in range(1, len(token))
             if token[:k] in ranks and token[k:] in ranks
         ]
+        self.known_pairs = dict(pairs)
         table = np.array(pairs, np.int64).reshape(-1, 2)
         self.pairs = PairTable(table[:, 0].copy(), table[:, 1].astype(np.int32))
         self.known: dict[str, bytes] = {}
@@ -114,6 +119,33 @@ class BytePairEncoder:
                 ranks[some, side[some]] = self.pairs.find(ids[some, side[some]], ids[some, side[some] + 1])
         return done
 
+    def _merge_long(self, piece: bytes) -> bytes:
+        """The same merges for one long piece: lowest rank first, then from the left."""
+        ids = self.byte_ids[np.frombuffer(piece, np.uint8)]
+        ranks = self.pairs.find(ids[:-1], ids[1:]).tolist()
+        ids = ids.tolist()
+        before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
+        queue = [(rank, k, k + 1) for k, rank in enumerate(ranks) if rank < NO_RANK]
+        heapq.heapify(queue)
+        # A merged pair lives on in its left place; an entry counts while both places hold what they held.
+        ranks.append(NO_RANK)
+        while queue:
+            rank, left, right = heapq.heappop(queue)
+            if ids[left] < 0 or after[left] != right or ranks[left] != rank:
+                continue
+            ids[left], ids[right] = rank, -1
+            after[left] = after[right]
+            if after[left] < len(ids):
+                before[after[left]] = left
+            for place in (before[left], left):
+                if place >= 0 and after[place] < len(ids):
+                    ranks[place] = self.known_pairs.get(ids[place] << 32 | ids[after[place]], NO_RANK)
+                    if ranks[place] < NO_RANK:
+                        heapq.heappush(queue, (ranks[place], place, after[place]))
+                elif place >= 0:
+                    ranks[place] = NO_RANK
+        return np.array([i for i in ids if i >= 0], "<i4").tobytes()
+
     def _learn(self, pieces: set[str]) -> None:
         """Encode pieces not seen before, bucket by bucket."""
         buckets: dict[int, list[tuple[str, bytes]]] = {}
@@ -122,6 +154,8 @@ class BytePairEncoder:
             rank = self.ranks.get(data)
             if rank is not None:
                 self.known[piece] = rank.to_bytes(4, "little")
+            elif len(data) >= LONG_PIECE:
+                self.known[piece] = self._merge_long(data)
             else:
                 buckets.setdefault(len(data) if len(data) < 16 else 1 << len(data).bit_length(), []).append((piece, data))
         for width, members in buckets.items():

@@ -1,9 +1,10 @@
 """Main text of web pages by the best-scoring stretch of markup.
 
 A page is read as a sequence of words and tags. A word scores one point; a tag scores minus what
-labelled pages teach: how much likelier it is outside the article than inside. One linear
-scan finds the contiguous stretch with the highest total, which is the article. Elements that are never
-part of one, such as menus, forms, scripts and adverts, are left out by name.
+labelled pages teach: how much likelier it is outside the article than inside. Where a page marks its
+article with an element, that labels the rest of the page: tags within it are nearly free, and words outside
+cost a point each. One linear scan finds the contiguous stretch with the highest total, which is the article. Elements that are never part of one, such as
+menus, forms, scripts and adverts, are left out by name.
 """
 
 from __future__ import annotations
@@ -36,11 +37,22 @@ ASIDE_ROLES = frozenset(
     " menu modal nav navbar navigation newsletter notice popup promo promoted related search share sharing sidebar social"
     " sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside those in a name such as ``comment-list``; in ``share-price``, another word gives the sense.
+BOX_WORDS = frozenset(
+    "area bar block bottom box button buttons container content group header inner item items left link links list main"
+    " message outer page panel post posts right row section site slot top unit wrap wrapper".split()
+)
 ARTICLE = frozenset(["article", "main"])
 #: With an unknown tag at half a point, an element with one word, such as a table's cell, breaks even.
 UNKNOWN_TAG, LEAST_COST = 0.5, 0.01
 
 
+def _is_aside(role: str) -> bool:
+    """Whether a class, id or role names something beside the article and nothing else."""
+    words = set(re.findall(r"[^\W\d_]+", role))
+    return bool(words & ASIDE_ROLES) and words <= ASIDE_ROLES | BOX_WORDS
+
+
 def _events(page: str) -> list[tuple[str, str, bool]]:
     """``(tag, text, left out)`` in page order: a tag such as ``p`` or ``/p``, or a run of text."""
     events, opened, partner, marked = [], {}, {}, []
@@ -57,10 +69,10 @@ def _events(page: str) -> list[tuple[str, str, bool]]:
                 partner[opened[name].pop()] = len(events)
         elif name not in VOID:
             opened.setdefault(name, []).append(len(events))
-            roles = {w for m in ROLE.finditer(found[4]) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
+            roles = [name for m in ROLE.finditer(found[4]) for name in (m[1] or m[2] or m[3] or "").lower().split()]
             if name in ASIDE and not (name == "header" and any(opened.get(a) for a in ARTICLE)):
                 marked.append(len(events))
-            elif roles & ASIDE_ROLES and name not in ("html", "body", *ARTICLE):
+            elif any(map(_is_aside, roles)) and name not in ("html", "body", *ARTICLE):
                 marked.append(len(events))
         events.append((found[2] + name, ""))
     if last < len(page):
@@ -94,24 +106,35 @@ def learn_tag_costs(pages: list[str]) -> dict[str, float]:
 
 
 def fit_tag_costs(pages: DataFrame, html_col: str = "html", sample_rows: int = 1_000) -> dict[str, float]:
-    """Tag costs from at most ``sample_rows`` labelled pages, in the order of a content hash."""
+    """Tag costs from at most ``sample_rows`` distinct labelled pages, in the order of a content hash.
+
+    Only pages with a hash below a bound that fits their number are compared, so that few reach the driver.
+    """
     page = F.col(html_col)
     labelled = pages.select(page.alias("html")).where(page.rlike("(?i)<(article|main)[ >]"))
-    rows = labelled.orderBy(F.xxhash64("html"), "html").limit(sample_rows).collect()
-    return learn_tag_costs([r.html for r in rows])
+    steps = 1 << 40
+    share = min(1.0, 1.5 * sample_rows / max(1, labelled.count()))
+    few = labelled.where(F.pmod(F.xxhash64("html"), F.lit(steps)) < int(share * steps)).distinct()
+    return learn_tag_costs([r.html for r in few.orderBy(F.xxhash64("html"), "html").limit(sample_rows).collect()])
 
 
 def main_text(page: str | None, costs: dict[str, float]) -> str:
-    """The article's blocks, each on a line of its own; empty if the page has no text to keep."""
+    """The article's blocks, each on a line of its own; empty if the page has no text to keep.
+
+    Of stretches with the same total the first to reach it wins.
+    """
     events = _events(page or "")
-    best, best_span, total, start = 0.0, (0, 0), 0.0, 0
+    marked = any(tag in ARTICLE and not skipped for tag, _, skipped in events)
+    best, best_span, total, start, depth = 0.0, (0, 0), 0.0, 0, 0
     for k, (tag, text, skipped) in enumerate(events):
         if skipped:
             continue
+        if tag.lstrip("/") in ARTICLE:
+            depth = max(0, depth + (-1 if tag[0] == "/" else 1))
         if tag:
-            total -= LEAST_COST if tag.lstrip("/") in ARTICLE else costs.get(tag.lstrip("/"), UNKNOWN_TAG)
+            total -= LEAST_COST if depth or tag.lstrip("/") in ARTICLE else costs.get(tag.lstrip("/"), UNKNOWN_TAG)
         else:
-            total += len(text.split())
+            total += len(text.split()) if depth or not marked else -len(text.split())
         if total <= 0:
             total, start = 0.0, k + 1
         elif total > best:
