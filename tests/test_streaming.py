@@ -56,17 +56,6 @@ def test_cell_stream_resumes_and_matches_batch(spark, scratch):
     assert bad.count() == bad.select("msg_id").distinct().count() > 0
 
 
-def test_compacted_changes_read_the_same(spark, scratch):
-    src = data_dir("sf0.001")
-    staging, landing, root = (os.path.join(scratch, n) for n in ("staging", "landing", "state"))
-    for i, part in enumerate(_parts(spark, src, 5)):
-        _land(part, staging, landing, f"arrival-{i}")
-    handler = CellStream(spark, root, compact_every=2)
-    _run(spark, handler, landing, root, per_trigger=1)
-    assert handler.changes.snapshots.latest_version() is not None
-    _same(handler.current(), latest_vintages(read_observations(spark, src)))
-
-
 def test_replaying_a_batch_changes_nothing(spark, scratch):
     src = data_dir("sf0.001")
     log = read_observations(spark, src).dropDuplicates(["msg_id"])  # the stream deduplicates upstream
@@ -88,9 +77,8 @@ def test_panel_stream_matches_batch_build(spark, scratch):
     staging, landing, root = (os.path.join(scratch, n) for n in ("staging", "landing", "panel"))
     for i, part in enumerate(_parts(spark, src, 3)):
         _land(part, staging, landing, f"arrival-{i}")
-    handler = PanelStream(spark, root, scan_economies(spark, src), compact_every=2)
+    handler = PanelStream(spark, root, scan_economies(spark, src))
     _run(spark, handler, landing, root, per_trigger=1)
-    assert handler.panel.snapshots.latest_version() is not None
     expected = build_panel_from_log(read_observations(spark, src), scan_economies(spark, src))
     _same(handler.current().select(*PANEL_COLUMNS), expected)
 
@@ -167,14 +155,14 @@ def test_a_log_file_replaced_at_its_path_is_read_again(spark, scratch):
         assert [r.value for r in stream_latest_vintages(spark, scratch).collect()] == [value]
 
 
-def test_reads_after_a_snapshot_leave_older_batches_alone(spark, scratch):
-    # Made-up log rows, one batch each; every second batch ends in a snapshot.
-    handler = PanelStream(spark, scratch, spark.createDataFrame([("AAA", "Aland", "HIC")], "id string, name string, incomeLevel string"), compact_every=2)
-    for batch in range(5):
-        rows = [("AAA", "ST.INT.RCPT.CD", f"YR200{batch}", float(batch), 1, 1, batch)]
-        handler(handler.updates(_log(spark, rows)), batch)
-        if batch == 3:
-            handler(handler.updates(_log(spark, rows)), batch)  # replayed after its snapshot was taken
-    files = handler.changes.read().inputFiles() + handler.panel.read().inputFiles()
-    assert files and not [f for f in files if any(f"batch={old}/" in f for old in range(4))]
-    assert [r.receipts for r in handler.current().orderBy("year").collect()] == [0.0, 1.0, 2.0, 3.0, 4.0]
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
+    # Made-up log rows: the second batch has news of one economy only, and is replayed.
+    economies = spark.createDataFrame([(c, c, "HIC") for c in "ABCDEFGH"], "id string, name string, incomeLevel string")
+    handler = PanelStream(spark, scratch, economies)
+    handler(handler.updates(_log(spark, [(c, "ST.INT.RCPT.CD", "YR2001", 1.0, 1, 1, k) for k, c in enumerate("ABCDEFGH")])), 0)
+    files = lambda: set(spark.read.parquet(f"{scratch}/panel").inputFiles())
+    before = files()
+    for _ in range(2):
+        handler(handler.updates(_log(spark, [("A", "ST.INT.RCPT.CD", "YR2001", 5.0, 2, 2, 9)])), 1)
+    assert len(before - files()) == 1 and len(before) > 1
+    assert {r.country_code: r.receipts for r in handler.current().collect()} == dict.fromkeys("ABCDEFGH", 1.0) | {"A": 5.0}

@@ -43,6 +43,13 @@ def panel_from_cells(
     own and the columns are kept.
     """
     filled = mutual_impute(cells, "arrivals", "receipts", ["economy", *per], flags=flags)
+    return publish_filled(filled, economies, flags, per)
+
+
+def publish_filled(
+    filled: DataFrame, economies: DataFrame, flags: bool = False, per: tuple[str, ...] = ()
+) -> DataFrame:
+    """The panel from measures that are filled already: everything that looks at single rows only."""
     kept = filled.where(any_measure_present())
     derived = derive_metrics(kept)
     joined = enrich_entities(derived, economies, "economy")

@@ -21,7 +21,7 @@ from wayfarer.streaming.vintages import CellStream, PanelStream, await_all, read
 
 
 # Version of the state layout; a new layout starts from fresh state instead of misreading old files.
-STATE_LAYOUT = "v7"
+STATE_LAYOUT = "v8"
 
 
 def _root(spark: SparkSession, kind: str, folder: str) -> str:

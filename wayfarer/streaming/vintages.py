@@ -13,18 +13,19 @@ with their new totals. Both totals only grow, so an older vintage arriving
 late never replaces a newer one, and the current table is the maximum over
 all changes written so far.
 
-Each micro-batch writes its changed cells to a ``batch=<id>`` folder of its own
-(replacing a partial earlier attempt), so a replayed batch writes the same
-rows and restarts neither lose nor double count anything. The panel stream
-then rebuilds every economy the batch touched (a new vintage moves the
-economy's means, so any of its years may change) and commits a new panel
-version (:mod:`wayfarer.streaming.state`); keys that stop qualifying
-disappear. Rows whose period gives no usable year go to a quarantine folder
+Each micro-batch writes its changed cells to a ``batch=<id>`` folder of a plain
+partitioned table, replacing a partial earlier attempt, so a replayed batch
+writes the same rows and restarts neither lose nor double count anything. Economies are
+dealt out in buckets by a hash of their code. A new vintage moves its economy's
+means, so any of its years may change: the panel stream fills the cells of the
+buckets that a batch touched anew and replaces their partitions of the panel
+table. Rows whose period gives no usable year go to a quarantine folder
 through a second query with Spark's exactly-once file sink.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -37,12 +38,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from wayfarer.config import FIRST_YEAR, LAST_YEAR, OBSERVATION_SCHEMA, PANEL_SCHEMA, PANEL_SERIES
-from wayfarer.operators.enrich import drop_unclassified, enrich_entities
-from wayfarer.operators.reshape import standardize_columns
+from wayfarer.config import FIRST_YEAR, LAST_YEAR, OBSERVATION_SCHEMA, PANEL_SERIES
+from wayfarer.operators.impute import mutual_impute
 from wayfarer.operators.vintages import vintage_struct, with_year
-from wayfarer.plans.panel import panel_from_cells
-from wayfarer.streaming.state import VersionedTable, read_written
+from wayfarer.plans.panel import publish_filled
 
 _WINNER = StructType(
     [
@@ -61,6 +60,7 @@ CELL_CHANGE_SCHEMA = StructType(
         StructField("w", _WINNER, True),
         StructField("vintages", LongType(), True),
         StructField("batch", LongType(), True),
+        StructField("bucket", IntegerType(), True),
     ]
 )
 
@@ -79,6 +79,16 @@ QUARANTINE_SCHEMA = StructType(
 _CELL_KEYS = ["economy", "series", "year"]
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What was written to ``path`` so far: an empty table before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_log_stream(
     spark: SparkSession,
     path: str,
@@ -142,65 +152,20 @@ def cells_view(changes: DataFrame) -> DataFrame:
     )
 
 
-class CellChanges:
-    """The changed cells of every micro-batch, in ``changes/after=<snapshot>/batch=<id>``.
+class CellStream:
+    """foreachBatch handler keeping the current cell table (every series, any year).
 
-    Every ``compact_every`` batches the cells so far are folded into a
-    snapshot version, so reads scan the latest snapshot plus the changes
-    after it instead of every change ever written. Snapshots are versions of
-    a :class:`~wayfarer.streaming.state.VersionedTable`, numbered by the last
-    batch they cover, so a replayed batch rebuilds the same snapshot.
+    ``buckets`` is how many parts the economies are dealt out in; it must stay the same for a ``root``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.compact_every = compact_every
-        self.snapshots = VersionedTable(spark, f"{self.root}/_snapshots", CELL_CHANGE_SCHEMA)
-
-    def _changes(self, snapshot: int | None) -> str:
-        return f"{self.root}/changes/{self.snapshots.since(snapshot)}"
-
-    def write(self, updates: DataFrame, batch_id: int) -> None:
-        cols = [f.name for f in CELL_CHANGE_SCHEMA.fields if f.name != "batch"]
-        folder = self._changes(self.snapshots.latest_version(before=batch_id))
-        updates.select(*cols).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
-        due = self.compact_every and (batch_id + 1) % self.compact_every == 0
-        if due and self.snapshots.latest_version() != batch_id:  # a replayed batch may have its snapshot
-            self.compact(batch_id)
-
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """Snapshot and change rows covering batches up to ``up_to`` (all when None)."""
-        snap = self.snapshots.latest_version(before=None if up_to is None else up_to + 1)
-        changes = read_written(self.spark, self._changes(snap), CELL_CHANGE_SCHEMA)
-        if up_to is not None:
-            changes = changes.where(F.col("batch") <= F.lit(up_to))
-        return self.snapshots.read(snap).unionByName(changes)
-
-    def batch(self, batch_id: int) -> DataFrame:
-        """The cells one micro-batch changed."""
-        folder = self._changes(self.snapshots.latest_version(before=batch_id))
-        return self.spark.read.schema(CELL_CHANGE_SCHEMA).parquet(folder).where(F.col("batch") == F.lit(batch_id))
-
-    def compact(self, batch_id: int) -> None:
-        """Fold everything up to ``batch_id`` into one row per cell."""
-        rows = self.read(batch_id).groupBy(*_CELL_KEYS).agg(
-            F.max("w").alias("w"), F.max("vintages").alias("vintages")
-        )
-        self.snapshots.commit(rows.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
-
-
-class CellStream:
-    """foreachBatch handler keeping the current cell table (every series, any year)."""
-
     first_year: int | None = None
     last_year: int | None = None
     series: list[str] | None = None
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.changes = CellChanges(spark, f"{self.root}/cells", compact_every)
+        self.buckets = buckets
 
     @property
     def quarantine_root(self) -> str:
@@ -209,70 +174,33 @@ class CellStream:
     def updates(self, log: DataFrame) -> DataFrame:
         return cell_updates(log, self.series, self.first_year, self.last_year)
 
+    def _write(self, rows: DataFrame, path: str, replace: str) -> None:
+        """Write rows by bucket; ``replace`` the whole folder (static) or only the buckets with rows (dynamic)."""
+        bucket = F.pmod(F.xxhash64("economy"), F.lit(self.buckets)).cast("int")
+        writer = rows.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite")
+        writer.option("partitionOverwriteMode", replace).partitionBy("bucket").parquet(path)
+
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        self.changes.write(updates, batch_id)
+        self._write(updates, f"{self.root}/cells/batch={batch_id}", "static")
+
+    def changes(self) -> DataFrame:
+        """The changed cells of every batch."""
+        return read_written(self.spark, f"{self.root}/cells", CELL_CHANGE_SCHEMA)
 
     def current(self) -> DataFrame:
-        return cells_view(self.changes.read())
+        return cells_view(self.changes())
 
     def quarantined(self) -> DataFrame:
         return read_written(self.spark, self.quarantine_root, QUARANTINE_SCHEMA)
 
 
-PANEL_ROW_SCHEMA = StructType(list(PANEL_SCHEMA.fields) + [StructField("batch", LongType(), True)])
-TOUCHED_SCHEMA = StructType(
-    [StructField("country_code", StringType(), True), StructField("batch", LongType(), True)]
-)
-
-
-class PanelChanges:
-    """Panel rows rebuilt per micro-batch, keyed by the economies each batch touched.
-
-    Batch ``n`` writes the rebuilt rows of the economies it touched to
-    ``rows/after=<snapshot>/batch=<n>`` and those economies to ``touched`` likewise (an
-    economy can lose all its rows, so the touched list is what deletes
-    them). The current panel takes, for every economy, the rows of the last
-    batch that touched it. Every ``compact_every`` batches the current panel
-    becomes a snapshot version and reads start from it.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.compact_every = compact_every
-        self.snapshots = VersionedTable(spark, f"{self.root}/_snapshots", PANEL_ROW_SCHEMA)
-
-    def _read(self, name: str, schema: StructType, after: int | None, up_to: int | None) -> DataFrame:
-        df = read_written(self.spark, f"{self.root}/{name}/{self.snapshots.since(after)}", schema)
-        if up_to is not None:
-            df = df.where(F.col("batch") <= F.lit(up_to))
-        return df
-
-    def write(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        folder = f"{self.snapshots.since(self.snapshots.latest_version(before=batch_id))}/batch={batch_id}"
-        rows.select(*PANEL_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/rows/{folder}")
-        touched.select("country_code").write.mode("overwrite").parquet(f"{self.root}/touched/{folder}")
-        due = self.compact_every and (batch_id + 1) % self.compact_every == 0
-        if due and self.snapshots.latest_version() != batch_id:
-            self.snapshots.commit(self.read(batch_id).withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
-
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The panel as of batch ``up_to`` (the latest when None)."""
-        snap = self.snapshots.latest_version(before=None if up_to is None else up_to + 1)
-        base = self.snapshots.read(snap).select(*PANEL_SCHEMA.fieldNames())
-        touched = self._read("touched", TOUCHED_SCHEMA, snap, up_to)
-        last = touched.groupBy("country_code").agg(F.max("batch").alias("batch"))
-        recent = self._read("rows", PANEL_ROW_SCHEMA, snap, up_to).join(last, ["country_code", "batch"], "left_semi")
-        kept = base.join(last, "country_code", "left_anti")
-        return kept.unionByName(recent.select(*PANEL_SCHEMA.fieldNames()))
-
-
 class PanelStream(CellStream):
     """foreachBatch handler keeping panel cells and the panel itself current.
 
-    Panel rows are stored for every economy; names and income classes are
-    attached when the panel is read. An economy that is renamed or loses its class
-    changes there at once, without new log rows.
+    The panel table holds every economy and year of the log, with arrivals and receipts filled.
+    Ratios, names and income classes are attached when the panel is read, and rows without any value or
+    class are left out there, so an economy that loses its class disappears at once,
+    without new log rows.
     """
 
     def __init__(
@@ -283,14 +211,13 @@ class PanelStream(CellStream):
         first_year: int = FIRST_YEAR,
         last_year: int = LAST_YEAR,
         series: dict[str, str] | None = None,
-        compact_every: int = 16,
+        buckets: int = 16,
     ):
-        super().__init__(spark, root, compact_every)
+        super().__init__(spark, root, buckets)
         self.series_names = series or PANEL_SERIES
         self.series = list(self.series_names)
         self.first_year, self.last_year = first_year, last_year
         self.economies = economies
-        self.panel = PanelChanges(spark, f"{self.root}/panel", compact_every)
 
     def _wide(self, cells: DataFrame) -> DataFrame:
         return cells.groupBy("economy", "year").agg(
@@ -301,20 +228,16 @@ class PanelStream(CellStream):
         )
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        self.changes.write(updates, batch_id)
-        touched = self.changes.batch(batch_id).select("economy").distinct()
-        cells = cells_view(self.changes.read(batch_id).join(touched, "economy", "left_semi"))
-        unnamed = touched.select(
-            F.col("economy").alias("id"), F.lit("").alias("name"), F.lit("any").alias("incomeLevel")
-        )
-        rebuilt = panel_from_cells(self._wide(cells).repartition("economy"), unnamed)
-        self.panel.write(rebuilt, touched.withColumnRenamed("economy", "country_code"), batch_id)
+        super().__call__(updates, batch_id)
+        changes = self.changes()
+        touched = [r.bucket for r in changes.where(F.col("batch") == batch_id).select("bucket").distinct().collect()]
+        cells = cells_view(changes.where(F.col("bucket").isin(touched)))
+        self._write(mutual_impute(self._wide(cells)), f"{self.root}/panel", "dynamic")
 
     def current(self) -> DataFrame:
-        rows = self.panel.read().drop("country_name", "income_level")
-        named = enrich_entities(rows.withColumnRenamed("country_code", "economy"), self.economies, "economy")
-        panel = drop_unclassified(standardize_columns(named, drop=[]), "income_level")
-        return panel.select(*PANEL_SCHEMA.fieldNames())
+        measures = [StructField(name, DoubleType(), True) for name in self.series_names.values()]
+        keys = [StructField("economy", StringType(), True), StructField("year", IntegerType(), True)]
+        return publish_filled(read_written(self.spark, f"{self.root}/panel", StructType(keys + measures)), self.economies)
 
 
 def run_stream(
