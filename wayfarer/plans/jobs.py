@@ -29,7 +29,7 @@ from wayfarer.functions import labels
 from wayfarer.functions.arithmetic import normalize_missing as _normalize
 from wayfarer.functions.arithmetic import safe_divide as _safe_divide
 from wayfarer.functions.arithmetic import safe_percent as _safe_percent
-from wayfarer.operators import narrative, ranking, select, summary, trend, vintages
+from wayfarer.operators import development, narrative, ranking, select, summary, trend, vintages
 from wayfarer.operators.enrich import drop_unclassified as drop_unclassified_rows
 from wayfarer.operators.enrich import enrich_entities as join_entities
 from wayfarer.operators.enrich import reporting_rows
@@ -360,6 +360,11 @@ def revision_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.revision_report(read_observations(spark, folder))
 
 
+def first_release_error(spark: SparkSession, folder: str) -> DataFrame:
+    """How far first published figures lie from the current ones, per economy and series."""
+    return quality.first_release_error(read_observations(spark, folder))
+
+
 def panel_diff(spark: SparkSession, folder: str) -> DataFrame:
     """How a fresh build from the extract differs from the published panel, key by key."""
     fresh = panels.build_panel(read_table(spark, folder, "indicator_extract"), load_economies(spark, folder))
@@ -516,6 +521,16 @@ def shock_impact(spark: SparkSession, folder: str, end_year: int = LAST_YEAR - 1
     return trend.shock_impact(totals, end_year, shock_year)
 
 
+def receipts_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each yearly change in receipts by visitor numbers and spending, and its share in overall growth."""
+    return development.receipts_drivers(_reporting(spark, folder))
+
+
+def tourism_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Indexes of receipts and arrivals per region and for the world, free of changes in coverage."""
+    return development.tourism_index(_reporting(spark, folder), read_table(spark, folder, "economies"))
+
+
 def group_report(spark: SparkSession, folder: str) -> DataFrame:
     """Totals and ratios per year for the world, regions, income classes and both together."""
     return summary.group_report(_reporting(spark, folder), read_table(spark, folder, "economies"))

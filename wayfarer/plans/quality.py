@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wayfarer.config import FIRST_YEAR, LAST_YEAR, MEASURES, PANEL_COLUMNS, PANEL_SERIES
 from wayfarer.functions.arithmetic import differs, normalize_missing, safe_divide, safe_percent
 from wayfarer.operators.enrich import is_classified
-from wayfarer.operators.vintages import with_year
+from wayfarer.operators.vintages import vintage_struct, with_year
 
 
 def series_coverage(
@@ -87,6 +87,29 @@ def revision_report(log: DataFrame) -> DataFrame:
     )
 
 
+def first_release_error(log: DataFrame) -> DataFrame:
+    """Per economy and series, how far first published figures lie from the current ones.
+
+    A cell's first figure is its earliest vintage with a value. ``withdrawn`` counts cells whose current
+    value is NULL; ``compared`` those with a first figure other than 0 that a later message has replaced.
+    ``bias_pct`` and ``error_pct`` are the mean signed and absolute deviation over them, in percent of the first figure.
+    First and current vintage come from one aggregation with partial results before its shuffle.
+    """
+    cells = with_year(log).where(F.col("year").isNotNull()).groupBy("economy", "series", "year").agg(
+        F.min(F.when(normalize_missing("value").isNotNull(), vintage_struct())).alias("first"),
+        F.max(vintage_struct()).alias("now"),
+    )
+    first, now = F.col("first.value"), F.col("now.value")
+    replaced = (first != 0) & (F.col("now.msg_id") != F.col("first.msg_id"))
+    deviation = F.when(replaced, 100 * (now - first) / F.abs(first))
+    return cells.groupBy("economy", "series").agg(
+        F.count(deviation).alias("compared"),
+        F.count_if(first.isNotNull() & now.isNull()).alias("withdrawn"),
+        F.avg(deviation).alias("bias_pct"),
+        F.avg(F.abs(deviation)).alias("error_pct"),
+    )
+
+
 def panel_diff(published: DataFrame, fresh: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Keys added, removed or changed by a fresh build, with the columns that changed.
 
