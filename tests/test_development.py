@@ -1,12 +1,14 @@
-"""Drivers, chained indexes and first-release errors worked out by hand on made-up rows."""
+"""Drivers, constant prices, suspect changes, chained indexes and first-release errors worked out by hand on made-up rows."""
 
 import datetime as dt
 
 import pytest
 
-from wayfarer.config import ECONOMIES_SCHEMA, OBSERVATION_SCHEMA
+from wayfarer.config import ECONOMIES_SCHEMA, EXTRACT_SCHEMA, OBSERVATION_SCHEMA
 from wayfarer.operators.development import receipts_drivers, tourism_index
-from wayfarer.plans.quality import first_release_error
+from wayfarer.operators.ranking import group_medians
+from wayfarer.plans.panel import constant_price_panel
+from wayfarer.plans.quality import first_release_error, suspect_changes
 
 SCHEMA = "country_code string, year int, receipts double, arrivals double"
 
@@ -42,3 +44,34 @@ def test_first_figures_are_compared_with_later_messages_only(spark):
     ]
     found = {r.economy: tuple(r)[2:] for r in first_release_error(spark.createDataFrame(rows, OBSERVATION_SCHEMA)).collect()}
     assert found == {"A": (2, 1, pytest.approx(10.0), pytest.approx(30.0)), "B": (0, 0, None, None)}
+
+
+def _extract(spark, rows):
+    return spark.createDataFrame([(e, s, *[cells.get(y) for y in range(2000, 2021)]) for e, s, cells in rows], EXTRACT_SCHEMA)
+
+
+def test_money_at_constant_prices(spark):
+    extract = _extract(spark, [
+        ("A", "ST.INT.RCPT.CD", {2010: 100.0, 2011: 100.0, 2012: 100.0}),
+        ("A", "EC.CPI.TOTL", {2010: 50.0, 2011: 100.0, 2012: 0.0, 2013: 50.0}),
+        ("A", "EC.FX.USD", {2010: 2.0, 2011: 3.0, 2012: 3.0}),
+    ])
+    economies = spark.createDataFrame([("A", "a", None, "HIC", None, None, None, None, False)], ECONOMIES_SCHEMA)
+    found = {r.year: (r.price_factor, r.real_receipts) for r in constant_price_panel(extract, economies).collect()}
+    # Prices double while the currency loses a third of its value; an index of 0 gives no factor.
+    assert found == {2010: (1.0, 100.0), 2011: (0.75, 75.0), 2012: (None, None)}
+
+
+def test_medians_of_odd_even_and_tied_groups(spark):
+    groups = {"odd": [3, 1, 2], "even": [4, 1, 2, 9], "tied": [5] * 7, "one": [6], "none": []}
+    rows = [(g, None if v is None else float(v)) for g, values in groups.items() for v in [*values, None]]
+    found = group_medians(spark.createDataFrame(rows, "g string, v double"), ["g"], "v").collect()
+    assert {r.g: r["median"] for r in found} == {"odd": 2.0, "even": 3.0, "tied": 5.0, "one": 6.0}
+
+
+def test_only_changes_unlike_the_others_are_suspect(spark):
+    # Everyone falls by half in 2001, more or less; X falls to nothing, and Y's fall is only large in dollars.
+    usual = {chr(65 + k): {2000: 100.0, 2001: 50.0 + k} for k in range(9)}
+    rows = usual | {"X": {2000: 100.0, 2001: 0.0}, "Y": {2000: 1e9, 2001: 0.54e9}, "Z": {2000: 0.0, 2001: 0.0}}
+    found = suspect_changes(_extract(spark, [(e, "ST.INT.ARVL", cells) for e, cells in rows.items()])).collect()
+    assert [(r.economy, r.year, r.change) for r in found] == [("X", 2001, -1.0)] and found[0].score < -6

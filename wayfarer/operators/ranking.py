@@ -110,3 +110,16 @@ def sort_by_measure(
     order = [F.col(value).desc_nulls_last(), F.col(entity).asc(), F.col(period).asc()]
     ranked = global_positions(long, [metric], order)
     return ranked.select(metric, "position", entity, period, value)
+
+
+def group_medians(df: DataFrame, group: list[str], value: str, median: str = "median") -> DataFrame:
+    """The exact median of each group's non-NULL values, one row per group.
+
+    It is read off the values' global positions, so that a few huge groups are spread over
+    all tasks. The median of an even number of values is the mean of the middle two.
+    """
+    placed = global_positions(df.where(F.col(value).isNotNull()).select(*group, value), group, [F.col(value).asc()])
+    sizes = placed.groupBy(*group).agg(F.count("*").alias("__n"))
+    low, high = F.floor((F.col("__n") + 1) / 2), F.floor(F.col("__n") / 2) + 1
+    middle = placed.join(sizes, group).where((F.col("position") == low) | (F.col("position") == high))
+    return middle.groupBy(*group).agg(F.avg(value).alias(median))

@@ -360,6 +360,17 @@ def revision_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.revision_report(read_observations(spark, folder))
 
 
+def constant_price_panel(spark: SparkSession, folder: str, base_year: int = 2010) -> DataFrame:
+    """Receipts, GDP and spend per visitor at the prices and exchange rates of the base year."""
+    extract = read_table(spark, folder, "indicator_extract")
+    return panels.constant_price_panel(extract, load_economies(spark, folder), base_year)
+
+
+def suspect_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly changes in the extract that stand far out from all other economies' changes."""
+    return quality.suspect_changes(read_table(spark, folder, "indicator_extract"))
+
+
 def first_release_error(spark: SparkSession, folder: str) -> DataFrame:
     """How far first published figures lie from the current ones, per economy and series."""
     return quality.first_release_error(read_observations(spark, folder))

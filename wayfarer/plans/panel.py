@@ -9,7 +9,7 @@ passes share that one partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.config import FIRST_YEAR, LAST_YEAR, MEASURES, PANEL_COLUMNS, PANEL_SERIES
@@ -127,6 +127,34 @@ def restated_values(panels: DataFrame, last_year: int, tolerance: float = 1e-9)
     return changes.where(differs("old_value", "new_value", tolerance))
 
 
+def constant_price_panel(
+    extract: DataFrame,
+    economies: DataFrame,
+    base_year: int = 2010,
+    price_series: str = "EC.CPI.TOTL",
+    exchange_series: str = "EC.FX.USD",
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
+    """The panel's money at the prices and exchange rates of one year.
+
+    ``price_factor`` turns a year's US dollars into local money, takes out the rise in prices since the
+    base year and turns the result back at the base year's rate. It is NULL, as are the restated values, where a
+    price index or rate is missing or 0. Prices and rates are pivoted with the panel's series in one pass and never filled.
+    """
+    series = PANEL_SERIES | {price_series: "price", exchange_series: "rate"}
+    cells = pivot_extract(extract, first_year, last_year, series)
+    economy = Window.partitionBy("economy")
+    known = lambda name: F.nullif(F.col(name), F.lit(0.0))
+    base = lambda name: F.max(F.when(F.col("year") == base_year, known(name))).over(economy)
+    factor = known("rate") / base("rate") * (base("price") / known("price"))
+    filled = mutual_impute(cells.withColumn("price_factor", factor), "arrivals", "receipts", "economy")
+    panel = publish_filled(filled, economies, per=("price_factor",))
+    money = {"real_receipts": "receipts", "real_gdp": "gdp", "real_spend": "rcpt_per_arvl"}
+    restated = [(F.col(column) * F.col("price_factor")).alias(name) for name, column in money.items()]
+    return panel.select("country_code", "year", "price_factor", *restated)
+
+
 def imputation_audit(
     extract: DataFrame,
     economies: DataFrame,

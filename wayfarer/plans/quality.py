@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from wayfarer.config import FIRST_YEAR, LAST_YEAR, MEASURES, PANEL_COLUMNS, PANEL_SERIES
 from wayfarer.functions.arithmetic import differs, normalize_missing, safe_divide, safe_percent
 from wayfarer.operators.enrich import is_classified
+from wayfarer.operators.ranking import group_medians
+from wayfarer.operators.reshape import unpivot_periods
 from wayfarer.operators.vintages import vintage_struct, with_year
 
 
@@ -110,6 +112,37 @@ def first_release_error(log: DataFrame) -> DataFrame:
     )
 
 
+def suspect_changes(
+    extract: DataFrame,
+    series: dict[str, str] | None = None,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+    least_score: float = 6.0,
+) -> DataFrame:
+    """Yearly changes of the source's figures that stand far out from all other economies' changes.
+
+    A change is the difference of two neighbouring years' values over their sum, so a drop to 0 counts
+    like any other and scale doesn't matter. Its score is the distance from the median change of the series and
+    year, in median distances. Changes that all economies share are typical and not listed.
+    """
+    keys, columns = ["series", "year"], [f"YR{y}" for y in range(first_year, last_year + 1)]
+    rows = extract.where(F.col("series").isin(list(series or PANEL_SERIES))).select("economy", "series", *columns)
+    cells = unpivot_periods(rows, ["economy", "series"], columns).groupBy("economy", "series", "year").agg(F.avg("value").alias("value"))
+    t = Window.partitionBy("economy", "series").orderBy("year")
+    pairs = cells.where("value is not null").withColumns(
+        {"previous_value": F.lag("value").over(t), "year_before": F.lag("year").over(t)}
+    )
+    total = F.col("value") + F.col("previous_value")
+    changes = pairs.where("year_before = year - 1 and value >= 0 and previous_value >= 0").where(total > 0)
+    changes = changes.withColumn("change", (F.col("value") - F.col("previous_value")) / total)
+    typical = group_medians(changes, keys, "change", "typical_change")
+    apart = changes.join(typical, keys).withColumn("apart", F.abs(F.col("change") - F.col("typical_change")))
+    spread = group_medians(apart, keys, "apart", "spread").where("spread >= 1e-9")
+    score = (F.col("change") - F.col("typical_change")) / F.col("spread")
+    scored = apart.join(spread, keys).withColumn("score", score).where(F.abs("score") > least_score)
+    return scored.select("economy", *keys, "previous_value", "value", "change", "typical_change", "score")
+
+
 def panel_diff(published: DataFrame, fresh: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Keys added, removed or changed by a fresh build, with the columns that changed.
 
