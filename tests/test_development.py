@@ -1,12 +1,15 @@
 """Drivers, constant prices, suspect changes, chained indexes and first-release errors worked out by hand on made-up rows."""
 
 import datetime as dt
+import statistics
 
 import pytest
 
+from conftest import data_dir
 from wayfarer.config import ECONOMIES_SCHEMA, EXTRACT_SCHEMA, OBSERVATION_SCHEMA
-from wayfarer.operators.development import receipts_drivers, tourism_index
+from wayfarer.operators.development import receipts_drivers, tourism_forecast, tourism_index
 from wayfarer.operators.ranking import group_medians
+from wayfarer.plans import jobs
 from wayfarer.plans.panel import constant_price_panel
 from wayfarer.plans.quality import first_release_error, suspect_changes
 
@@ -75,3 +78,23 @@ def test_only_changes_unlike_the_others_are_suspect(spark):
     rows = usual | {"X": {2000: 100.0, 2001: 0.0}, "Y": {2000: 1e9, 2001: 0.54e9}, "Z": {2000: 0.0, 2001: 0.0}}
     found = suspect_changes(_extract(spark, [(e, "ST.INT.ARVL", cells) for e, cells in rows.items()])).collect()
     assert [(r.economy, r.year, r.change) for r in found] == [("X", 2001, -1.0)] and found[0].score < -6
+
+
+def test_forecasts_follow_constant_growth_and_ignore_later_years(spark):
+    grows = [("A", y, 100 * 1.1 ** (y - 2000), None) for y in (2000, 2001, 2003, 2005)]
+    others = [("B", 2004, 7.0, float("nan")), ("C", 2001, 5.0, 1.0), ("C", 2002, 5.0, 1.0), ("C", 2003, 5.0, 1.0), ("C", 2004, 5.0, 0.0)]
+    later = [("A", 2006, 1.0, None), ("A", 2007, 9.0, 5.0), ("D", 2006, 3.0, None)]
+    found = lambda rows: {(r.country_code, r.metric): tuple(r)[2:] for r in tourism_forecast(spark.createDataFrame(rows, SCHEMA), 2005).collect()}
+    with_later, without = found(grows + others + later), found(grows + others)
+    assert with_later["A", "receipts"] == (pytest.approx(100 * 1.1**5), pytest.approx(100 * 1.1**6), 1.0)
+    assert without == {key: (last, forecast, None) for key, (last, forecast, _) in with_later.items()}
+    assert without["B", "receipts"][:2] == (7.0, 7.0) and without["C", "arrivals"][:2] == (0.0, 0.0)
+    assert without["C", "receipts"][1] == pytest.approx(5.0) and len(without) == 4
+
+
+@pytest.mark.parametrize("last_year", [2014, 2018])
+def test_forecasts_beat_the_last_value(spark, last_year):
+    rows = jobs.tourism_forecast(spark, data_dir("sf0.1"), last_year).where("actual > 0").collect()
+    for metric in ("arrivals", "receipts"):
+        error = lambda field: statistics.median(abs(r[field] - r.actual) / r.actual for r in rows if r.metric == metric)
+        assert error("forecast") <= 0.9 * error("last_value")

@@ -87,3 +87,28 @@ def tourism_index(
         ((F.col("ratio") - 1) * 100).alias("growth_pct"),
         F.when(~broken, 100 * F.coalesce(F.product("ratio").over(so_far), F.lit(1.0))).alias("index"),
     )
+
+
+def tourism_forecast(reporting: DataFrame, last_year: int, least_years: int = 4) -> DataFrame:
+    """Arrivals and receipts of the year after ``last_year``, forecast from the years up to it.
+
+    An economy's values follow a line in logarithms, a constant yearly growth, and single years scatter around it;
+    the line's next point forecasts better than the last value. Series with fewer than ``least_years`` positive values,
+    or that ended at 0 or below, keep their last value, and none falls below 0. ``actual`` is what the forecast year
+    really had, NULL if nothing is stored. Later years have no part in the forecast.
+    """
+    rows = _yearly(reporting).unpivot(["country_code", "year"], ["arrivals", "receipts"], "metric", "value")
+    rows = rows.where(F.col("value").isNotNull())
+    # Years count from the forecast year, so that the line's height there is its intercept.
+    ahead = F.col("year") - F.lit(last_year + 1)
+    known = ahead < 0
+    log = F.when(known & (F.col("value") > 0), F.ln("value"))
+    series = rows.groupBy("country_code", "metric").agg(
+        F.max(F.when(known, F.struct("year", "value"))).getField("value").alias("last_value"),
+        F.regr_intercept(log, ahead.cast("double")).alias("line"),
+        F.count(log).alias("years"),
+        F.max(F.when(ahead == 0, F.col("value"))).alias("actual"),
+    )
+    on_line = (F.col("years") >= least_years) & (F.col("last_value") > 0)
+    forecast = F.when(on_line, F.exp("line")).otherwise(F.greatest("last_value", F.lit(0.0)))
+    return series.where("last_value is not null").select("country_code", "metric", "last_value", forecast.alias("forecast"), "actual")

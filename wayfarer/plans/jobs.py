@@ -542,6 +542,11 @@ def tourism_index(spark: SparkSession, folder: str) -> DataFrame:
     return development.tourism_index(_reporting(spark, folder), read_table(spark, folder, "economies"))
 
 
+def tourism_forecast(spark: SparkSession, folder: str, last_year: int = LAST_YEAR - 2) -> DataFrame:
+    """Arrivals and receipts of every economy forecast one year ahead, beside what really happened."""
+    return development.tourism_forecast(_reporting(spark, folder), last_year)
+
+
 def group_report(spark: SparkSession, folder: str) -> DataFrame:
     """Totals and ratios per year for the world, regions, income classes and both together."""
     return summary.group_report(_reporting(spark, folder), read_table(spark, folder, "economies"))
