@@ -271,8 +271,8 @@ def test_models_on_held_out_rows(spark):
     assert right(jobs.identify_languages(spark, folder).join(langs, "doc_id"), "lang_pred", "lang") > 0.95
     toxic = jobs.toxicity_scores(spark, folder).join(labels, "doc_id").where("held_out")
     counts = {(r.toxic, r.predicted): r["count"] for r in toxic.groupBy("toxic", "predicted").count().collect()}
-    assert counts[1, 1] / (counts[1, 1] + counts[1, 0]) > 0.6
-    assert counts.get((0, 1), 0) / (counts[0, 0] + counts.get((0, 1), 0)) < 0.03
+    assert counts[1, 1] / (counts[1, 1] + counts[1, 0]) > 0.85
+    assert counts.get((0, 1), 0) / (counts[0, 0] + counts.get((0, 1), 0)) < 0.01
 
 
 def test_short_toxic_words_count(spark):

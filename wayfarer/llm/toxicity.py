@@ -1,9 +1,10 @@
 """Toxicity scores by compression distance.
 
-Two small zstandard dictionaries are trained on labelled texts: one of words that mark toxic texts,
+Small zstandard dictionaries are trained on labelled texts in pairs: one of words that mark toxic texts,
 one of ordinary words, near misses first. A window is one word within a fixed context that both
 dictionaries know. A window that the toxic dictionary compresses better speaks for toxicity. How
-many windows do so, and by what share of the word, is turned into a probability by calibrated weights.
+many windows do so, and by how many bytes, is turned into a probability by calibrated weights. Each pair
+is calibrated on texts that its dictionaries have not seen, and the pairs' verdicts are averaged.
 """
 
 from __future__ import annotations
@@ -22,12 +23,17 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Ends both dictionaries, and stands before and after the word in every window: zstandard leaves short inputs as they
 #: are and starts no match in the last bytes, where a short word would go unseen.
 CONTEXT = b"0123456789 abcdefghijklmnopqrstuvwxyz 9876543210 "
-#: Steps in which the saved share of a word is counted.
+#: Stands around every word, in dictionaries and windows. A match always starts with it, so a match costs the same in both
+#: dictionaries, and every further letter that one of them knows saves a whole byte.
+MARK = b" " + b"\t" * 10 + b" "
+#: Saved bytes of a word are counted up to this many.
 DEEPEST = 8
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityView:
+    """A pair of dictionaries and the weights that turn its windows into log odds."""
+
     toxic: bytes
     ordinary: bytes
     weights: tuple[float, ...]
@@ -52,12 +58,12 @@ def _dictionaries(texts: list[set[str]], labels: np.ndarray, size: int, least: i
     chosen = set(toxic)
     close = sorted((w for w in words[0] if w not in chosen and score(w)), key=lambda w: (words[0][w], w))
     common = sorted((w for w in words[0] if w not in chosen), key=lambda w: (words[0][w], w))
-    join = lambda found, most: (" " + " ".join(found) + " ").encode()[-most:]
+    join = lambda found, most: (" " + " ".join(found) + " ").encode()[-most:].replace(b" ", MARK)
     return join(toxic, size) + CONTEXT, join(close, size // 3) + join(common, size - size // 3) + CONTEXT
 
 
 class _Distance:
-    """The share of a word, in steps, that the toxic dictionary saves; words of one batch are compressed once."""
+    """How many bytes of a word the toxic dictionary saves; words of one batch are compressed once."""
 
     def __init__(self, toxic: bytes, ordinary: bytes, level: int = 12):
         self.compress = []
@@ -77,11 +83,8 @@ class _Distance:
         for word, n in Counter(WORD.findall((text or "").lower())).items():
             saved = self.known.get(word)
             if saved is None:
-                content = word.encode() + b" "
-                window = CONTEXT + b" " + content + CONTEXT
-                less = len(ordinary(window)) - len(toxic(window))
-                # One byte is within the rounding of the compressed size.
-                saved = min(max(round(DEEPEST * less / len(content)), 1), DEEPEST) if less > 1 else 0
+                window = CONTEXT + MARK + word.encode() + MARK + CONTEXT
+                saved = min(max(len(ordinary(window)) - len(toxic(window)), 0), DEEPEST)
                 self.known[word] = saved
             counts[saved] += n
         beyond = np.cumsum(counts[::-1])[::-1]
@@ -102,14 +105,16 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     sample_rows: int = 6_000,
-    dictionary_bytes: int = 8_000,
+    dictionary_bytes: int = 12_000,
     lift: float = 10.0,
-) -> ToxicityModel:
-    """Train both dictionaries and the calibration on labelled texts.
-
-    At most ``sample_rows`` distinct texts are read, in the order of a text hash. The calibration sees
-    each half of them through dictionaries of the other half. Null texts and labels are left
-    out. Without a text of either label every score is the share of toxic rows.
+    folds: int = 2,
+) -> list[ToxicityView]:
+    """Train a pair of dictionaries and its calibration for each fold of the labelled texts.
+
+    At most ``sample_rows`` rows are read, in the order of a text hash. Each fold calibrates the
+    dictionaries of the others, which hold ``dictionary_bytes`` of words each. Null texts and labels are
+    left out, and a text with both labels counts as toxic. Without a text of either label every
+    score is the share of toxic rows.
     """
     rows = (
         labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
@@ -121,23 +126,22 @@ def fit_toxicity(
     unique = {r.text: int(r.label > 0) for r in rows}
     texts, labels = list(unique), np.array(list(unique.values()), int)
     words = [set(WORD.findall(t.lower())) for t in texts]
-    least = max(2, round(0.012 * labels.sum()))
     if labels.sum() in (0, len(labels)):
         share = (labels.sum() + 0.5) / (len(labels) + 1)
-        return ToxicityModel(CONTEXT, CONTEXT, (*[0.0] * (2 * DEEPEST), float(np.log(share / (1 - share)))))
-    half, features = np.arange(len(texts)) % 2, np.zeros((len(texts), 2 * DEEPEST + 1))
-    for side in (0, 1):
-        learn = np.flatnonzero(half != side)
-        pair = _dictionaries([words[k] for k in learn], labels[learn], dictionary_bytes, max(2, least // 2), lift)
+        return [ToxicityView(CONTEXT, CONTEXT, (*[0.0] * (2 * DEEPEST), float(np.log(share / (1 - share)))))]
+    fold, views = np.arange(len(texts)) % folds, []
+    for own in range(folds):
+        learn, unseen = np.flatnonzero(fold != own), np.flatnonzero(fold == own)
+        least = max(2, round(0.012 * labels[learn].sum()))
+        pair = _dictionaries([words[k] for k in learn], labels[learn], dictionary_bytes, least, lift)
         distance = _Distance(*pair)
-        for k in np.flatnonzero(half == side):
-            features[k] = distance.features(texts[k])
-    toxic, ordinary = _dictionaries(words, labels, dictionary_bytes, least, lift)
-    return ToxicityModel(toxic, ordinary, tuple(_logistic(features, labels).tolist()))
+        features = np.array([distance.features(texts[k]) for k in unseen]).reshape(-1, 2 * DEEPEST + 1)
+        views.append(ToxicityView(*pair, tuple(_logistic(features, labels[unseen]).tolist())))
+    return views
 
 
 def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, id_cols: list[str], text_col: str = "text", threshold: float = 0.3
+    docs: DataFrame, model: list[ToxicityView], id_cols: list[str], text_col: str = "text", threshold: float = 0.3
 ) -> DataFrame:
     """``id_cols``, ``score`` (0 to 1) and ``predicted`` (1 from the threshold on) for every row.
 
@@ -146,10 +150,11 @@ def score_toxicity(
     """
 
     def score(batches):
-        distance, weights = _Distance(model.toxic, model.ordinary), np.array(model.weights)
+        views = [(_Distance(v.toxic, v.ordinary), np.array(v.weights)) for v in model]
         for batch in batches:
-            distance.forget()
-            rows = [distance.features(t.as_py()) @ weights for t in batch.column(0)]
+            for distance, _ in views:
+                distance.forget()
+            rows = [sum(d.features(t) @ w for d, w in views) / len(views) for t in batch.column(0).to_pylist()]
             found = 1 / (1 + np.exp(-np.clip(np.array(rows, float), -30, 30)))
             yield pa.record_batch(
                 [*batch.columns[1:], pa.array(found), pa.array((found >= threshold).astype(np.int32))],
