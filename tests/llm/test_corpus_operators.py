@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from conftest import data_dir
 from wayfarer.llm import jobs
 from wayfarer.llm.bpe import SPLIT, BytePairEncoder, encode_texts, read_ranks
 from wayfarer.llm.components import connected_components
-from wayfarer.llm.decontaminate import find_benchmark_passages
+from wayfarer.llm.decontaminate import RADIUS, ItemIndex, _BlockIndex, find_benchmark_passages
 from wayfarer.llm.language import fit_language_dictionaries, identify_language
 from wayfarer.llm.line_dedup import remove_repeated_passages
 from wayfarer.llm.main_text import extract_main_text, learn_tag_costs, main_text
@@ -93,6 +94,24 @@ def test_benchmark_passages_are_found_and_others_are_not(spark):
     found = find_benchmark_passages(_docs(spark, texts), benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 3)]
     assert {r.doc_id: r.start_word for r in found}[2] == 39
+    in_parts = find_benchmark_passages(_docs(spark, texts), benchmark, part_words=70).collect()
+    assert sorted((r.doc_id, r.item_id) for r in in_parts) == sorted((r.doc_id, r.item_id) for r in found)
+    assert find_benchmark_passages(_docs(spark, texts).limit(0), benchmark).count() == 0
+    assert find_benchmark_passages(_docs(spark, texts), benchmark.limit(0)).count() == 0
+
+
+def test_hamming_index_equals_comparing_all_fingerprints():
+    rng = np.random.default_rng(4)
+    prints = rng.integers(0, 1 << 64, 300, np.uint64)
+    prints[50:80] = prints[0]
+    windows = rng.integers(0, 1 << 64, 900, np.uint64)
+    for k in range(600):
+        flipped = rng.choice(64, k % 15, replace=False).astype(np.uint64)
+        windows[k] = prints[k % 300] ^ np.bitwise_or.reduce(np.uint64(1) << flipped, initial=np.uint64(0))
+    indexes = [_BlockIndex(values) for values in ItemIndex._blocks(prints)]
+    distance = np.bitwise_count(windows[:, None] ^ prints)
+    expected = [(w, p, distance[w, p]) for w, p in np.argwhere(distance <= RADIUS)]
+    assert list(ItemIndex._near(windows, prints, indexes, part=128)) == expected and len(expected) > 450
 
 
 def test_bpe_equals_tiktoken_and_decodes_to_the_text(spark):
