@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from wayfarer.config import ECONOMIES_SCHEMA, EXTRACT_SCHEMA, OBSERVATION_SCHEMA
-from wayfarer.operators.vintages import latest_vintages, vintage_history
+from wayfarer.operators.impute import mutual_impute
+from wayfarer.operators.vintages import cells_at_instants, latest_vintages, vintage_history
 from wayfarer.plans import jobs
 from wayfarer.plans.history import ranking_history
 from wayfarer.plans.panel import build_panel_from_log, panels_before_and_after, restated_values
@@ -83,6 +84,14 @@ def test_ranking_history_scans_the_log_once(spark):
     assert plan.count("msg_id#") and plan.count("Relation [economy") == 1
 
 
+def test_instants_are_spread_after_the_last_move_by_economy(spark):
+    log = spark.createDataFrame(_log(random.Random(4)), OBSERVATION_SCHEMA)
+    times = [int(START.replace(tzinfo=dt.timezone.utc).timestamp()) + 86400 * d for d in range(1, 41)]
+    filled = mutual_impute(cells_at_instants(log, times), "arrivals", "receipts", ["economy", "instant"])
+    plan = filled._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate explode")]
+
+
 def _extract(spark, rows):
     wide = [(e, s, *[cells.get(y) for y in range(2000, 2021)]) for e, s, cells in rows]
     return spark.createDataFrame(wide, EXTRACT_SCHEMA)

@@ -110,7 +110,9 @@ def cells_at_instants(
     ``instants`` are seconds since 1970 in ascending order; ``instant`` counts
     them from 0. The log is read once: each message is reduced to the latest
     vintage per cell and first instant that knows it, and only these few rows
-    are spread over the later instants. Messages that land after the last
+    move, by economy. There the best vintage so far is carried forward and its
+    bare values are spread over the instants, so work per economy that
+    follows needs no further shuffle. Messages that land after the last
     instant are left out.
     """
     series = series or PANEL_SERIES
@@ -126,9 +128,17 @@ def cells_at_instants(
     steps = rows.groupBy("economy", "year", "known_from").agg(
         *[F.max(F.when(F.col("series") == code, vintage_struct())).alias(name) for code, name in series.items()]
     )
-    spread = steps.withColumn("instant", F.explode(F.sequence("known_from", F.lit(len(instants) - 1))))
-    return spread.groupBy("instant", "economy", "year").agg(
-        *[F.max(name).getField("value").alias(name) for name in series.values()]
+    in_order = Window.partitionBy("economy", "year").orderBy("known_from")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = steps.repartition("economy").select(
+        "economy",
+        "year",
+        "known_from",
+        (F.lead("known_from", 1, len(instants)).over(in_order) - 1).alias("known_to"),
+        *[F.max(name).over(so_far).getField("value").alias(name) for name in series.values()],
+    )
+    return states.select(
+        F.explode(F.sequence("known_from", "known_to")).alias("instant"), "economy", "year", *series.values()
     )
 
 

@@ -15,12 +15,16 @@ def ranking_history(log: DataFrame, economies: DataFrame, instants: list[int], k
 
     ``instants`` are seconds since 1970 in ascending order. One pass over the log gives the
     cells of all instants, and gaps are filled per instant and economy, so the panels of a year of
-    refreshes cost one plan instead of one build each. ``previous_rank`` is the name's rank
+    refreshes cost one plan instead of one build each. Totals move as one row per name and year
+    that holds all instants. ``previous_rank`` is the name's rank
     for the same year at the preceding instant, NULL where it wasn't listed. That window runs
     over the lists only, ``k`` rows per instant and year.
     """
     panel = panel_from_cells(cells_at_instants(log, instants), economies, per=("instant",))
-    totals = panel.groupBy("instant", "country_name", "year").agg(F.coalesce(F.sum("receipts"), F.lit(0.0)).alias("receipts"))
+    receipts = F.coalesce("receipts", F.lit(0.0))
+    sums = [F.sum(F.when(F.col("instant") == k, receipts)) for k in range(len(instants))]
+    totals = panel.groupBy("country_name", "year").agg(F.array(*sums).alias("sums"))
+    totals = totals.select("country_name", "year", F.posexplode("sums").alias("instant", "receipts")).where("receipts is not null")
     listed = top_k(totals, ["instant", "year"], "receipts", k, ["country_name"])
     same = Window.partitionBy("year", "country_name").orderBy("instant")
     stayed = F.lag("instant").over(same) == F.col("instant") - 1
