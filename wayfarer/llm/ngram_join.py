@@ -11,6 +11,10 @@ search for the few documents that are left. The join does so in two steps:
    link. They form candidate clusters.
 2. Each cluster gets its whole shingle sets once and runs the DivideSkip search on them.
 
+Shingles travel as packed arrays of short names, and inverted lists with the same members are kept
+once, so what moves stays well below the texts' own size. Names that two shingles share only bring
+more candidates.
+
 Equal sets are one node from the start, so copies of one text never meet each other. Both steps
 return spanning links, never all pairs of a cluster, and large lists and clusters are dealt out
 in pairs of blocks.
@@ -26,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.llm.components import connected_components
+from wayfarer.llm.key_filter import mark_possible
 from wayfarer.llm.text import list_rows, lower_ascii, mix, shingles, sorted_groups, word_hashes
 from wayfarer.session import ensure_checkpoint_dir
 
@@ -33,6 +38,9 @@ from wayfarer.session import ensure_checkpoint_dir
 RANKED_SHINGLES = 100_000
 #: Sets of one inverted list, and shingles of one cluster, that a task compares as a block.
 LIST_BLOCK, CLUSTER_BLOCK = 1_000, 500_000
+#: A shingle's short name: the part of the inverted lists it belongs to, by its lowest bits, and its 32 highest bits.
+PART_BITS = 10
+NAME = np.dtype([("part", "<u2"), ("key", "<u4")])
 
 
 class Forest:
@@ -63,6 +71,10 @@ def set_signature(grams: np.ndarray) -> int:
     return int(np.add.reduce(mix(grams ^ np.uint64(len(grams)))).view(np.int64))
 
 
+def _hashed(texts: DataFrame) -> DataFrame:
+    return texts.select("id", word_hashes(lower_ascii(F.col("text"))).alias("words"))
+
+
 def _gram_sets(batches, size: int):
     for batch in batches:
         values, offsets = list_rows(batch.column(batch.num_columns - 1))
@@ -81,24 +93,60 @@ def _unavoidable(n: int, similarity: Fraction) -> int:
     return min(n, n + 1 + -n * similarity.numerator // similarity.denominator)
 
 
+def _names(grams: np.ndarray) -> np.ndarray:
+    names = np.empty(len(grams), NAME)
+    names["part"] = grams & np.uint64((1 << PART_BITS) - 1)
+    names["key"] = grams >> np.uint64(32)
+    return names
+
+
+def _numbers(names: np.ndarray) -> np.ndarray:
+    return names["key"].astype(np.int64) << PART_BITS | names["part"]
+
+
+def _deal(names: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row per part, with its keys and the matching values of each other column as packed arrays."""
+    order = np.argsort(names["part"], kind="stable")
+    parts, starts = np.unique(names["part"][order], return_index=True)
+    bounds = np.append(starts, len(names))
+    packed = []
+    for values in (names["key"], *columns):
+        offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
+        packed.append(pa.Array.from_buffers(pa.binary(), len(parts), [None, offsets, pa.py_buffer(values[order])]))
+    return pa.record_batch([pa.array(parts.astype(np.int32)), *packed], ["part", "keys", "nodes"][: len(packed) + 1])
+
+
+def _gathered(dealt: DataFrame, work, schema: str) -> DataFrame:
+    """Apply ``work`` to each part's number and its packed arrays."""
+    def gather(batches):
+        for batch, bounds in sorted_groups(batches, 1):
+            for a, b in zip(bounds, bounds[1:]):
+                arrays = [b"".join(c.slice(a, b - a).to_pylist()) for c in batch.columns[1:]]
+                yield work(batch.column(0)[int(a)].as_py(), *arrays)
+
+    return dealt.repartition("part").sortWithinPartitions("part").mapInArrow(gather, schema)
+
+
 def _frequent_shingles(hashed: DataFrame, size: int, similarity: Fraction) -> np.ndarray:
-    """The most frequent shingles, rarest first, counted over every document."""
+    """Numbers of the most frequent shingles, rarest first, counted over every document."""
     def low_shingles(batches):
         for _, sets in _gram_sets(batches, size):
             grams = [s[: _unavoidable(len(s), similarity)] for s in sets]
-            yield pa.record_batch([np.concatenate(grams or [np.zeros(0, np.uint64)]).view(np.int64)], ["gram"])
+            yield _deal(_names(np.concatenate(grams or [np.zeros(0, np.uint64)])))
 
+    def count(part: int, keys: bytes) -> pa.RecordBatch:
+        found, counts = np.unique(np.frombuffer(keys, np.uint32), return_counts=True)
+        many = counts > 8
+        return pa.record_batch([found[many].astype(np.int64) << PART_BITS | part, counts[many]], ["gram", "count"])
+
+    dealt = hashed.select("words").mapInArrow(low_shingles, "part int, keys binary")
     rows = (
-        hashed.select("words")
-        .mapInArrow(low_shingles, "gram long")
-        .groupBy("gram")
-        .count()
-        .where("count > 8")
+        _gathered(dealt, count, "gram long, count long")
         .orderBy(F.desc("count"), "gram")
         .limit(RANKED_SHINGLES)
         .collect()
     )
-    return np.array([r.gram for r in reversed(rows)], np.int64).view(np.uint64)
+    return np.array([r.gram for r in reversed(rows)], np.int64)
 
 
 def _profiles(hashed: DataFrame, size: int, similarity: Fraction, frequent) -> DataFrame:
@@ -110,27 +158,29 @@ def _profiles(hashed: DataFrame, size: int, similarity: Fraction, frequent) -> D
         for batch, sets in _gram_sets(batches, size):
             rare = []
             for grams in sets:
-                at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
-                common = known[at] == grams if len(known) else np.zeros(len(grams), bool)
+                names = _names(grams)
+                numbers = _numbers(names)
+                at = np.minimum(np.searchsorted(known, numbers), max(len(known) - 1, 0))
+                common = known[at] == numbers if len(known) else np.zeros(len(grams), bool)
                 need = _unavoidable(len(grams), similarity)
-                first = grams[~common][:need]
+                first = names[~common][:need]
                 if len(first) < need:
-                    last = np.sort(order[at[common]])[: need - len(first)]
-                    first = np.concatenate((first, ranked[last]))
-                rare.append(first.view(np.int64))
+                    last = np.argsort(order[at[common]], kind="stable")[: need - len(first)]
+                    first = np.concatenate((first, names[common][last]))
+                rare.append(first.tobytes())
             yield pa.record_batch(
                 [
                     batch.column(0),
                     pa.array([set_signature(s) for s in sets], pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_parity_sketch(s) for s in sets], pa.binary()),
-                    pa.array(rare, pa.list_(pa.int64())),
+                    pa.array(rare, pa.binary()),
                 ],
                 ["id", "node", "n", "sketch", "rare"],
             )
 
     kind = hashed.schema["id"].dataType.simpleString()
-    return hashed.mapInArrow(profile, f"id {kind}, node long, n long, sketch binary, rare array<long>")
+    return hashed.mapInArrow(profile, f"id {kind}, node long, n long, sketch binary, rare binary")
 
 
 def _block_pairs(rows: DataFrame, key: list[str], weight, limit: int) -> DataFrame:
@@ -156,15 +206,39 @@ def _fold(sketches: list[bytes]) -> np.ndarray:
     )
 
 
+def _inverted_lists(profiles: DataFrame) -> DataFrame:
+    """``gram, node`` of every list with two sets or more; lists with the same members are one."""
+    def postings(batches):
+        for batch in batches:
+            nodes, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+            rare = batch.column(1).take(pa.array(first)).to_pylist()
+            owners = np.repeat(nodes, [len(r) // NAME.itemsize for r in rare])
+            yield _deal(np.frombuffer(b"".join(rare), NAME), owners)
+
+    def shared(part: int, keys: bytes, nodes: bytes) -> pa.RecordBatch:
+        keys, nodes = np.frombuffer(keys, np.uint32), np.frombuffer(nodes, np.int64)
+        order = np.lexsort((nodes, keys))
+        keys, nodes = keys[order], nodes[order]
+        other = np.append(True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1]))
+        keys, nodes = keys[other], nodes[other]
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        sizes = np.diff(np.append(starts, len(keys)))
+        members = mix(np.add.reduceat(mix(nodes.view(np.uint64)), starts) ^ sizes.astype(np.uint64)).view(np.int64)
+        chosen = np.zeros(len(starts), bool)
+        chosen[np.unique(members, return_index=True)[1]] = True
+        chosen = np.repeat(chosen & (sizes > 1), sizes)
+        return pa.record_batch([np.repeat(members, sizes)[chosen], nodes[chosen]], ["gram", "node"])
+
+    dealt = profiles.where("n > 0").select("node", "rare").mapInArrow(postings, "part int, keys binary, nodes binary")
+    return _gathered(dealt, shared, "gram long, node long").distinct()
+
+
 def _candidate_links(profiles: DataFrame, similarity: Fraction) -> DataFrame:
     """Spanning links between sets that share a short list and may be similar enough."""
-    nodes = profiles.where("n > 0").groupBy("node").agg(
-        F.any_value("n").alias("n"), F.any_value("sketch").alias("sketch"), F.any_value("rare").alias("rare")
-    )
-    postings = nodes.select("node", "n", F.explode("rare").alias("gram"))
-    shared = postings.groupBy("gram").count().where("count > 1").select("gram")
+    nodes = profiles.where("n > 0").groupBy("node").agg(F.any_value("n").alias("n"), F.any_value("sketch").alias("sketch"))
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(1 / float(similarity)))).cast("int")
-    lists = postings.join(shared, "gram").checkpoint().withColumn("band", F.explode(F.array(band, band + 1)))
+    lists = _inverted_lists(profiles).join(nodes.select("node", "n"), "node").checkpoint()
+    lists = lists.withColumn("band", F.explode(F.array(band, band + 1)))
     lists = _block_pairs(lists, ["gram", "band"], F.lit(1), LIST_BLOCK)
     lists = lists.join(nodes.select("node", "sketch"), "node")
 
@@ -236,11 +310,13 @@ def divide_skip(sets: list[np.ndarray], similarity: Fraction) -> Forest:
 
 
 def _cluster_links(
-    clusters: DataFrame, profiles: DataFrame, hashed: DataFrame, size: int, similarity: Fraction
+    clusters: DataFrame, profiles: DataFrame, texts: DataFrame, size: int, similarity: Fraction
 ) -> DataFrame:
     """Spanning links found by the DivideSkip search within each candidate cluster."""
     chosen = profiles.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.any_value("n").alias("n"))
-    members = _block_pairs(clusters.join(chosen, "node"), ["component"], F.col("n"), CLUSTER_BLOCK)
+    chosen = clusters.join(chosen, "node").checkpoint()
+    members = _block_pairs(chosen, ["component"], F.col("n"), CLUSTER_BLOCK)
+    hashed = _hashed(mark_possible(texts, chosen, "id").where("possible"))
 
     def search(batches):
         for batch, bounds in sorted_groups(batches, 3):
@@ -285,12 +361,13 @@ def ngram_components(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     share = Fraction(similarity)
-    hashed = docs.select(F.col(id_col).alias("id"), word_hashes(lower_ascii(F.col(text_col))).alias("words"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    hashed = _hashed(texts)
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(hashed, size, share))
     profiles = _profiles(hashed, size, share, frequent).checkpoint()
     known = profiles.where("id is not null")
     clusters = connected_components(_candidate_links(known, share))
-    links = _cluster_links(clusters, known, hashed, size, share)
+    links = _cluster_links(clusters, known, texts, size, share)
     groups = connected_components(links)
     nodes = known.where("n > 0").groupBy("node").agg(F.min("id").alias("first"))
     nodes = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
