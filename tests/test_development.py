@@ -80,6 +80,16 @@ def test_only_changes_unlike_the_others_are_suspect(spark):
     assert [(r.economy, r.year, r.change) for r in found] == [("X", 2001, -1.0)] and found[0].score < -6
 
 
+def test_repeated_and_missing_figures_in_the_search_for_suspect_changes(spark):
+    nan = float("nan")
+    usual = [(chr(65 + k), "ST.INT.ARVL", {2000: 100.0, 2001: 50.0 + k, 2002: nan, 2003: 7.0}) for k in range(9)]
+    # X's copies average to 100 and 0, its second series is nobody else's, and Y and Z have nothing to compare.
+    odd = [("X", "ST.INT.ARVL", {2000: 50.0, 2001: 0.0}), ("X", "ST.INT.ARVL", {2000: 150.0, 2001: nan}), ("X", "SP.POP.TOTL", {2000: 1.0, 2001: 9.0})]
+    rows = [*usual, *odd, ("Y", "ST.INT.ARVL", {}), ("Z", "other", {2000: 1.0, 2001: 0.0}), (None, "ST.INT.ARVL", {2000: 100.0, 2001: 0.0})]
+    found = suspect_changes(_extract(spark, rows)).collect()
+    assert {tuple(r)[:6] for r in found} == {(e, "ST.INT.ARVL", 2001, 100.0, 0.0, -1.0) for e in ("X", None)} and len(found) == 2
+
+
 def test_forecasts_follow_constant_growth_and_ignore_later_years(spark):
     grows = [("A", y, 100 * 1.1 ** (y - 2000), None) for y in (2000, 2001, 2003, 2005)]
     others = [("B", 2004, 7.0, float("nan")), ("C", 2001, 5.0, 1.0), ("C", 2002, 5.0, 1.0), ("C", 2003, 5.0, 1.0), ("C", 2004, 5.0, 0.0)]

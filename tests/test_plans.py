@@ -50,6 +50,12 @@ def test_reporting_scan_reads_only_needed_columns(spark):
     assert set(f.split(":")[0] for f in schema.split(",")) == {"year", "rcpt_per_gdp", "country_name", "income_level"}
 
 
+def test_changes_stay_in_place_while_medians_come_to_them(spark):
+    plan = _plan(jobs.suspect_changes(spark, data_dir("sf0.001")))
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    assert "parquet" not in plan  # the changes are computed once
+
+
 def test_only_narratives_run_python(spark):
     src = data_dir("sf0.001")
     assert PYTHON_NODES.search(_plan(jobs.narrate(spark, src, lambda most, temperature: list)))

Search for suspect changes without moving them for every median

Symptom: suspect_changes wrote 437 MB of shuffle data for a 0.02 GB extract.
Evidence: the yearly changes were computed anew for both medians and the result, each time with one shuffle per cell and one per series, and joins with a few medians and positions shuffled all of them again.
Fix: repeated rows are averaged before the years become rows, the changes are checkpointed once, and the small tables of medians, sizes and offsets are broadcast. They have a row per series and year or sorted partition, however many economies report.
Effect: at 1 GB of input CPU 1049 -> 686 s, shuffle 4.68 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.19 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 337 -> 239 MB; at 6 GB of input CPU 4861 -> 2162 s, shuffle 30.14 -> 2.90 GB, spill 1.75 -> 0.00 GB, read 3.50 -> 1.17 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 839 -> 990 MB; with hot keys, at 1 GB of input CPU 1046 -> 689 s, shuffle 4.88 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.19 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 337 -> 239 MB.

@@ -66,7 +66,8 @@ def global_positions(
     within partitions; every row's position is its partition's offset for the
     group plus its index inside the partition. The offsets come from a table
     of one row per (partition, group), whose size is bounded by the partition
-    count times the group count, not by the data. The sorted data is
+    count plus the group count, not by the data. It is sent to every task, so
+    the ranked rows stay where they are; groups must be few. The sorted data is
     checkpointed first, so both passes see the same partitioning even after a
     lost executor. ``order`` must make the order total (end with a key).
     """
@@ -87,7 +88,7 @@ def global_positions(
     before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
     joined = sorted_df.withColumn("__part", part).join(
-        offsets.select("__part", *group, "__first_id", "__offset"),
+        F.broadcast(offsets.select("__part", *group, "__first_id", "__offset")),
         ["__part", *group],
     )
     return joined.withColumn(
@@ -116,10 +117,10 @@ def group_medians(df: DataFrame, group: list[str], value: str, median: str = "me
     """The exact median of each group's non-NULL values, one row per group.
 
     It is read off the values' global positions, so that a few huge groups are spread over
-    all tasks. The median of an even number of values is the mean of the middle two.
+    all tasks; the groups' sizes go to every task. The median of an even number of values is the mean of the middle two.
     """
     placed = global_positions(df.where(F.col(value).isNotNull()).select(*group, value), group, [F.col(value).asc()])
     sizes = placed.groupBy(*group).agg(F.count("*").alias("__n"))
     low, high = F.floor((F.col("__n") + 1) / 2), F.floor(F.col("__n") / 2) + 1
-    middle = placed.join(sizes, group).where((F.col("position") == low) | (F.col("position") == high))
+    middle = placed.join(F.broadcast(sizes), group).where((F.col("position") == low) | (F.col("position") == high))
     return middle.groupBy(*group).agg(F.avg(value).alias(median))

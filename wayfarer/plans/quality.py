@@ -16,6 +16,7 @@ from wayfarer.operators.enrich import is_classified
 from wayfarer.operators.ranking import group_medians
 from wayfarer.operators.reshape import unpivot_periods
 from wayfarer.operators.vintages import vintage_struct, with_year
+from wayfarer.session import ensure_checkpoint_dir
 
 
 def series_coverage(
@@ -124,22 +125,29 @@ def suspect_changes(
     A change is the difference of two neighbouring years' values over their sum, so a drop to 0 counts
     like any other and scale doesn't matter. Its score is the distance from the median change of the series and
     year, in median distances. Changes that all economies share are typical and not listed.
+
+    Repeated rows are averaged while they still hold all years, so one shuffle serves the comparison of years too.
+    The changes are checkpointed, as both medians and the result read them. Medians go to every task: there is
+    one per series and year asked for, however many economies report.
     """
     keys, columns = ["series", "year"], [f"YR{y}" for y in range(first_year, last_year + 1)]
-    rows = extract.where(F.col("series").isin(list(series or PANEL_SERIES))).select("economy", "series", *columns)
-    cells = unpivot_periods(rows, ["economy", "series"], columns).groupBy("economy", "series", "year").agg(F.avg("value").alias("value"))
+    rows = extract.where(F.col("series").isin(list(series or PANEL_SERIES)))
+    means = rows.groupBy("economy", "series").agg(*[F.avg(normalize_missing(c)).alias(c) for c in columns])
+    cells = unpivot_periods(means, ["economy", "series"], columns)
     t = Window.partitionBy("economy", "series").orderBy("year")
     pairs = cells.where("value is not null").withColumns(
         {"previous_value": F.lag("value").over(t), "year_before": F.lag("year").over(t)}
     )
     total = F.col("value") + F.col("previous_value")
     changes = pairs.where("year_before = year - 1 and value >= 0 and previous_value >= 0").where(total > 0)
-    changes = changes.withColumn("change", (F.col("value") - F.col("previous_value")) / total)
+    changes = changes.withColumn("change", (F.col("value") - F.col("previous_value")) / total).drop("year_before")
+    ensure_checkpoint_dir(extract.sparkSession)
+    changes = changes.checkpoint()
     typical = group_medians(changes, keys, "change", "typical_change")
-    apart = changes.join(typical, keys).withColumn("apart", F.abs(F.col("change") - F.col("typical_change")))
+    apart = changes.join(F.broadcast(typical), keys).withColumn("apart", F.abs(F.col("change") - F.col("typical_change")))
     spread = group_medians(apart, keys, "apart", "spread").where("spread >= 1e-9")
     score = (F.col("change") - F.col("typical_change")) / F.col("spread")
-    scored = apart.join(spread, keys).withColumn("score", score).where(F.abs("score") > least_score)
+    scored = apart.join(F.broadcast(spread), keys).withColumn("score", score).where(F.abs("score") > least_score)
     return scored.select("economy", *keys, "previous_value", "value", "change", "typical_change", "score")
 
 
