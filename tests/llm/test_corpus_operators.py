@@ -26,7 +26,7 @@ from wayfarer.llm.ngram_join import ngram_components
 from wayfarer.llm.quality_model import fit_quality_rules, score_quality
 from wayfarer.llm.quality_rules import quality_ledger, rule_ablations
 from wayfarer.llm.text import held_out
-from wayfarer.llm.toxicity import fit_toxicity, score_toxicity
+from wayfarer.llm.toxicity import AFTER, BEFORE, CONTEXT, DEEPEST, MARK, _count_words, _Distance, fit_toxicity, score_toxicity
 from wayfarer.llm.url_filter import judge_urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -303,6 +303,24 @@ def test_short_toxic_words_count(spark):
     assert {r.doc_id: r.predicted for r in scored.collect()} == {k: k % 2 for k in range(40)}
 
 
+def test_one_word_count_serves_every_pair_of_dictionaries():
+    # Made-up words and insults; the texts mix alphabets, digits and repeats.
+    idiot, plain = (MARK + MARK.join(words) + MARK + CONTEXT for words in ([b"idiot", b"scum"], [b"idea", b"school"]))
+    pairs = [(_Distance(*pair), _Distance(*pair).compress) for pair in ((idiot, plain), (plain, idiot))]
+    letters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    for text in [None, "", "12 _ 3", "Idiot idiot, an IDEA!", "scum2school_\u00fcber\u0416a\u00bd idiots \u4e2d\u6587x", letters]:
+        words = _count_words(text)
+        assert words == Counter(re.findall(r"[^\W\d_]+", (text or "").lower()))
+        short = Counter({w: n for w, n in words.items() if len(w) < 100})
+        for distance, (ordinary, toxic) in pairs:
+            size = lambda compress, w: len(compress(BEFORE + w.encode() + AFTER))
+            saved = [min(max(size(ordinary, w) - size(toxic, w), 0), DEEPEST) for w in short.elements()]
+            deep = np.array([sum(s >= k for s in saved) for k in range(1, DEEPEST + 1)])
+            expected = [*np.log1p(deep), *(5 * np.sqrt(deep / (len(saved) + 1))), 1.0]
+            assert distance.features(short) == pytest.approx(expected)
+            assert distance.features(short) == pytest.approx(expected)  # now from memory
+
+
 def test_models_take_odd_rows_and_no_labels(spark):
     docs = _docs(spark, ODD_TEXTS)
     empty = docs.limit(0).withColumns({"lang": F.lit("en"), "toxic": F.lit(1), "quality": F.lit(1)})

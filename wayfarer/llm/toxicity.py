Count a text's words once for all toxicity dictionaries

Symptom: toxicity scoring (op5_toxicity) spent 754 s of Python CPU per GB of documents.
Evidence: every text was split into words and counted anew for each pair of dictionaries, and every new word switched between the dictionaries. The scoring stage had nearly all of the query's CPU time.
Fix: words are counted once per text and shared by all pairs, in training too. A text's new words go through one dictionary after the other, and plain letters have a faster branch in the word pattern. Scores are unchanged.
Effect: at 0.6 GB of input CPU 778 -> 667 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 55 -> 45 s, peak JVM execution memory of a task 1 -> 1 MB; at 6 GB of input CPU 5717 -> 4457 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 127 -> 96 s, peak JVM execution memory of a task 1 -> 1 MB; with hot keys, at 0.6 GB of input CPU 380 -> 318 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 1 -> 1 MB.

@@ -19,13 +19,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+#: A run of letters. Plain ones have a branch of their own, as it is faster.
+WORD = re.compile(r"[a-z]+[^\W\d_]*|[^\W\d_]+")
 #: Ends both dictionaries, and stands before and after the word in every window: zstandard leaves short inputs as they
 #: are and starts no match in the last bytes, where a short word would go unseen.
 CONTEXT = b"0123456789 abcdefghijklmnopqrstuvwxyz 9876543210 "
 #: Stands around every word, in dictionaries and windows. A match always starts with it, so a match costs the same in both
 #: dictionaries, and every further letter that one of them knows saves a whole byte.
 MARK = b" " + b"\t" * 10 + b" "
+BEFORE, AFTER = CONTEXT + MARK, MARK + CONTEXT
 #: Saved bytes of a word are counted up to this many.
 DEEPEST = 8
 
@@ -39,15 +41,19 @@ class ToxicityView:
     weights: tuple[float, ...]
 
 
+def _count_words(text: str | None) -> Counter[str]:
+    return Counter(WORD.findall((text or "").lower()))
+
+
 def _stems(word: str) -> list[str]:
     return [word[:k] for k in range(4, min(len(word), 8))] + [word + " "]
 
 
-def _dictionaries(texts: list[set[str]], labels: np.ndarray, size: int, least: int, lift: float) -> tuple[bytes, bytes]:
+def _dictionaries(texts: list[Counter[str]], labels: np.ndarray, size: int, least: int, lift: float) -> tuple[bytes, bytes]:
     """Words that are ``lift`` times as frequent in toxic texts, and the ordinary ones most like them."""
     stems, words = (Counter(), Counter()), (Counter(), Counter())
     for found, label in zip(texts, labels):
-        words[label].update(found)
+        words[label].update(found.keys())
         stems[label].update({s for w in found for s in _stems(w)})
     share = (len(labels) - labels.sum() + 1) / (labels.sum() + 1)
     strength = {s: n * share / (stems[0][s] + 1) for s, n in stems[1].items() if n >= least}
@@ -63,7 +69,10 @@ def _dictionaries(texts: list[set[str]], labels: np.ndarray, size: int, least: i
 
 
 class _Distance:
-    """How many bytes of a word the toxic dictionary saves; words of one batch are compressed once."""
+    """How many bytes of a word the toxic dictionary saves; words of one batch are compressed once.
+
+    A text's new words go through one dictionary after the other, as changing it for every word is slower.
+    """
 
     def __init__(self, toxic: bytes, ordinary: bytes, level: int = 12):
         self.compress = []
@@ -77,16 +86,14 @@ class _Distance:
         if len(self.known) > most:
             self.known.clear()
 
-    def features(self, text: str | None) -> np.ndarray:
-        counts = np.zeros(DEEPEST + 1)
-        ordinary, toxic = self.compress
-        for word, n in Counter(WORD.findall((text or "").lower())).items():
-            saved = self.known.get(word)
-            if saved is None:
-                window = CONTEXT + MARK + word.encode() + MARK + CONTEXT
-                saved = min(max(len(ordinary(window)) - len(toxic(window)), 0), DEEPEST)
-                self.known[word] = saved
-            counts[saved] += n
+    def features(self, words: Counter[str]) -> np.ndarray:
+        known = self.known
+        windows = {word: BEFORE + word.encode() + AFTER for word in words if word not in known}
+        ordinary, toxic = ([len(compress(w)) for w in windows.values()] for compress in self.compress)
+        known.update(zip(windows, (min(max(o - t, 0), DEEPEST) for o, t in zip(ordinary, toxic))))
+        counts = [0.0] * (DEEPEST + 1)
+        for word, n in words.items():
+            counts[known[word]] += n
         beyond = np.cumsum(counts[::-1])[::-1]
         return np.concatenate((np.log1p(beyond[1:]), 5 * np.sqrt(beyond[1:] / (beyond[0] + 1)), [1.0]))
 
@@ -125,7 +132,7 @@ def fit_toxicity(
     )
     unique = {r.text: int(r.label > 0) for r in rows}
     texts, labels = list(unique), np.array(list(unique.values()), int)
-    words = [set(WORD.findall(t.lower())) for t in texts]
+    words = [_count_words(t) for t in texts]
     if labels.sum() in (0, len(labels)):
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         return [ToxicityView(CONTEXT, CONTEXT, (*[0.0] * (2 * DEEPEST), float(np.log(share / (1 - share)))))]
@@ -135,7 +142,7 @@ def fit_toxicity(
         least = max(2, round(0.012 * labels[learn].sum()))
         pair = _dictionaries([words[k] for k in learn], labels[learn], dictionary_bytes, least, lift)
         distance = _Distance(*pair)
-        features = np.array([distance.features(texts[k]) for k in unseen]).reshape(-1, 2 * DEEPEST + 1)
+        features = np.array([distance.features(words[k]) for k in unseen]).reshape(-1, 2 * DEEPEST + 1)
         views.append(ToxicityView(*pair, tuple(_logistic(features, labels[unseen]).tolist())))
     return views
 
@@ -154,7 +161,8 @@ def score_toxicity(
         for batch in batches:
             for distance, _ in views:
                 distance.forget()
-            rows = [sum(d.features(t) @ w for d, w in views) / len(views) for t in batch.column(0).to_pylist()]
+            counted = map(_count_words, batch.column(0).to_pylist())
+            rows = [sum(d.features(words) @ w for d, w in views) / len(views) for words in counted]
             found = 1 / (1 + np.exp(-np.clip(np.array(rows, float), -30, 30)))
             yield pa.record_batch(
                 [*batch.columns[1:], pa.array(found), pa.array((found >= threshold).astype(np.int32))],
