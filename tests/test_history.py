@@ -59,6 +59,23 @@ def test_history_equals_replaying_every_landing(spark, seed):
     assert present == {(r.economy, r.series, r.year, r.msg_id) for r in latest_vintages(log).collect()}
 
 
+@pytest.mark.parametrize("busy_rows", [0, 22, 1000])
+def test_busy_and_other_cells_get_the_same_latest_vintages(spark, busy_rows):
+    rows = [r for r in _log(random.Random(3)) if r[2] != "y2002"]
+    # Ids that return with other values or in other cells, and messages without an economy or a value.
+    rows += [(*r[:3], 5.0, *r[4:]) for r in rows[:9]] + [(None, *r[1:]) for r in rows[:9]] + [("D", "S", "2001", None, START, START, None)]
+    cells = {}
+    for economy, series, period, value, *vintage in rows:
+        value = None if value != value else value
+        cells.setdefault((economy, series, int(period.replace("YR", ""))), []).append((*vintage, value))
+    least_first = lambda m: (*m[:2], m[2] or 0, m[3] is not None, m[3] or 0)
+    expected = {
+        (*cell, *max(messages, key=least_first), len({m[2] for m in messages} - {None})) for cell, messages in cells.items()
+    }
+    found = latest_vintages(spark.createDataFrame(rows, OBSERVATION_SCHEMA), busy_rows).collect()
+    assert {(*r[:3], r.released_at, r.landed_at, r.msg_id, r.value, r.vintages) for r in found} == expected and len(found) == len(cells)
+
+
 def test_rankings_equal_one_build_per_refresh(spark):
     rows = _log(random.Random(3))
     log = spark.createDataFrame(rows, OBSERVATION_SCHEMA)

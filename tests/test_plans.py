@@ -50,6 +50,12 @@ def test_reporting_scan_reads_only_needed_columns(spark):
     assert set(f.split(":")[0] for f in schema.split(",")) == {"year", "rcpt_per_gdp", "country_name", "income_level"}
 
 
+def test_messages_of_ordinary_cells_are_shuffled_once(spark):
+    plan = _plan(jobs.latest_vintages(spark, data_dir("sf0.001")))
+    ordinary = [line for line in plan.splitlines() if line.startswith("   :")]  # the union's first input
+    assert sum("Exchange hashpartitioning(economy" in line for line in ordinary) == 1
+
+
 def test_changes_stay_in_place_while_medians_come_to_them(spark):
     plan = _plan(jobs.suspect_changes(spark, data_dir("sf0.001")))
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan

Shuffle each message once for the latest vintages

Symptom: latest_vintages wrote 272 MB of shuffle data for a 0.08 GB observation log.
Evidence: to count distinct messages, the plan dealt all rows out by message and then again by cell; the second shuffle moved 126 MB, as most cells have only a message or two.
Fix: cells are dealt out whole, with one shuffle and one sort. Only cells in buckets of over 100,000 rows still take both shuffles, so that a busy cell never lands in one task. They are found by a count over three columns, which scans the log once more.
Effect: at 1 GB of input CPU 542 -> 499 s, shuffle 2.96 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.94 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 2098 -> 2086 s, shuffle 18.22 -> 8.70 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 10.67 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 470 -> 268 MB; with hot keys, at 1 GB of input CPU 474 -> 481 s, shuffle 2.96 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.94 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -43,16 +43,27 @@ def period_labels(log: DataFrame, period: str = "period") -> DataFrame:
     return counts.select(period, parse_period(period).alias("year"), "rows")
 
 
-def latest_vintages(log: DataFrame) -> DataFrame:
+def latest_vintages(log: DataFrame, busy_rows: int = 100_000) -> DataFrame:
     """One row per (economy, series, year): the winning vintage and the vintage count.
 
     Redelivered messages count once: ``vintages`` counts distinct msg_id
-    values, which Spark plans as a partial aggregation on (cell, msg_id)
-    followed by one on the cell, so a cell with many vintages is spread over
-    tasks before it is counted. The winning value is kept even when NULL.
+    values. The winning value is kept even when NULL.
+
+    Cells are dealt out whole, so each message is shuffled once. Only busy
+    cells, which would crowd a task, are spread by message before they are
+    counted, at the price of a second shuffle. They are found by counting
+    rows per bucket of cells; a bucket with over ``busy_rows`` rows is busy.
+    The number of buckets is fixed, so their list fits every task.
     """
-    cells = with_year(log).where(F.col("year").isNotNull())
-    agg = cells.groupBy("economy", "series", "year").agg(
+    cell = ["economy", "series", "year"]
+    rows = with_year(log).where(F.col("year").isNotNull()).withColumn("bucket", F.pmod(F.hash(*cell), F.lit(10_000)))
+    busy = F.broadcast(rows.groupBy("bucket").count().where(F.col("count") > busy_rows).select("bucket"))
+    whole = rows.join(busy, "bucket", "left_anti").drop("bucket").repartition(*cell)
+    return _winners(whole).union(_winners(rows.join(busy, "bucket", "left_semi")))
+
+
+def _winners(rows: DataFrame) -> DataFrame:
+    agg = rows.groupBy("economy", "series", "year").agg(
         F.max(vintage_struct()).alias("w"),
         F.count_distinct("msg_id").alias("vintages"),
     )
